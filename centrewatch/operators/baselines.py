@@ -24,10 +24,18 @@ from pyspark.sql import functions as F
 from centrewatch.schema import BASELINE_METRICS
 
 
-def metric_histogram(df: DataFrame, group_col: str, metrics: Sequence[str]) -> DataFrame:
-    """Frequency of every (group, metric, value); null values are skipped."""
+def _groups(group_col) -> list[str]:
+    return [group_col] if isinstance(group_col, str) else list(group_col)
+
+
+def metric_histogram(df: DataFrame, group_col, metrics: Sequence[str]) -> DataFrame:
+    """Frequency of every (group, metric, value); null values are skipped.
+
+    ``group_col`` is one column name or a list of them.
+    """
+    g = _groups(group_col)
     stacked = df.select(
-        F.col(group_col),
+        *[F.col(c) for c in g],
         F.explode(
             F.array(
                 *[
@@ -36,23 +44,24 @@ def metric_histogram(df: DataFrame, group_col: str, metrics: Sequence[str]) -> D
                 ]
             )
         ).alias("_mv"),
-    ).select(group_col, "_mv.metric", "_mv.value")
+    ).select(*g, "_mv.metric", "_mv.value")
     return (
         stacked.filter(F.col("value").isNotNull())
-        .groupBy(group_col, "metric", "value")
+        .groupBy(*g, "metric", "value")
         .agg(F.count("*").alias("freq"))
     )
 
 
-def _fences(hist: DataFrame, group_col: str, fence_factor: float) -> DataFrame:
-    q = hist.groupBy(group_col, "metric").agg(
+def _fences(hist: DataFrame, group_col, fence_factor: float) -> DataFrame:
+    g = _groups(group_col)
+    q = hist.groupBy(*g, "metric").agg(
         F.percentile(F.col("value"), [0.25, 0.75], F.col("freq")).alias("_q"),
         F.sum("freq").alias("rows"),
         (F.sum(F.col("value") * F.col("freq")) / F.sum("freq")).alias("_mean"),
     )
     p25, p75 = F.col("_q")[0], F.col("_q")[1]
     return q.select(
-        group_col,
+        *g,
         "metric",
         p25.alias("p25"),
         p75.alias("p75"),
@@ -73,7 +82,7 @@ def iqr_fences(
     """Per group and metric: p25, p75, IQR and the outlier fences."""
     hist = metric_histogram(df, group_col, metrics)
     return _fences(hist, group_col, fence_factor).select(
-        group_col, "metric", "p25", "p75", "iqr", "lower_fence", "upper_fence"
+        *_groups(group_col), "metric", "p25", "p75", "iqr", "lower_fence", "upper_fence"
     )
 
 
@@ -91,9 +100,10 @@ def robust_baseline(
     """
     hist = metric_histogram(df, group_col, metrics)
     fences = _fences(hist, group_col, fence_factor)
-    j = hist.join(fences, [group_col, "metric"])
+    g = _groups(group_col)
+    j = hist.join(fences, [*g, "metric"])
     inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
-    agg = j.groupBy(group_col, "metric").agg(
+    agg = j.groupBy(*g, "metric").agg(
         F.first("rows").alias("rows"),
         F.first("_mean").alias("_mean"),
         F.sum(F.when(inside, F.col("freq")).otherwise(0)).alias("kept_rows"),
@@ -101,7 +111,7 @@ def robust_baseline(
         F.sum(F.col("freq") * (F.col("value") - F.col("_mean")) ** 2).alias("_ss"),
     )
     return agg.select(
-        group_col,
+        *g,
         "metric",
         F.coalesce(F.col("_kept_sum") / F.col("kept_rows"), F.col("_mean")).alias("robust_avg"),
         F.when(F.col("rows") > 1, F.sqrt(F.col("_ss") / (F.col("rows") - 1))).alias("std"),
