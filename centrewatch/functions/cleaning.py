@@ -38,6 +38,8 @@ MAX_KEY_LENGTH = 100
 
 # Report date formats accepted, tried in order; the time of day is dropped.
 DATE_FORMATS = ("yyyy-M-d", "yyyy-M-d H:m:s")
+# Their exact shape: four-digit year, one- or two-digit other fields.
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 
 # Doubles in [-2^63, 2^63) truncate to a bigint without overflow.
 _LONG_LOW = -9.223372036854775808e18
@@ -118,4 +120,4 @@ def parse_report_date(c) -> Column:
     date.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS])
+    return F.when(c.rlike(_DATE_SHAPE), F.coalesce(*[F.try_to_date(c, fmt) for fmt in DATE_FORMATS]))

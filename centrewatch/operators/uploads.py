@@ -15,8 +15,14 @@ MSG_NULLS = "Column '{}' contains null values"
 MSG_BAD_DATE = "Date column format invalid. Use YYYY-MM-DD"
 MSG_VALID = "Validation passed"
 
-_REQUIRED = F.array(*[F.lit(h) for h in REPORT_HEADERS])
-_ANALYSIS = F.array(*[F.lit(h) for h in ANALYSIS_HEADERS])
+
+
+def _required() -> F.Column:
+    return F.array(*[F.lit(h) for h in REPORT_HEADERS])
+
+
+def _analysis() -> F.Column:
+    return F.array(*[F.lit(h) for h in ANALYSIS_HEADERS])
 
 
 def _header_names() -> F.Column:
@@ -32,9 +38,9 @@ def missing_headers(files: DataFrame) -> DataFrame:
     named = files.filter(F.col("header").isNotNull()).select("file_id", _header_names().alias("_names"))
     return named.select(
         "file_id",
-        F.filter(_REQUIRED, lambda h: ~F.array_contains(F.col("_names"), h)).alias("missing"),
-        F.filter(F.col("_names"), lambda h: ~F.array_contains(_REQUIRED, h)).alias("extra"),
-        (F.size(F.filter(_ANALYSIS, lambda h: ~F.array_contains(F.col("_names"), h))) == 0).alias("analysis_ok"),
+        F.filter(_required(), lambda h: ~F.array_contains(F.col("_names"), h)).alias("missing"),
+        F.filter(F.col("_names"), lambda h: ~F.array_contains(_required(), h)).alias("extra"),
+        (F.size(F.filter(_analysis(), lambda h: ~F.array_contains(F.col("_names"), h))) == 0).alias("analysis_ok"),
     )
 
 
@@ -71,7 +77,7 @@ def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     checks = file_line_checks(lines)
     names = _header_names()
-    missing = F.filter(_REQUIRED, lambda h: ~F.array_contains(names, h))
+    missing = F.filter(_required(), lambda h: ~F.array_contains(names, h))
     j = files.select("file_id", "header").join(checks, "file_id", "left")
     message = (
         F.when(F.col("header").isNull(), F.lit(MSG_READ_ERROR))
