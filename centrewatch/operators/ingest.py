@@ -65,7 +65,9 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> Da
     )
 
 
-def new_fact_rows(lines: DataFrame, completed: DataFrame, base_id, created_at) -> DataFrame:
+def new_fact_rows(
+    lines: DataFrame, completed: DataFrame, base_id, created_at, keep_source: bool = False
+) -> DataFrame:
     """Cleaned lines of completed files as store rows with new unique ids.
 
     Ids are ``base_id + offset(file) + line_no``: the offset of a file is the
@@ -73,7 +75,8 @@ def new_fact_rows(lines: DataFrame, completed: DataFrame, base_id, created_at) -
     it. Only the per-file table (one row per file) is ordered as a whole;
     lines get their id from their own line number, with no row numbering over
     the lines, so a huge file costs nothing extra. Ids leave gaps where lines
-    were dropped, which the store allows.
+    were dropped, which the store allows. ``keep_source`` adds the file id
+    and line number each row came from.
     """
     clean = ingest_clean_lines(lines)
     spans = clean.groupBy("file_id").agg(F.max("line_no").alias("_span"))
@@ -93,6 +96,7 @@ def new_fact_rows(lines: DataFrame, completed: DataFrame, base_id, created_at) -
         "demo_update",
         F.col("batch_id").alias("upload_batch_id"),
         created_at.alias("created_at"),
+        *(["file_id", "line_no"] if keep_source else []),
     )
 
 

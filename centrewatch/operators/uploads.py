@@ -58,13 +58,32 @@ def file_line_checks(lines: DataFrame) -> DataFrame:
     """
     return lines.groupBy("file_id").agg(
         F.count_distinct("line_no").alias("lines"),
-        *[F.max(F.col(h).isNull()).alias(f"_null_{h}") for h in CRITICAL_HEADERS],
-        F.max(_bad_date()).alias("_bad_date"),
+        *[F.max(c).alias(f"_{k}") for k, c in line_flags().items()],
     )
 
 
-def _flag(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(False))
+def verdict_message(header: F.Column, flags: dict[str, F.Column]) -> F.Column:
+    """First failing reason of the upload check, or the pass message.
+
+    ``flags`` maps "null_OperatorID", "null_Date", "null_State" and
+    "bad_date" to boolean columns (null reads as false).
+    """
+    names = F.split(header, ",", -1)
+    missing = F.filter(_required(), lambda h: ~F.array_contains(names, h))
+    message = (
+        F.when(header.isNull(), F.lit(MSG_READ_ERROR))
+        .when(F.size(missing) > 0, F.concat(F.lit(MSG_MISSING), F.array_join(missing, ", ")))
+    )
+    for h in CRITICAL_HEADERS:
+        message = message.when(F.coalesce(flags[f"null_{h}"], F.lit(False)), F.lit(MSG_NULLS.format(h)))
+    return message.when(F.coalesce(flags["bad_date"], F.lit(False)), F.lit(MSG_BAD_DATE)).otherwise(F.lit(MSG_VALID))
+
+
+def line_flags() -> dict[str, F.Column]:
+    """Per-line versions of the upload check's cell tests."""
+    flags = {f"null_{h}": F.col(h).isNull() for h in CRITICAL_HEADERS}
+    flags["bad_date"] = _bad_date()
+    return flags
 
 
 def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,16 +95,8 @@ def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     header-only file passes.
     """
     checks = file_line_checks(lines)
-    names = _header_names()
-    missing = F.filter(_required(), lambda h: ~F.array_contains(names, h))
     j = files.select("file_id", "header").join(checks, "file_id", "left")
-    message = (
-        F.when(F.col("header").isNull(), F.lit(MSG_READ_ERROR))
-        .when(F.size(missing) > 0, F.concat(F.lit(MSG_MISSING), F.array_join(missing, ", ")))
-    )
-    for h in CRITICAL_HEADERS:
-        message = message.when(_flag(f"_null_{h}"), F.lit(MSG_NULLS.format(h)))
-    message = message.when(_flag("_bad_date"), F.lit(MSG_BAD_DATE)).otherwise(F.lit(MSG_VALID))
+    message = verdict_message(F.col("header"), {k: F.col(f"_{k}") for k in line_flags()})
     return j.select(
         "file_id",
         (message == F.lit(MSG_VALID)).alias("is_valid"),
