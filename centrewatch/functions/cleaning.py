@@ -15,13 +15,18 @@ a shape check, so no input value can fail a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# White space as Python's str.isspace defines it (Unicode White_Space plus the
-# ASCII file, group, record and unit separators).
-_WS = r"[\s\x1c-\x1f]"
-_EDGE_WHITESPACE = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.isspace defines it: tab, line feed, vertical
+# tab, form feed, carriage return, the file/group/record/unit separators,
+# space, next line, no-break space, ogham space mark, the en quad to hair
+# space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_EDGE_WHITESPACE = rf"^{_WS}+|{_WS}+$"
 
 # A decimal number, optionally signed, with optional fraction and exponent.
 # Forms such as NaN, inf, 12d or 0x10 do not match and count as junk.
@@ -60,40 +65,71 @@ def lenient_double(c) -> Column:
 
     Surrounding white space is allowed. NaN and infinities are not numbers
     here; values too large for a double become infinite and are dropped too.
+    For several uses of the same column prefer ``with_numeric_parts``, which
+    trims and parses each cell once.
     """
     t = strip_whitespace(c)
     d = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
-
-
-def _truncated_long(c) -> Column:
-    """The number in the text truncated toward zero, if it fits a bigint."""
-    t = strip_whitespace(c)
-    exact = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
-    d = lenient_double(c)
-    via_double = F.when((d >= F.lit(_LONG_LOW)) & (d < F.lit(_LONG_HIGH)), d.cast("bigint"))
-    return F.when(t.rlike(_INTEGER), exact).otherwise(via_double)
-
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
-def ingest_count(c) -> Column:
-    """Count as stored: truncated toward zero; junk, out of range or negative is 0."""
-    return F.greatest(F.coalesce(_truncated_long(c), F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
 
+def with_numeric_parts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add the parsed parts of text columns, each cell trimmed and parsed once.
 
-def analysis_count(c) -> Column:
-    """Count as analysed: a non-negative double, fractions kept; junk is 0."""
-    d = F.coalesce(lenient_double(c), F.lit(0.0))
+    For every column ``c``: ``c__num`` is its finite double value or null,
+    ``c__isint`` whether it is written as an integer, and ``c__int`` that
+    integer when it fits a bigint. The parts are added in successive
+    projections, so the trimmed text is computed once per cell however often
+    the parts are used afterwards.
+    """
+    t = {c: f"{c}__txt" for c in cols}
+    df = df.withColumns({t[c]: strip_whitespace(F.col(c).cast("string")) for c in cols})
+    df = df.withColumns(
+        {
+            **{f"{c}__raw": F.when(F.col(t[c]).rlike(_DECIMAL), F.col(t[c]).try_cast("double")) for c in cols},
+            **{f"{c}__isint": F.coalesce(F.col(t[c]).rlike(_INTEGER), F.lit(False)) for c in cols},
+        }
+    )
+    df = df.withColumns(
+        {
+            **{f"{c}__num": F.when(F.abs(F.col(f"{c}__raw")) < F.lit(float("inf")), F.col(f"{c}__raw")) for c in cols},
+            **{f"{c}__int": F.when(F.col(f"{c}__isint"), F.col(t[c]).try_cast("bigint")) for c in cols},
+        }
+    )
+    return df.drop(*t.values(), *[f"{c}__raw" for c in cols])
+
+
+def drop_numeric_parts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.drop(*[f"{c}__{p}" for c in cols for p in ("num", "isint", "int")])
+
+
+def _truncated_from_parts(c: str) -> Column:
+    """The number truncated toward zero if it fits a bigint, from parsed parts."""
+    num = F.col(f"{c}__num")
+    via_double = F.when((num >= F.lit(_LONG_LOW)) & (num < F.lit(_LONG_HIGH)), num.cast("bigint"))
+    return F.when(F.col(f"{c}__isint"), F.col(f"{c}__int")).otherwise(via_double)
+
+
+def ingest_count(c: str) -> Column:
+    """Count as stored, from parts: truncated; junk, out of range or negative is 0."""
+    zero = F.lit(0).cast("bigint")
+    return F.greatest(F.coalesce(_truncated_from_parts(c), zero), zero)
+
+
+def analysis_count(c: str) -> Column:
+    """Count as analysed, from parts: a non-negative double, fractions kept; junk is 0."""
+    d = F.coalesce(F.col(f"{c}__num"), F.lit(0.0))
     # Adding 0.0 turns a negative zero into zero.
     return F.greatest(d, F.lit(0.0)) + F.lit(0.0)
 
 
-def analysis_pincode(c) -> Column:
-    """Postal code as analysed: a non-negative bigint; junk, negative or huge is 0.
+def analysis_pincode(c: str) -> Column:
+    """Postal code as analysed, from parts: a non-negative bigint; junk, negative or huge is 0.
 
     Leading zeros vanish, so 011001 and 11001 are one series, and every junk
     code falls into series 0.
     """
-    v = _truncated_long(c)
+    v = _truncated_from_parts(c)
     return F.when(v > 0, v).otherwise(F.lit(0).cast("bigint"))
 
 

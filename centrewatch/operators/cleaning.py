@@ -11,7 +11,9 @@ from centrewatch.functions.cleaning import (
     analysis_pincode,
     ingest_count,
     ingest_key,
+    drop_numeric_parts,
     parse_report_date,
+    with_numeric_parts,
 )
 from centrewatch.schema import COUNT_COLUMNS, HEADER_TO_COLUMN
 from centrewatch.sources.reports import distinct_lines
@@ -41,15 +43,15 @@ def ingest_clean(df: DataFrame) -> DataFrame:
     postal code and state are stripped, lose ; ' " and backslash, and keep 100
     characters; rows whose date is in no accepted format are dropped.
     """
-    df = canonical_columns(df)
+    df = with_numeric_parts(canonical_columns(df), COUNT_COLUMNS)
     cleaned = df.withColumns(
         {
-            **{c: ingest_count(F.col(c)) for c in COUNT_COLUMNS},
+            **{c: ingest_count(c) for c in COUNT_COLUMNS},
             **{c: ingest_key(F.col(c)) for c in ("operator_id", "pincode", "state")},
             "date": parse_report_date(F.col("date").cast("string")),
         }
     )
-    return cleaned.filter(F.col("date").isNotNull())
+    return drop_numeric_parts(cleaned, COUNT_COLUMNS).filter(F.col("date").isNotNull())
 
 
 def sanitize(df: DataFrame) -> DataFrame:
@@ -60,16 +62,17 @@ def sanitize(df: DataFrame) -> DataFrame:
     operator lose < > " ' ; & | ` $ and keep 100 characters, unstripped;
     invalid dates are dropped. Running it twice changes nothing.
     """
-    df = canonical_columns(df, require_operator=False)
+    numeric = [*COUNT_COLUMNS, "pincode"]
+    df = with_numeric_parts(canonical_columns(df, require_operator=False), numeric)
     changes = {
-        **{c: analysis_count(F.col(c).cast("string")) for c in COUNT_COLUMNS},
-        "pincode": analysis_pincode(F.col("pincode").cast("string")),
+        **{c: analysis_count(c) for c in COUNT_COLUMNS},
+        "pincode": analysis_pincode("pincode"),
         "state": analysis_name(F.col("state")),
         "date": parse_report_date(F.col("date").cast("string")),
     }
     if "operator_id" in df.columns:
         changes["operator_id"] = analysis_name(F.col("operator_id"))
-    return df.withColumns(changes).filter(F.col("date").isNotNull())
+    return drop_numeric_parts(df.withColumns(changes), numeric).filter(F.col("date").isNotNull())
 
 
 def ingest_clean_lines(lines: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.session import cut_lineage
+from centrewatch.session import materialize
 
 SERIES_KEY = ("pincode", "date", "state", "id")
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
@@ -43,9 +43,10 @@ def _pieces(df: DataFrame, partitions: int) -> DataFrame:
     """Rows in series order, numbered, and materialised once.
 
     Range bounds come from a sample whose seed changes with every execution,
-    so the numbered rows must be computed exactly once: they are written to
-    the shared checkpoint folder, which also cuts the lineage before the
-    window stage and keeps the range partitioning known to the planner.
+    so the numbered rows must be computed exactly once: they are written as
+    Parquet to the shared work folder and read back, which also cuts the
+    lineage before the window stage. Positions and pieces are stored values,
+    so every later read agrees on them.
     """
     ordered = (
         df.repartitionByRange(partitions, *SERIES_KEY)
@@ -53,7 +54,7 @@ def _pieces(df: DataFrame, partitions: int) -> DataFrame:
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     ordered = ordered.withColumn("_piece", F.shiftright(F.col("_pos"), _PART_SHIFT))
-    return cut_lineage(ordered)
+    return materialize(ordered, "series")
 
 
 def _halo_positions(ordered: DataFrame, halo: int) -> DataFrame:

@@ -20,11 +20,11 @@ baseline aggregation and one join of a per-state table back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.functions.cleaning import analysis_name, analysis_pincode
+from centrewatch.functions.cleaning import analysis_name, analysis_pincode, drop_numeric_parts, with_numeric_parts
 from centrewatch.operators.baselines import baseline_columns, robust_baseline, with_baseline
 from centrewatch.schema import BASELINE_METRICS, COUNT_COLUMNS, OUTPUT_BASELINE_METRICS
 
@@ -67,13 +67,14 @@ def analysis_view(operations: DataFrame) -> DataFrame:
     non-negative number. Stored counts are already clean bigints. Other
     columns pass through.
     """
-    return operations.withColumns(
+    parsed = with_numeric_parts(operations, ["pincode"]).withColumns(
         {
             "operator_id": analysis_name(F.col("operator_id")),
             "state": analysis_name(F.col("state")),
-            "pincode": analysis_pincode(F.col("pincode")),
+            "pincode": analysis_pincode("pincode"),
         }
     )
+    return drop_numeric_parts(parsed, ["pincode"])
 
 
 def with_total_activity(df: DataFrame) -> DataFrame:
@@ -201,20 +202,21 @@ def top_risks(scored: DataFrame, k: int = 10, cfg: AuditSettings = DEFAULT_SETTI
 
     When some row is above the alert line the k rows are the top k overall,
     not only those above it. Ties break by date, state, id. The top k come
-    from a per-partition top-k and a merge (``TakeOrderedAndProject``); the
-    gate is one global ``max`` aggregate.
+    from a per-partition top-k and a merge (``TakeOrderedAndProject``). The
+    first of them holds the highest score of all rows, so the gate is read
+    from the k rows themselves and needs no second pass.
     """
-    tagged = issue_tags(scored, cfg)
-    top = tagged.orderBy(F.desc("risk_score"), "date", "state", "id").limit(k)
-    gate = scored.agg(F.max("risk_score").alias("_max"))
-    gated = top.crossJoin(gate).filter(F.col("_max") > cfg.alert_score)
-    from pyspark.sql import Window
-
-    ranked = gated.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("risk_score"), "date", "state", "id"))
-    )
+    order = [F.desc("risk_score"), "date", "state", "id"]
+    top = issue_tags(scored, cfg).orderBy(*order).limit(k)
+    over_top = Window.orderBy(*order)
+    ranked = top.withColumns(
+        {
+            "rank": F.row_number().over(over_top).cast("int"),
+            "_best": F.max("risk_score").over(Window.partitionBy()),
+        }
+    ).filter(F.col("_best") > cfg.alert_score)
     return ranked.select(
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "id",
         "operator_id",
         "state",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from centrewatch.functions.cleaning import lenient_double, parse_report_date
+from centrewatch.functions.cleaning import parse_report_date, with_numeric_parts
 from centrewatch.schema import ANALYSIS_HEADERS, CRITICAL_HEADERS, REPORT_HEADERS
 from centrewatch.sources.reports import LINE_KEY, distinct_lines
 
@@ -150,10 +150,10 @@ def quality_counts(lines: DataFrame) -> DataFrame:
     finite numbers below zero. For Date: cells null or in no accepted format.
     Every file with lines gets all six rows, zeros included.
     """
-    d = distinct_lines(lines)
+    d = with_numeric_parts(distinct_lines(lines), QUALITY_NUMERIC)
     aggs = []
     for h in QUALITY_NUMERIC:
-        v = lenient_double(F.col(h))
+        v = F.col(f"{h}__num")
         aggs += [
             F.count_if(v.isNull()).alias(f"{h}__junk"),
             F.count_if(v < 0).alias(f"{h}__neg"),

@@ -46,28 +46,32 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder.
+def materialize(df: DataFrame, job: str = "intermediate") -> DataFrame:
+    """Write a DataFrame once as Parquet in the shared work folder and read it back.
 
-    Used for small intermediate tables that are read several times (baselines,
-    chunk boundaries), so they are computed once, survive executor loss, and
-    their exact size is known before deciding how to join them.
+    Used where an intermediate result must be computed exactly once (its
+    values depend on a sampled range partitioning) and read several times. It
+    also cuts the lineage: a lost executor later re-reads files instead of
+    recomputing the plan. Parquet keeps the copy columnar and compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a materialised lookup table only when its row count is small.
+    """Broadcast a small computed lookup table only when its row count is small.
 
-    The table is checkpointed first so that counting it does not recompute its
-    lineage. Above the limit the table is returned as is and Spark plans a
-    shuffle join (with AQE's skew handling) instead.
+    The table is persisted and counted, so the check costs one pass over an
+    already small result and the join reuses the persisted rows. Above the
+    limit the table is returned as is and Spark plans a shuffle join (with
+    AQE's skew handling) instead.
     """
-    materialised = cut_lineage(df)
-    if materialised.count() <= limit:
-        return F.broadcast(materialised)
-    return materialised
+    kept = df.persist()
+    if kept.count() <= limit:
+        return F.broadcast(kept)
+    return kept
 
 
 def run_timestamp():
