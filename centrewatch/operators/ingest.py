@@ -112,6 +112,17 @@ def ledger_rows(completed: DataFrame, written_at) -> DataFrame:
     )
 
 
+def id_high_water(facts: DataFrame, audit: DataFrame) -> int:
+    """The largest fact id ever given out.
+
+    Audit rows carry the mark in ``last_id``, so ids of deleted batches are
+    never given out again even when they were the largest.
+    """
+    stored = facts.agg(F.max("id")).first()[0] or 0
+    logged = audit.agg(F.max("last_id")).first()[0] if "last_id" in audit.columns else None
+    return int(max(stored, logged or 0))
+
+
 def audit_rows(
     changes: DataFrame,
     base_id,
@@ -120,6 +131,7 @@ def audit_rows(
     template: str,
     count_col: str,
     order_cols: tuple[str, ...] = ("batch_id",),
+    last_id=None,
 ) -> DataFrame:
     """Audit log rows for a small table of changes, ids continuing after ``base_id``.
 
@@ -135,4 +147,5 @@ def audit_rows(
         F.lit(None).cast("string").alias("user_info"),
         F.format_string(template, F.col("batch_id"), F.col(count_col)).alias("details"),
         at.alias("timestamp"),
+        (last_id if last_id is not None else F.lit(None)).cast("bigint").alias("last_id"),
     )

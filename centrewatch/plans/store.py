@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
 from centrewatch.operators import ingest, scoring
+from centrewatch.operators.cleaning import ingest_clean
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import score_operations
-from centrewatch.schema import STORE_TABLES
-from centrewatch.session import run_timestamp, work_dir
+from centrewatch.schema import BATCH_METADATA_SCHEMA, OPERATIONS_SCHEMA, STORE_TABLES
+from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources.tables import read_table
 
 
@@ -102,6 +103,117 @@ def late_row_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     return ops_store.late_row_profile(_t(spark, store_dir, "operations"), tz)
 
 
+def _append_facts(rows: DataFrame, out_dir: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upload_batch_id")
+        .parquet(f"{out_dir}/operations")
+    )
+
+
+def _numbered(df: DataFrame, base: int) -> DataFrame:
+    """Give rows consecutive ids after ``base`` without a global row number.
+
+    Rows are numbered inside each partition; a table of partition sizes (one
+    row per partition) gives each partition its offset. The rows are written
+    once first, so both passes see the same partitions.
+    """
+    fixed = materialize(df.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = fixed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    from pyspark.sql import Window
+
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("bigint"))
+    j = fixed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return j.withColumn(
+        "id", F.lit(base).cast("bigint") + F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
+    ).drop("_part", "_n", "_first", "_offset", "_mid")
+
+
+def ingest_batch(
+    spark: SparkSession,
+    store_dir: str,
+    report: DataFrame,
+    batch_id: str,
+    file_name: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Append one report to the store as a batch; returns (batch_id, records_inserted).
+
+    Refuses a batch id the ledger already lists as completed, an empty
+    report, and a report with no row left after cleaning. Rows whose date is
+    in no accepted format are dropped. New facts get ids after the largest
+    stored id. By default the rows are appended to the store folder itself
+    (its tables must then be folder datasets); a write failure leaves a
+    'failed' ledger row with the error and is raised again.
+    """
+    out_dir = out_dir or store_dir
+    ledger = _t(spark, store_dir, "batch_metadata")
+    done = ledger.filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("status") == "completed"))
+    if not done.isEmpty():
+        raise ValueError(f"Batch id already completed: {batch_id}")
+    if report.isEmpty():
+        raise ValueError("Cannot insert empty DataFrame")
+    clean = ingest_clean(report)
+    count = clean.count()
+    if count == 0:
+        raise ValueError("No valid records remaining after validation")
+    audit = _t(spark, store_dir, "audit_log")
+    base = ingest.id_high_water(_t(spark, store_dir, "operations"), audit)
+    now = run_timestamp()
+    rows = _numbered(clean.select(*[c for c in OPERATIONS_SCHEMA.names if c in clean.columns]), base).select(
+        "id", "operator_id", "pincode", "state", "date", "enrol_adult", "enrol_child", "bio_update", "demo_update",
+        F.lit(batch_id).alias("upload_batch_id"), now.alias("created_at"),
+    )
+    ledger_cols = "batch_id string, record_count bigint, file_name string, status string, error_message string"
+    try:
+        _append_facts(rows, out_dir)
+    except Exception as error:
+        failed = spark.createDataFrame([(batch_id, 0, file_name, "failed", str(error))], ledger_cols)
+        failed.select("batch_id", now.alias("upload_timestamp"), "record_count", "file_name", "status",
+                      "error_message").select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(
+            f"{out_dir}/batch_metadata"
+        )
+        raise
+    done_row = spark.createDataFrame([(batch_id, count, file_name, "completed", None)], ledger_cols)
+    done_row.select("batch_id", now.alias("upload_timestamp"), "record_count", "file_name", "status",
+                    "error_message").select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(
+        f"{out_dir}/batch_metadata"
+    )
+    audit_base = int(audit.agg(F.max("id")).first()[0] or 0)
+    change = done_row.select("batch_id", F.col("record_count").alias("records_inserted"))
+    ingest.audit_rows(
+        change, audit_base, now, "INSERT_BATCH", "Batch %s: %d records", "records_inserted",
+        last_id=F.lit(base + count),
+    ).write.mode("append").parquet(f"{out_dir}/audit_log")
+    return change
+
+
+def upsert_scores(
+    spark: SparkSession,
+    store_dir: str,
+    scores: DataFrame,
+    out_dir: str,
+) -> DataFrame:
+    """Insert or replace cached scores by operation id; ids with no fact are not stored.
+
+    ``scores`` has operation_id, risk_score, risk_level, deviation_score and
+    is_ghost_pattern; calculated_at is set to the run time. The merged cache
+    is written to ``out_dir/anomaly_cache``.
+    """
+    facts = _t(spark, store_dir, "operations")
+    cache = _t(spark, store_dir, "anomaly_cache")
+    fresh = scores.select(
+        "operation_id", "risk_score", "risk_level", "deviation_score", "is_ghost_pattern",
+        run_timestamp().alias("calculated_at"),
+    )
+    merged = ops_store.merge_scores(cache, fresh, facts)
+    merged.write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
+    return spark.read.parquet(f"{out_dir}/anomaly_cache")
+
+
 def refresh_score_cache(
     spark: SparkSession,
     store_dir: str,
@@ -152,9 +264,9 @@ def delete_batch(
         batch_id = ops_store.newest_batch_id(ledger).first()[0]
     gone = facts.filter(F.col("upload_batch_id") == F.lit(batch_id))
     deleted = gone.count()
-    facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").parquet(
-        f"{out_dir}/operations"
-    )
+    facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").partitionBy(
+        "upload_batch_id"
+    ).parquet(f"{out_dir}/operations")
     ledger.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").parquet(
         f"{out_dir}/batch_metadata"
     )
@@ -162,9 +274,13 @@ def delete_batch(
         "overwrite"
     ).parquet(f"{out_dir}/anomaly_cache")
     base = audit.agg(F.max("id")).first()[0] or 0
+    mark = ingest.id_high_water(facts, audit)
     change = spark.createDataFrame([(batch_id, deleted)], "batch_id string, deleted_records bigint")
-    log_row = ingest.audit_rows(change, base, run_timestamp(), "DELETE_BATCH", "Deleted batch %s: %d records", "deleted_records")
-    audit.unionByName(log_row.select(*audit.columns)).write.mode("overwrite").parquet(f"{out_dir}/audit_log")
+    log_row = ingest.audit_rows(
+        change, base, run_timestamp(), "DELETE_BATCH", "Deleted batch %s: %d records", "deleted_records",
+        last_id=F.lit(mark),
+    )
+    audit.unionByName(log_row, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/audit_log")
     logged = spark.read.parquet(f"{out_dir}/audit_log").filter(F.col("id") == F.lit(base + 1))
     return logged.select(
         F.lit(batch_id).alias("batch_id"),

@@ -117,7 +117,10 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     audit = read_table(spark, store_dir, "audit_log")
     earlier_facts = _optional(spark, f"{out_dir}/operations")
     earlier_audit = _optional(spark, f"{out_dir}/audit_log")
-    base_fact_id = max(_max_id(facts, "id"), _max_id(earlier_facts, "id") if earlier_facts is not None else 0)
+    base_fact_id = max(
+        ingest.id_high_water(facts, audit),
+        _max_id(earlier_facts, "id") if earlier_facts is not None else 0,
+    )
     base_audit_id = max(_max_id(audit, "id"), _max_id(earlier_audit, "id") if earlier_audit is not None else 0)
 
     outcomes = ingest_outcomes(spark, store_dir, out_dir).cache()
@@ -137,7 +140,7 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
         ingest.audit_rows(
             completed, base_audit_id, now, "INSERT_BATCH", "Batch %s: %d records", "records_inserted",
             ("uploaded_at", "file_id"),
-        ).write.mode("append").parquet(f"{out_dir}/audit_log")
+        ).drop("last_id").write.mode("append").parquet(f"{out_dir}/audit_log")
         rejected = outcomes.filter(F.col("outcome") != "completed")
         rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
         reports.distinct_lines(lines).join(rejected.select("file_id"), "file_id", "left_semi").write.mode(

@@ -81,6 +81,9 @@ AUDIT_LOG_SCHEMA = T.StructType(
         T.StructField("user_info", T.StringType(), True),
         T.StructField("details", T.StringType(), True),
         T.StructField("timestamp", T.TimestampType(), True),
+        # Largest fact id given out when the row was written; keeps deleted
+        # ids from being reused.
+        T.StructField("last_id", T.LongType(), True),
     ]
 )
 

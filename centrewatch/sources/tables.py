@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from centrewatch.schema import STORE_TABLES
+from centrewatch.schema import STORE_TABLES, TABLE_SCHEMAS
 
 
 def table_path(store_dir: str, name: str) -> str:
@@ -18,13 +18,23 @@ def table_path(store_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """One table of a store folder, as ``name.parquet`` or a ``name/`` dataset."""
+    """One table of a store folder, as ``name.parquet`` or a ``name/`` dataset.
+
+    A known table whose folder exists but holds no rows yet (a new store)
+    reads as empty with its declared schema.
+    """
     try:
         return spark.read.parquet(table_path(store_dir, name))
     except AnalysisException as first_error:
+        folder = f"{store_dir.rstrip('/')}/{name}"
         try:
-            return spark.read.parquet(f"{store_dir.rstrip('/')}/{name}")
+            return spark.read.parquet(folder)
         except AnalysisException:
+            if name in TABLE_SCHEMAS:
+                try:
+                    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder)
+                except AnalysisException:
+                    pass
             raise first_error from None
 
 

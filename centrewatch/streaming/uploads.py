@@ -112,7 +112,7 @@ class LineIngest:
         self.ledger = read_table(spark, store_dir, "batch_metadata")
         facts = read_table(spark, store_dir, "operations")
         audit = read_table(spark, store_dir, "audit_log")
-        self.fact_base = int(facts.agg(F.max("id")).first()[0] or 0)
+        self.fact_base = ingest.id_high_water(facts, audit)
         self.audit_base = int(audit.agg(F.max("id")).first()[0] or 0)
 
     def _path(self, name: str) -> str:
@@ -157,7 +157,7 @@ class LineIngest:
             audit_rows = ingest.audit_rows(
                 completed, audit_base, now, "INSERT_BATCH", "Batch %s: %d records", "records_inserted",
                 ("uploaded_at", "file_id"),
-            )
+            ).drop("last_id")
             write_batch_part(audit_rows, self._path("audit_log"), batch_id)
             rejected = outcomes.filter(F.col("outcome") != "completed").select("file_id", "outcome", "message")
             write_batch_part(distinct_lines(lines).join(rejected, "file_id"), self._path("quarantine"), batch_id)
