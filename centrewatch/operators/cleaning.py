@@ -75,9 +75,12 @@ def sanitize(df: DataFrame) -> DataFrame:
     return drop_numeric_parts(df.withColumns(changes), numeric).filter(F.col("date").isNotNull())
 
 
-def ingest_clean_lines(lines: DataFrame) -> DataFrame:
-    """Distinct report lines cleaned for storing, bad dates dropped."""
-    d = distinct_lines(lines)
+def ingest_clean_lines(lines: DataFrame, distinct: bool = False) -> DataFrame:
+    """Distinct report lines cleaned for storing, bad dates dropped.
+
+    ``distinct`` says the lines are already one per (file_id, line_no).
+    """
+    d = lines if distinct else distinct_lines(lines)
     return ingest_clean(canonical_columns(d)).select(
         "file_id", "line_no", "operator_id", "pincode", "state", "date", *COUNT_COLUMNS
     )

@@ -13,17 +13,17 @@ MSG_BATCH_USED = "Batch id already used"
 MSG_EMPTY = "Cannot insert empty DataFrame"
 
 
-def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame, distinct: bool = False) -> DataFrame:
     """Per uploaded file: 'invalid', 'refused' or 'completed', with message and stored lines.
 
     A file is invalid when its upload check fails. A valid file is refused
     when its batch id is already completed in the ledger, when an earlier
     upload (by upload time, then file id) carries the same batch id, or when
     it has no line. Every other file is stored; ``records_inserted`` counts
-    its distinct lines with a valid date.
+    its distinct lines with a valid date. ``distinct`` says the lines are
+    already one per (file_id, line_no).
     """
-    verdict = validate_files(files, lines)
-    stored = ingest_clean_lines(lines).groupBy("file_id").agg(F.count("*").alias("_stored"))
+    verdict = validate_files(files, lines, distinct)
     completed = ledger.filter(F.col("status") == "completed").select("batch_id").distinct().withColumn("_done", F.lit(True))
     order = F.struct("uploaded_at", "file_id")
     # Aggregate-and-join instead of a window: a batch id reused by many files
@@ -34,7 +34,6 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> Da
         .join(verdict, "file_id", "left")
         .join(completed, "batch_id", "left")
         .join(first_use, "batch_id", "left")
-        .join(stored, "file_id", "left")
     )
     valid = F.coalesce(F.col("is_valid"), F.lit(False))
     done = F.coalesce(F.col("_done"), F.lit(False))
@@ -45,7 +44,7 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> Da
         .when(done | used | empty, F.lit("refused"))
         .otherwise(F.lit("completed"))
     )
-    inserted = F.coalesce(F.col("_stored"), F.lit(0).cast("bigint"))
+    inserted = F.coalesce(F.col("dated_lines"), F.lit(0).cast("bigint"))
     message = (
         F.when(~valid, F.col("message"))
         .when(done, F.lit(MSG_BATCH_COMPLETED))
@@ -66,7 +65,12 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> Da
 
 
 def new_fact_rows(
-    lines: DataFrame, completed: DataFrame, base_id, created_at, keep_source: bool = False
+    lines: DataFrame,
+    completed: DataFrame,
+    base_id,
+    created_at,
+    keep_source: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Cleaned lines of completed files as store rows with new unique ids.
 
@@ -78,7 +82,7 @@ def new_fact_rows(
     were dropped, which the store allows. ``keep_source`` adds the file id
     and line number each row came from.
     """
-    clean = ingest_clean_lines(lines)
+    clean = ingest_clean_lines(lines, distinct)
     spans = clean.groupBy("file_id").agg(F.max("line_no").alias("_span"))
     files = completed.select("file_id", "batch_id", "uploaded_at").join(spans, "file_id")
     w = Window.orderBy("uploaded_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -48,16 +48,24 @@ def _bad_date(c: str = "Date") -> F.Column:
     return F.col(c).isNotNull() & parse_report_date(F.col(c)).isNull()
 
 
-def file_line_checks(lines: DataFrame) -> DataFrame:
-    """Per file: distinct lines and whether any cell fails a validation check.
+def file_line_checks(lines: DataFrame, distinct: bool = False) -> DataFrame:
+    """Per file: distinct lines, lines with a valid date, and the "any cell fails" flags.
 
-    Copies of a line cannot change an "any" check, so only the line count
-    needs the distinct lines. Spark plans the single distinct count as an
-    aggregation keyed on (file_id, line_no) first, so a large file is spread
-    over many tasks.
+    Copies of a line cannot change an "any" check. Unless the lines are
+    already distinct, the line counts use distinct line numbers, which Spark
+    plans as an aggregation keyed on (file_id, line_no) first, so a large
+    file is spread over many tasks.
     """
+    valid_date = parse_report_date(F.col("Date")).isNotNull()
+    if distinct:
+        counts = [F.count("*").alias("lines"), F.count_if(valid_date).alias("dated_lines")]
+    else:
+        counts = [
+            F.count_distinct("line_no").alias("lines"),
+            F.count_distinct(F.when(valid_date, F.col("line_no"))).alias("dated_lines"),
+        ]
     return lines.groupBy("file_id").agg(
-        F.count_distinct("line_no").alias("lines"),
+        *counts,
         *[F.max(c).alias(f"_{k}") for k, c in line_flags().items()],
     )
 
@@ -86,22 +94,26 @@ def line_flags() -> dict[str, F.Column]:
     return flags
 
 
-def validate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, lines: DataFrame, distinct: bool = False) -> DataFrame:
     """Pass or fail per uploaded file, with the first failing reason.
 
     Order of checks: no header (zero-byte file); required names absent from
     the header; a null cell in OperatorID, then Date, then State; a Date cell
     in no accepted format. Postal codes and counts are not checked. A
-    header-only file passes.
+    header-only file passes. Also returns the file's distinct lines and those
+    with a valid date; ``distinct`` says the lines are already one per
+    (file_id, line_no).
     """
-    checks = file_line_checks(lines)
+    checks = file_line_checks(lines, distinct)
     j = files.select("file_id", "header").join(checks, "file_id", "left")
     message = verdict_message(F.col("header"), {k: F.col(f"_{k}") for k in line_flags()})
+    zero = F.lit(0).cast("bigint")
     return j.select(
         "file_id",
         (message == F.lit(MSG_VALID)).alias("is_valid"),
         message.alias("message"),
-        F.coalesce(F.col("lines"), F.lit(0).cast("bigint")).alias("lines"),
+        F.coalesce(F.col("lines"), zero).alias("lines"),
+        F.coalesce(F.col("dated_lines"), zero).alias("dated_lines"),
     )
 
 

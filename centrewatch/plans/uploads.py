@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from centrewatch.operators import cleaning, ingest, uploads
 from centrewatch.schema import BATCH_METADATA_SCHEMA
-from centrewatch.session import run_timestamp, work_dir
+from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources import reports
 from centrewatch.sources.tables import read_table
 
@@ -68,13 +68,17 @@ def repeated_report_files(spark: SparkSession, store_dir: str) -> DataFrame:
     return uploads.repeated_files(_lines(spark, store_dir))
 
 
-def ingest_outcomes(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_outcomes(
+    spark: SparkSession, store_dir: str, out_dir: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     ledger = read_table(spark, store_dir, "batch_metadata")
     if out_dir is not None:
         earlier = _optional(spark, f"{out_dir}/batch_metadata")
         if earlier is not None:
             ledger = ledger.unionByName(earlier.select(*ledger.columns))
-    return ingest.ingest_outcomes(_files(spark, store_dir), _lines(spark, store_dir), ledger)
+    if lines is None:
+        return ingest.ingest_outcomes(_files(spark, store_dir), _lines(spark, store_dir), ledger)
+    return ingest.ingest_outcomes(_files(spark, store_dir), lines, ledger, distinct=True)
 
 
 def rejected_report_files(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -112,7 +116,10 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     ledger already lists as completed.
     """
     out_dir = out_dir or work_dir(spark, "ingest")
-    lines = _lines(spark, store_dir)
+    # Deduplicated once and written to the shared folder: validation, new rows
+    # and quarantine all read these lines, and a shuffle of every line is the
+    # dominant cost of the job.
+    lines = materialize(reports.distinct_lines(_lines(spark, store_dir)), "ingest_lines")
     facts = read_table(spark, store_dir, "operations")
     audit = read_table(spark, store_dir, "audit_log")
     earlier_facts = _optional(spark, f"{out_dir}/operations")
@@ -123,11 +130,11 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     )
     base_audit_id = max(_max_id(audit, "id"), _max_id(earlier_audit, "id") if earlier_audit is not None else 0)
 
-    outcomes = ingest_outcomes(spark, store_dir, out_dir).cache()
+    outcomes = ingest_outcomes(spark, store_dir, out_dir, lines=lines).cache()
     try:
         now = run_timestamp()
         completed = outcomes.filter(F.col("outcome") == "completed")
-        new_facts = ingest.new_fact_rows(lines, completed, base_fact_id, now)
+        new_facts = ingest.new_fact_rows(lines, completed, base_fact_id, now, distinct=True)
         (
             new_facts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -143,7 +150,7 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
         ).drop("last_id").write.mode("append").parquet(f"{out_dir}/audit_log")
         rejected = outcomes.filter(F.col("outcome") != "completed")
         rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
-        reports.distinct_lines(lines).join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
+        lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
             "append"
         ).parquet(f"{out_dir}/quarantine/lines")
         outcomes.select("file_id", "batch_id", "outcome", "message", "records_inserted").write.mode(
