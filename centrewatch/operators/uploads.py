@@ -51,22 +51,27 @@ def _bad_date(c: str = "Date") -> F.Column:
 def file_line_checks(lines: DataFrame, distinct: bool = False) -> DataFrame:
     """Per file: distinct lines, lines with a valid date, and the "any cell fails" flags.
 
-    Copies of a line cannot change an "any" check. Unless the lines are
-    already distinct, the line counts use distinct line numbers, which Spark
-    plans as an aggregation keyed on (file_id, line_no) first, so a large
-    file is spread over many tasks.
+    Copies of a line are identical, so the lines are first reduced to one row
+    per (file_id, line_no) with a shuffle keyed on the line, which spreads a
+    very large file over many tasks; the per-file aggregation then combines
+    map-side. ``distinct`` says the lines are already one per
+    (file_id, line_no), which skips the first step.
     """
-    valid_date = parse_report_date(F.col("Date")).isNotNull()
-    if distinct:
-        counts = [F.count("*").alias("lines"), F.count_if(valid_date).alias("dated_lines")]
-    else:
-        counts = [
-            F.count_distinct("line_no").alias("lines"),
-            F.count_distinct(F.when(valid_date, F.col("line_no"))).alias("dated_lines"),
-        ]
-    return lines.groupBy("file_id").agg(
-        *counts,
-        *[F.max(c).alias(f"_{k}") for k, c in line_flags().items()],
+    flags = line_flags()
+    per_line = lines.select(
+        "file_id",
+        "line_no",
+        parse_report_date(F.col("Date")).isNotNull().alias("_dated"),
+        *[c.alias(f"_{k}") for k, c in flags.items()],
+    )
+    if not distinct:
+        per_line = per_line.groupBy("file_id", "line_no").agg(
+            F.max("_dated").alias("_dated"), *[F.max(f"_{k}").alias(f"_{k}") for k in flags]
+        )
+    return per_line.groupBy("file_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if("_dated").alias("dated_lines"),
+        *[F.max(f"_{k}").alias(f"_{k}") for k in flags],
     )
 
 
