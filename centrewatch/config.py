@@ -1,7 +1,7 @@
 """Tunable thresholds of the audit rules.
 
-The defaults reproduce the fixed rule set of the original audit tool. All
-fields become Spark literals, so changing one never changes the plan shape.
+The defaults are the audit's fixed rule set. All fields become Spark
+literals, so changing one never changes the plan shape.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Column expressions that clean report cells.
 
-Two cleaning policies exist side by side, as in the original tool:
+Two cleaning policies exist side by side:
 
 * ingest cleaning, applied before rows are stored: counts become
   non-negative integers, keys are stripped and lose a few quote characters;
@@ -143,7 +143,7 @@ def analysis_name(c, null_text: str = "nan") -> Column:
     """Name as analysed: markup and shell characters removed, 100 characters.
 
     No stripping and no case change: differently written names stay apart.
-    A missing name reads as the text 'nan', as a pandas text cast gives.
+    A missing name reads as the text 'nan'.
     """
     t = F.coalesce(_col(c).cast("string"), F.lit(null_text))
     return F.substring(F.regexp_replace(t, ANALYSIS_REMOVED_CHARS, ""), 1, MAX_KEY_LENGTH)

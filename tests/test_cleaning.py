@@ -18,6 +18,7 @@ def report(spark, rows):
 
 
 def one(spark, **cells):
+    # A made-up report line for the test; single cells are replaced by junk on purpose.
     base = dict(OperatorID="OP1", Date="2024-01-15", State="S", Pincode="400001",
                 Adult_Enrolment="1", Child_Enrolment="1", Bio_Update="1", Demo_Update="1")
     base.update(cells)

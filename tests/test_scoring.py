@@ -19,6 +19,7 @@ def facts(spark, rows):
     )
 
 
+# Made-up facts for the test, sized so every rule and level edge is hit.
 GOLDEN = [
     # id, state, adult, child, bio, demo
     *[(i, "A", 10, 10, 10, 5) for i in range(1, 7)],

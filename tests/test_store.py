@@ -19,6 +19,7 @@ def report(spark, rows):
     return spark.createDataFrame(rows, ", ".join(f"{h} string" for h in HEADERS))
 
 
+# Made-up report lines for the test; the last one has an impossible date on purpose.
 GOOD = [
     ("OP001", "2024-01-15", "Maharashtra", "400001", "150", "45", "20", "10"),
     ("OP002", "2024-01-15", "Maharashtra", "400002", "12.7", "-5", "abc", None),

@@ -11,6 +11,7 @@ LINE_COLS = ("file_id bigint, line_no bigint, received_at timestamp, OperatorID
 FILE_COLS = "file_id bigint, batch_id string, file_name string, uploaded_at timestamp, header string, byte_size bigint"
 
 
+# Report lines below are made up for the tests, including the deliberately broken cells.
 def line(file_id, line_no, op="OP001", date="2024-01-15", state="Maharashtra", pin="400001",
          adult="150", child="45", bio="20", demo="10"):
     import datetime as dt
