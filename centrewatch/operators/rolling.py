@@ -184,11 +184,12 @@ def rolling_stats(
     window: int | None = None,
     z: float | None = None,
     partitions: int | None = None,
+    carry: Sequence[str] = ("operator_id",),
 ) -> DataFrame:
     """Every row with rolling mean, std, z-score, spike flag and severity."""
     w = cfg.spike_window if window is None else window
     threshold = cfg.spike_z if z is None else z
-    rolled = rolling_bio(view, [w], partitions)
+    rolled = rolling_bio(view, [w], partitions, carry=carry)
     return spike_columns(rolled, w, threshold, cfg.spike_lift).drop(f"rolling_mean_{w}", f"rolling_std_{w}")
 
 
@@ -198,9 +199,10 @@ def detect_spikes(
     window: int | None = None,
     z: float | None = None,
     partitions: int | None = None,
+    carry: Sequence[str] = ("operator_id",),
 ) -> DataFrame:
     """Spike rows only: upward surges above the z threshold and 1.5 x the mean."""
-    return rolling_stats(view, cfg, window, z, partitions).filter(F.col("is_spike"))
+    return rolling_stats(view, cfg, window, z, partitions, carry).filter(F.col("is_spike"))
 
 
 def top_spikes(spikes: DataFrame, k: int = 10) -> DataFrame:
