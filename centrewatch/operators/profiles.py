@@ -78,3 +78,32 @@ def ghost_pattern_hotspots(view: DataFrame, k: int = 20, cfg: AuditSettings = DE
     return ranked.select(
         "rank", "pincode", "ghost_rows", "rows", (F.col("ghost_rows") / F.col("rows")).alias("ghost_share"), "operators"
     )
+
+
+def operator_pincode_spread(view: DataFrame) -> DataFrame:
+    """Per operator: how many postal codes and states it reports under, and its main code.
+
+    A centre reporting under many postal codes or states is either mobile or
+    misreporting; the share of its main postal code tells which. Both counts
+    come from pre-aggregated (operator, code) and (operator, state) rows, so
+    a busy operator costs one row per code per task.
+    """
+    per_code = view.groupBy("operator_id", "pincode").agg(F.count("*").alias("_n"))
+    codes = per_code.groupBy("operator_id").agg(
+        F.count("*").alias("pincodes"),
+        F.sum("_n").alias("rows"),
+        F.min_by("pincode", F.struct((-F.col("_n")).alias("n"), F.col("pincode").alias("p"))).alias("top_pincode"),
+        F.max("_n").alias("_top"),
+    )
+    states = (
+        view.groupBy("operator_id", "state").agg(F.count("*").alias("_n"))
+        .groupBy("operator_id").agg(F.count("*").alias("states"))
+    )
+    return codes.join(states, "operator_id").select(
+        "operator_id",
+        F.col("rows").cast("bigint").alias("rows"),
+        "pincodes",
+        "states",
+        "top_pincode",
+        (F.col("_top") / F.col("rows")).alias("top_share"),
+    )

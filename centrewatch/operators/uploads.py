@@ -245,3 +245,36 @@ __all__ = [
     "upload_profile",
     "validate_files",
 ]
+
+
+def upload_quality_daily(files: DataFrame, lines: DataFrame, session_tz: str) -> DataFrame:
+    """Per upload day (UTC): files, files passing the check, lines, and cells needing repair.
+
+    ``junk_cells`` counts null or non-numeric postal code and count cells,
+    ``negative_cells`` negative numbers, ``bad_dates`` dates in no accepted
+    format; ``repaired_share`` is all of them over the day's line count.
+    """
+    verdicts = validate_files(files, lines)
+    quality = quality_counts(lines).groupBy("file_id").agg(
+        F.sum(F.when(F.col("column_name") != "Date", F.col("null_or_junk")).otherwise(0)).alias("_junk"),
+        F.sum("negative").alias("_neg"),
+        F.sum(F.when(F.col("column_name") == "Date", F.col("null_or_junk")).otherwise(0)).alias("_bad"),
+    )
+    day = F.to_date(F.to_utc_timestamp(F.col("uploaded_at"), session_tz))
+    j = files.select("file_id", day.alias("upload_date")).join(verdicts, "file_id").join(quality, "file_id", "left")
+    zero = F.lit(0).cast("bigint")
+    out = j.groupBy("upload_date").agg(
+        F.count("*").alias("files"),
+        F.count_if("is_valid").alias("valid_files"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_junk"), zero).cast("bigint").alias("junk_cells"),
+        F.coalesce(F.sum("_neg"), zero).cast("bigint").alias("negative_cells"),
+        F.coalesce(F.sum("_bad"), zero).cast("bigint").alias("bad_dates"),
+    )
+    return out.withColumn(
+        "repaired_share",
+        F.when(
+            F.col("lines") > 0,
+            (F.col("junk_cells") + F.col("negative_cells") + F.col("bad_dates")) / F.col("lines"),
+        ),
+    )

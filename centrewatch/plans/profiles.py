@@ -61,3 +61,8 @@ def approx_heavy_pincodes(spark: SparkSession, store_dir: str, k: int = 20) -> D
 def approx_risk_score_percentiles(spark: SparkSession, store_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Approximate risk score percentiles per state."""
     return sketches.approx_score_percentiles(score_operations(spark, store_dir, settings))
+
+
+def operator_pincode_spread(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per operator: postal codes and states reported under, and the main code's share."""
+    return profiles.operator_pincode_spread(facts_view(spark, store_dir))

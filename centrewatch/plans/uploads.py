@@ -159,3 +159,9 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     finally:
         outcomes.unpersist()
     return spark.read.parquet(f"{out_dir}/outcomes")
+
+
+def upload_quality_daily(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per upload day: files, files passing the check, lines and cells needing repair."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return uploads.upload_quality_daily(_files(spark, store_dir), _lines(spark, store_dir), tz)

@@ -16,7 +16,7 @@ JOBS = {
     **{n: getattr(dashboard, n) for n in ("audit_summary", "dashboard_refresh", "daily_kpi_series")},
     **{n: getattr(profiles, n) for n in (
         "operator_risk_profile", "pincode_risk_profile", "state_daily_risk_trend", "repeat_high_risk_operators",
-        "ghost_pattern_hotspots", "monthly_state_baseline")},
+        "ghost_pattern_hotspots", "monthly_state_baseline", "operator_pincode_spread")},
     **{n: getattr(store, n) for n in (
         "fetch_operations", "batch_info", "list_batches", "table_stats", "daily_volume", "cached_anomalies",
         "batch_reconciliation", "audit_log_reconciliation", "cache_orphans", "cache_staleness", "duplicate_fact_rows",
@@ -24,7 +24,7 @@ JOBS = {
     **{n: getattr(uploads, n) for n in (
         "read_reports", "validate_report", "missing_headers", "ingest_clean_lines", "sanitize_report_lines",
         "quality_counts", "upload_profile", "preview_uploads", "repeated_report_files", "rejected_report_files",
-        "ingest_report_files")},
+        "ingest_report_files", "upload_quality_daily")},
 }
 
 
