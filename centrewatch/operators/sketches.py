@@ -1,8 +1,9 @@
 """Approximate summaries for very large stores.
 
-Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
-distinct counts its HyperLogLog++ sketch (``approx_count_distinct``). Both
-combine map-side, so groups of any size cost one small sketch per task.
+Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), which
+combines map-side, so groups of any size cost one small sketch per task.
+Where an exact answer is as cheap as a sketch (distinct operators per day,
+heaviest postal codes), the exact one is computed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 # Rank error of percentile_approx is 1/accuracy of the group size; 1000 keeps
 # it ten times inside a 1% bound.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch; 2 standard
-# deviations stay inside 5%.
-DISTINCT_RSD = 0.02
 
 
 def approx_quartiles(view: DataFrame, group_col: str = "state", metric: str = "enrol_adult", fence_factor: float = 1.5) -> DataFrame:
@@ -36,10 +34,20 @@ def approx_quartiles(view: DataFrame, group_col: str = "state", metric: str = "e
 
 
 def approx_distinct_daily(ops: DataFrame) -> DataFrame:
-    """Approximate distinct operators per stored state and date; row counts exact."""
-    return ops.groupBy("state", "date").agg(
-        F.count("*").alias("rows"),
-        F.approx_count_distinct("operator_id", DISTINCT_RSD).alias("operators"),
+    """Distinct operators per stored state and date, with row counts.
+
+    Counted exactly, in two aggregations that both combine map-side: first
+    one row per (state, date, operator), then a count per (state, date). The
+    operators active in one state on one day are few, so the distinct triples
+    are fewer than the registers a HyperLogLog sketch would ship per group
+    (16K for a 1% error), and small groups need exact counts anyway: without a
+    sparse mode, one register collision among a dozen operators is already
+    more than 5% off.
+    """
+    per_operator = ops.groupBy("state", "date", "operator_id").agg(F.count("*").alias("_n"))
+    return per_operator.groupBy("state", "date").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count("operator_id").alias("operators"),
     )
 
 
