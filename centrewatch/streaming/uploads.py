@@ -118,29 +118,54 @@ class LineIngest:
     def _path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def _max_written(self, name: str, col: str, base: int) -> int:
+    def _max_written(self, name: str, col: str, base: int, before: int) -> int:
+        """Largest value written by micro-batches before ``before``.
+
+        A retried micro-batch ignores its own earlier try, so it assigns the
+        same ids again.
+        """
         parts = read_parts(self.spark, self._path(name))
         if parts is None:
             return base
-        return max(base, int(parts.agg(F.max(col)).first()[0] or 0))
+        earlier = parts.filter(F.col(VERSION_COL) < F.lit(before))
+        return max(base, int(earlier.agg(F.max(col)).first()[0] or 0))
 
     def close(self, batch_id: int, until=None) -> None:
-        """Judge every staged, not yet judged file uploaded at or before ``until``."""
-        staged = read_parts(self.spark, self._path("staging"))
-        if staged is None:
+        """Judge every open file uploaded at or before ``until`` (all open files when None).
+
+        Open files come from the small table of files seen per micro-batch,
+        minus those already judged. Only staged partitions from the oldest
+        open file's first micro-batch onward are read, so the work per
+        micro-batch follows the open files, not the whole history.
+        """
+        seen = read_parts(self.spark, self._path("seen"))
+        if seen is None:
             return
-        staged = staged.drop(VERSION_COL)
+        first_seen = seen.groupBy("file_id").agg(F.min(VERSION_COL).alias("_first"))
         judged = read_parts(self.spark, self._path("judged"))
-        open_files = staged.select("file_id").distinct()
         if judged is not None:
-            open_files = open_files.join(judged.select("file_id"), "file_id", "left_anti")
-        candidates = self.files.join(open_files, "file_id", "left_semi")
+            # Only earlier micro-batches count, so a retried one judges the same files.
+            judged = judged.filter(F.col(VERSION_COL) < F.lit(batch_id))
+            first_seen = first_seen.join(judged.select("file_id"), "file_id", "left_anti")
+        candidates = self.files.join(first_seen, "file_id")
         if until is not None:
             candidates = candidates.filter(F.col("uploaded_at") <= F.lit(until))
-        lines = staged.join(candidates.select("file_id"), "file_id", "left_semi")
+        candidates = candidates.select("file_id", "_first").persist()
+        try:
+            oldest = candidates.agg(F.min("_first")).first()[0]
+            if oldest is None:
+                return
+            staged = read_parts(self.spark, self._path("staging"))
+            staged = staged.filter(F.col(VERSION_COL) >= F.lit(oldest)).drop(VERSION_COL)
+            lines = staged.join(candidates.select("file_id"), "file_id", "left_semi")
+            self._judge(batch_id, lines, candidates.select("file_id"))
+        finally:
+            candidates.unpersist()
+
+    def _judge(self, batch_id: int, lines: DataFrame, candidates: DataFrame) -> None:
         outcomes = (
             ingest.ingest_outcomes(self.files, lines, self.ledger)
-            .join(candidates.select("file_id"), "file_id", "left_semi")
+            .join(candidates, "file_id", "left_semi")
             .cache()
         )
         try:
@@ -148,12 +173,12 @@ class LineIngest:
                 return
             now = run_timestamp()
             completed = outcomes.filter(F.col("outcome") == "completed")
-            base = self._max_written("operations", "id", self.fact_base)
+            base = self._max_written("operations", "id", self.fact_base, batch_id)
             facts = ingest.new_fact_rows(lines, completed, base, now, keep_source=True)
             write_batch_part(facts, self._path("operations"), batch_id)
             ledger_rows = ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names)
             write_batch_part(ledger_rows, self._path("batch_metadata"), batch_id)
-            audit_base = self._max_written("audit_log", "id", self.audit_base)
+            audit_base = self._max_written("audit_log", "id", self.audit_base, batch_id)
             audit_rows = ingest.audit_rows(
                 completed, audit_base, now, "INSERT_BATCH", "Batch %s: %d records", "records_inserted",
                 ("uploaded_at", "file_id"),
@@ -168,16 +193,17 @@ class LineIngest:
 
     def on_batch(self, df: DataFrame, batch_id: int) -> None:
         write_batch_part(df, self._path("staging"), batch_id)
+        write_batch_part(df.select("file_id").distinct(), self._path("seen"), batch_id)
         newest = df.agg(F.max("received_at")).first()[0]
         if newest is not None:
             self.close(batch_id, newest - self.settle)
 
     def finish(self) -> None:
         """Judge every remaining file once the input has ended."""
-        staged = read_parts(self.spark, self._path("staging"))
-        if staged is None:
+        seen = read_parts(self.spark, self._path("seen"))
+        if seen is None:
             return
-        last = int(staged.agg(F.max(VERSION_COL)).first()[0])
+        last = int(seen.agg(F.max(VERSION_COL)).first()[0])
         # A partition id above every micro-batch id, for the closing step.
         self.close(last + 1_000_000_000, None)
 

@@ -108,3 +108,21 @@ def test_risk_alerts_settle_on_final_baselines(spark, sf001, fact_chunks, scratc
     scored = scoring.issue_tags(scoring.score_operations(read_table(spark, sf001, "operations")))
     want = scored.filter(F.col("risk_score") > 70).select(*alerts.RISK_ALERT_COLUMNS)
     same(got, want)
+
+
+def test_retried_micro_batch_stores_nothing_twice(spark, sf0001, scratch):
+    import datetime as dt
+
+    lines = spark.read.parquet(f"{sf0001}/report_lines.parquet")
+    out = os.path.join(scratch, "retry")
+    job = stream_uploads.LineIngest(spark, sf0001, out, dt.timedelta(days=1))
+    job.on_batch(lines, 0)
+    first = job.stored().count()
+    job.on_batch(lines, 0)
+    assert job.stored().count() == first
+    job.finish()
+    stored = job.stored()
+    assert stored.select("file_id", "line_no").distinct().count() == stored.count()
+    assert stored.select("id").distinct().count() == stored.count()
+    judged = read_table(spark, out, "judged")
+    assert judged.select("file_id").distinct().count() == judged.count()
