@@ -153,3 +153,14 @@ def audit_rows(
         at.alias("timestamp"),
         (last_id if last_id is not None else F.lit(None)).cast("bigint").alias("last_id"),
     )
+
+
+def run_key(batches: DataFrame) -> F.Column:
+    """Aggregate giving a stable key for a set of batch ids (order-free, 128 bits).
+
+    The same set of stored batches always gives the same key, so a rerun of
+    an interrupted ingest writes into the same fact partition.
+    """
+    h1 = F.sum(F.xxhash64(F.lit(1), F.col("batch_id")).cast("decimal(20,0)"))
+    h2 = F.sum(F.xxhash64(F.lit(2), F.col("batch_id")).cast("decimal(20,0)"))
+    return F.concat_ws("-", F.count("*").cast("string"), h1.cast("string"), h2.cast("string"))

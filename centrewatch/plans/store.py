@@ -16,7 +16,7 @@ from centrewatch.operators import ingest, scoring
 from centrewatch.operators.cleaning import ingest_clean
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import score_operations
-from centrewatch.schema import BATCH_METADATA_SCHEMA, OPERATIONS_SCHEMA, STORE_TABLES
+from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, OPERATIONS_SCHEMA, STORE_TABLES
 from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources.tables import read_table
 
@@ -104,10 +104,11 @@ def late_row_profile(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _append_facts(rows: DataFrame, out_dir: str) -> None:
+    """Write new facts as their run's own partition; a rerun replaces only that partition."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upload_batch_id")
+        .partitionBy(FACT_PARTITION)
         .parquet(f"{out_dir}/operations")
     )
 
@@ -165,7 +166,7 @@ def ingest_batch(
     now = run_timestamp()
     rows = _numbered(clean.select(*[c for c in OPERATIONS_SCHEMA.names if c in clean.columns]), base).select(
         "id", "operator_id", "pincode", "state", "date", "enrol_adult", "enrol_child", "bio_update", "demo_update",
-        F.lit(batch_id).alias("upload_batch_id"), now.alias("created_at"),
+        F.lit(batch_id).alias("upload_batch_id"), now.alias("created_at"), F.lit(batch_id).alias(FACT_PARTITION),
     )
     ledger_cols = "batch_id string, record_count bigint, file_name string, status string, error_message string"
     try:
@@ -264,9 +265,10 @@ def delete_batch(
         batch_id = ops_store.newest_batch_id(ledger).first()[0]
     gone = facts.filter(F.col("upload_batch_id") == F.lit(batch_id))
     deleted = gone.count()
-    facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").partitionBy(
-        "upload_batch_id"
-    ).parquet(f"{out_dir}/operations")
+    kept = facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id)))
+    if FACT_PARTITION not in kept.columns:
+        kept = kept.withColumn(FACT_PARTITION, F.lit("initial"))
+    kept.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(f"{out_dir}/operations")
     ledger.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").parquet(
         f"{out_dir}/batch_metadata"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.operators import cleaning, ingest, uploads
-from centrewatch.schema import BATCH_METADATA_SCHEMA
+from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION
 from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources import reports
 from centrewatch.sources.tables import read_table
@@ -110,10 +110,11 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     of stored batches, the quarantined files with their message, and the
     per-file outcomes, which are returned read back.
 
-    Facts are written first with dynamic partition overwrite, so a rerun after
-    a stop rewrites the same batch partitions instead of adding copies; the
-    ledger row is written after its facts, and a rerun refuses every batch the
-    ledger already lists as completed.
+    Facts are written first, as one partition per run whose key is derived
+    from the batches the run stores, with dynamic partition overwrite: a rerun
+    after a stop computes the same batches and rewrites the same partition
+    instead of adding copies. The ledger rows are written after the facts,
+    and a rerun refuses every batch the ledger already lists as completed.
     """
     out_dir = out_dir or work_dir(spark, "ingest")
     # Deduplicated once and written to the shared folder: validation, new rows
@@ -134,11 +135,13 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     try:
         now = run_timestamp()
         completed = outcomes.filter(F.col("outcome") == "completed")
+        key = completed.agg(ingest.run_key(completed).alias("k")).first()[0]
         new_facts = ingest.new_fact_rows(lines, completed, base_fact_id, now, distinct=True)
         (
-            new_facts.write.mode("overwrite")
+            new_facts.withColumn(FACT_PARTITION, F.lit(key))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upload_batch_id")
+            .partitionBy(FACT_PARTITION)
             .parquet(f"{out_dir}/operations")
         )
         ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(

@@ -45,6 +45,11 @@ RISK_LEVELS = ("Low", "Medium", "High")
 
 STORE_TABLES = ("operations", "batch_metadata", "audit_log", "anomaly_cache")
 
+# Stored facts are partitioned by the ingest run that wrote them: one folder
+# per run, however many batches the run stored. A run's key is derived from
+# the batches it stores, so rerunning it after a stop rewrites its own folder.
+FACT_PARTITION = "ingest_run"
+
 OPERATIONS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
