@@ -70,3 +70,17 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
         return None
     newest = parts.agg(F.max(VERSION_COL)).first()[0]
     return parts.filter(F.col(VERSION_COL) == F.lit(newest)).drop(VERSION_COL)
+
+
+def newest_per_key(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """From micro-batch partitions of changed rows, the newest row of each key.
+
+    Jobs in update mode write only the rows that changed in a micro-batch;
+    the current table is the newest version of every key.
+    """
+    parts = read_parts(spark, root)
+    if parts is None:
+        return None
+    values = [c for c in parts.columns if c not in (key, VERSION_COL)]
+    newest = parts.groupBy(key).agg(F.max_by(F.struct(*values), VERSION_COL).alias("_row"))
+    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -17,6 +17,7 @@ from centrewatch.sources.tables import read_table
 from centrewatch.streaming.common import (
     VERSION_COL,
     latest_version,
+    newest_per_key,
     read_parts,
     run_to_end,
     store_source,
@@ -69,9 +70,11 @@ def run_file_validation(
 ) -> DataFrame:
     """Validate files as their metadata and lines arrive; returns the final verdicts.
 
-    Every micro-batch writes the complete verdict table as a new version and
-    the invalid files as the matching quarantine version; a restart resumes
-    from the checkpoint in ``out_dir``.
+    The aggregation runs in update mode: each micro-batch writes only the
+    verdicts of files whose state changed, as its own partition, and the
+    current verdict of a file is its newest one. Invalid files are routed to
+    the quarantine table the same way. A restart resumes from the checkpoint
+    in ``out_dir``.
     """
     state = file_check_state(table_stream(spark, files_source, max_files), table_stream(spark, lines_source, max_files))
 
@@ -80,8 +83,8 @@ def run_file_validation(
         write_batch_part(v, f"{out_dir}/verdicts", batch_id)
         write_batch_part(v.filter(~F.col("is_valid")), f"{out_dir}/quarantine", batch_id)
 
-    run_to_end(state, on_batch, f"{out_dir}/_checkpoint", mode="complete")
-    return latest_version(spark, f"{out_dir}/verdicts")
+    run_to_end(state, on_batch, f"{out_dir}/_checkpoint", mode="update")
+    return newest_per_key(spark, f"{out_dir}/verdicts", "file_id")
 
 
 def stream_file_validation(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
