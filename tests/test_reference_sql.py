@@ -6,13 +6,16 @@ import pytest
 
 from centrewatch.plans import analytics, dashboard, profiles, store, uploads
 from centrewatch.plans.sql import names, reference_sql
+from centrewatch.streaming import alerts as stream_alerts
+from centrewatch.streaming import uploads as stream_uploads
 from tests.compare import duck_rows, duckdb_over, first_difference, spark_rows
 
 JOBS = {
     **{n: getattr(analytics, n) for n in (
         "score_operations", "iqr_fences", "robust_baseline", "with_state_baseline", "risk_distribution", "issue_tags",
         "top_risks", "state_deviation_index", "risk_factor_counts", "rolling_bio_stats", "detect_spikes",
-        "detect_spikes_wide_window", "top_spikes", "spike_episodes", "pincode_spike_summary")},
+        "detect_spikes_wide_window", "top_spikes", "spike_episodes", "pincode_spike_summary",
+        "spike_window_sensitivity")},
     **{n: getattr(dashboard, n) for n in ("audit_summary", "dashboard_refresh", "daily_kpi_series")},
     **{n: getattr(profiles, n) for n in (
         "operator_risk_profile", "pincode_risk_profile", "state_daily_risk_trend", "repeat_high_risk_operators",
@@ -25,6 +28,11 @@ JOBS = {
         "read_reports", "validate_report", "missing_headers", "ingest_clean_lines", "sanitize_report_lines",
         "quality_counts", "upload_profile", "preview_uploads", "repeated_report_files", "rejected_report_files",
         "ingest_report_files", "upload_quality_daily")},
+    "stream_file_validation": stream_uploads.stream_file_validation,
+    "stream_ingest_report_lines": stream_uploads.stream_ingest_report_lines,
+    "stream_daily_volume": stream_uploads.stream_daily_volume,
+    "stream_spike_alerts": stream_alerts.stream_spike_alerts,
+    "stream_risk_alerts": stream_alerts.stream_risk_alerts,
 }
 
 
