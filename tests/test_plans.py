@@ -17,7 +17,8 @@ READ_ONLY_JOBS = [
     profiles.approx_heavy_pincodes, store.cached_anomalies, store.batch_reconciliation,
     store.audit_log_reconciliation, store.duplicate_fact_rows, store.pincode_state_conflicts,
     uploads.validate_report, uploads.ingest_clean_lines, uploads.sanitize_report_lines, uploads.quality_counts,
-    uploads.repeated_report_files, uploads.preview_uploads,
+    uploads.repeated_report_files, uploads.preview_uploads, uploads.upload_quality_daily,
+    profiles.operator_pincode_spread, analytics.spike_window_sensitivity,
 ]
 
 
