@@ -125,3 +125,33 @@ def test_reconciliations_on_small_store(spark):
                    "b3": (None, None, 1, "no_ledger"), "b4": ("failed", 0, 0, "ok")}
     dup = store_ops.duplicate_fact_rows(ops).collect()
     assert [(r.copies, r.batches, r.first_id, r.ids) for r in dup] == [(3, 2, 1, [1, 2, 3])]
+
+
+def test_ingest_report_files_steps_and_rerun(spark, sf0001, scratch):
+    from centrewatch.plans import uploads as upload_jobs
+
+    out = os.path.join(scratch, "ingest")
+    outcomes = {r.file_id: r for r in upload_jobs.ingest_report_files(spark, sf0001, out).collect()}
+    done = {f for f, r in outcomes.items() if r.outcome == "completed"}
+    assert done and any(r.outcome == "invalid" for r in outcomes.values())
+
+    facts = spark.read.parquet(os.path.join(out, "operations"))
+    stored_max = read_table(spark, sf0001, "operations").agg(F.max("id")).first()[0]
+    assert facts.select("id").distinct().count() == facts.count()
+    assert facts.agg(F.min("id")).first()[0] > stored_max
+    assert facts.count() == sum(outcomes[f].records_inserted for f in done)
+    assert facts.select("ingest_run").distinct().count() == 1
+
+    ledger = spark.read.parquet(os.path.join(out, "batch_metadata"))
+    assert ledger.count() == len(done)
+    assert {r.batch_id for r in ledger.collect()} == {outcomes[f].batch_id for f in done}
+    audit = spark.read.parquet(os.path.join(out, "audit_log")).collect()
+    assert len(audit) == len(done) and all(r.action == "INSERT_BATCH" for r in audit)
+    assert {r.details for r in audit} == {f"Batch {outcomes[f].batch_id}: {outcomes[f].records_inserted} records" for f in done}
+    quarantined = {r.file_id for r in spark.read.parquet(os.path.join(out, "quarantine", "files")).collect()}
+    assert quarantined == set(outcomes) - done
+
+    again = {r.file_id: r for r in upload_jobs.ingest_report_files(spark, sf0001, out).collect()}
+    assert all(again[f].outcome == "refused" and again[f].message == "Batch id already completed" for f in done)
+    assert spark.read.parquet(os.path.join(out, "operations")).count() == facts.count()
+    assert spark.read.parquet(os.path.join(out, "batch_metadata")).count() == len(done)
