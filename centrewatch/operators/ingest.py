@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrewatch.operators.cleaning import ingest_clean_lines
+from centrewatch.session import materialize
 from centrewatch.operators.uploads import validate_files
 
 MSG_BATCH_COMPLETED = "Batch id already completed"
@@ -64,6 +65,34 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame, disti
     )
 
 
+def prefix_offsets(df: DataFrame, order_cols: tuple[str, ...], size_col: str) -> DataFrame:
+    """Add ``_offset``: the sum of ``size_col`` over all rows before each row in order.
+
+    A distributed prefix sum, so no task sees every row: rows are
+    range-partitioned on the order and written once (the range bounds come
+    from a sample, so the partition of each row must be fixed), one total per
+    partition gives each partition its start (a table with one row per
+    partition, which is what is broadcast), and a running sum inside each
+    partition adds the rest.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        df.repartitionByRange(parts, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_m", F.monotonically_increasing_id())
+        .withColumn("_p", F.shiftright(F.col("_m"), 33))
+    )
+    fixed = materialize(ordered, "offsets")
+    totals = fixed.groupBy("_p").agg(F.sum(size_col).alias("_t"))
+    before_part = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_p", F.coalesce(F.sum("_t").over(before_part), F.lit(0)).cast("bigint").alias("_start"))
+    before_row = Window.partitionBy("_p").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    out = fixed.join(F.broadcast(starts), "_p").withColumn(
+        "_offset", F.col("_start") + F.coalesce(F.sum(size_col).over(before_row), F.lit(0)).cast("bigint")
+    )
+    return out.drop("_m", "_p", "_start")
+
+
 def new_fact_rows(
     lines: DataFrame,
     completed: DataFrame,
@@ -76,17 +105,16 @@ def new_fact_rows(
 
     Ids are ``base_id + offset(file) + line_no``: the offset of a file is the
     sum of the largest line numbers of the completed files uploaded before
-    it. Only the per-file table (one row per file) is ordered as a whole;
-    lines get their id from their own line number, with no row numbering over
-    the lines, so a huge file costs nothing extra. Ids leave gaps where lines
-    were dropped, which the store allows. ``keep_source`` adds the file id
+    it, a distributed prefix sum over the per-file table (one row per file).
+    Lines get their id from their own line number, with no row numbering
+    over the lines, so a huge file costs nothing extra. Ids leave gaps where
+    lines were dropped, which the store allows. ``keep_source`` adds the file id
     and line number each row came from.
     """
     clean = ingest_clean_lines(lines, distinct)
     spans = clean.groupBy("file_id").agg(F.max("line_no").alias("_span"))
     files = completed.select("file_id", "batch_id", "uploaded_at").join(spans, "file_id")
-    w = Window.orderBy("uploaded_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.withColumn("_offset", F.coalesce(F.sum("_span").over(w), F.lit(0)).cast("bigint"))
+    offsets = prefix_offsets(files, ("uploaded_at", "file_id"), "_span")
     rows = clean.join(offsets.select("file_id", "batch_id", "_offset"), "file_id")
     return rows.select(
         (F.lit(base_id).cast("bigint") + F.col("_offset") + F.col("line_no")).alias("id"),

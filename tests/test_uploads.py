@@ -114,3 +114,17 @@ def test_ingest_outcomes(spark):
     assert got[3] == ("refused", "Batch id already completed", 0)
     assert got[4] == ("refused", "Cannot insert empty DataFrame", 0)
     assert got[5] == ("invalid", "Read error", 0)
+
+
+def test_prefix_offsets_match_a_running_sum(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(3)
+    rows = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 50)), rnd.randint(0, 9)) for i in range(1, 700)]
+    df = spark.createDataFrame(rows, "file_id bigint, uploaded_at timestamp, size bigint")
+    got = {r.file_id: r._offset for r in ingest.prefix_offsets(df, ("uploaded_at", "file_id"), "size").collect()}
+    total = 0
+    for file_id, _, size in sorted(rows, key=lambda r: (r[1], r[0])):
+        assert got[file_id] == total
+        total += size
