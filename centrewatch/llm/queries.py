@@ -14,6 +14,7 @@ from centrewatch.llm.license_scan import scan_licences, train_licences
 from centrewatch.llm.sharding import assign_shards
 from centrewatch.llm.simhash import near_duplicates
 from centrewatch.llm.source_mix import mix_sources
+from centrewatch.llm.suffix_dedup import remove_repeated
 from centrewatch.llm.toxicity import REJECT, ToxicityModel, score_toxicity, train_toxicity
 from centrewatch.llm.warc import page_number, read_records, write_pages
 from centrewatch.session import materialize, work_dir
@@ -101,3 +102,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of three-word shingles, and the groups linked by two bits or fewer."""
     return near_duplicates(read_corpus(spark, folder), SHINGLE_WORDS, MOST_BITS).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what is left."""
+    return remove_repeated(read_corpus(spark, folder)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
