@@ -163,12 +163,17 @@ def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[
     words, blob = _words(data), data.tobytes()
     if not len(doc):
         return
-    same = _string_hashes(words, start, length)
-    # A repeated string has _FLANK more bytes in common on one side of its anchor.
-    for shift, have in ((0, length - offset >= GRAM + _FLANK), (-_FLANK, offset >= _FLANK)):
-        rows = np.flatnonzero(have)
+    # A repeated string has _FLANK more bytes in common on one side of its
+    # anchor: on the right if it starts less than that before the anchor.
+    split = np.maximum(offset - _FLANK + 1, 0)
+    for shift, skip, some in ((0, split, count - split), (-_FLANK, np.zeros_like(split), np.minimum(split, count))):
+        rows = np.flatnonzero(some > 0)
         if not len(rows):
             continue
+        # From here on only this side's strings.
+        own, place, starts, size = start + skip, at + skip, some, some + MATCH - 1
+        same = np.zeros(len(doc), np.uint64)
+        same[rows] = _string_hashes(words, own[rows], size[rows])
         base = (start + offset)[rows] + shift
         key = _mixed(*[words[base + i] for i in (*range(0, _FLANK, 8), _FLANK)])
         order = np.lexsort((doc[rows], key))
@@ -179,7 +184,7 @@ def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[
         alike = np.minimum.reduceat(same[rows], edge) == np.maximum.reduceat(same[rows], edge)
         whole = np.repeat(alike, stop - edge) & (doc[rows] > np.repeat(low, stop - edge))
         found = rows[whole]
-        yield doc[found], at[found], at[found] + length[found]
+        yield doc[found], place[found], place[found] + size[found]
         out = []
         for g in np.flatnonzero(~alike & (low < high)):
             members = rows[edge[g]:stop[g]]
@@ -188,13 +193,13 @@ def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[
                 distinct.setdefault(h, m)  # members come by document, so this is the string's first
             firsts = list(distinct.values())
             holders = dict(zip(distinct, _first_holders(
-                [blob[start[m]:start[m] + length[m]] for m in firsts], count[firsts].tolist(), doc[firsts].tolist())))
+                [blob[own[m]:own[m] + size[m]] for m in firsts], starts[firsts].tolist(), doc[firsts].tolist())))
             for m, h in zip(members.tolist(), same[members].tolist()):
                 hit = np.flatnonzero(holders[h] < doc[m])
                 if len(hit):
                     cuts = np.flatnonzero(np.diff(hit) > 1)
                     for a, b in zip(hit[np.append(0, cuts + 1)].tolist(), hit[np.append(cuts, len(hit) - 1)].tolist()):
-                        out.append((doc[m], at[m] + a, at[m] + b + MATCH))
+                        out.append((doc[m], place[m] + a, place[m] + b + MATCH))
         if out:
             yield tuple(np.array(out, np.int64).T)
 
