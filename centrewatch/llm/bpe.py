@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # The split pattern that goes with the vocabulary files; white space is Unicode's.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -155,7 +155,7 @@ def _mapped(rows: DataFrame, column: str, into: str, vocabulary: str, method: st
             values = pa.array([work(x.as_py()) if x.is_valid else None for x in batch.column(place)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, into])
 
-    return rows.mapInArrow(apply, rows.withColumn(into, F.lit(b"")).schema)
+    return rows.mapInArrow(apply, StructType([*rows.schema.fields, StructField(into, BinaryType())]))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
