@@ -207,20 +207,13 @@ def detect_spikes(
     """Spike rows only: upward surges above the z threshold and 1.5 x the mean.
 
     A value inside its own frame of at most W rows has z <= (W - 1) / sqrt(W),
-    so when that bound does not exceed the threshold no row can be a spike;
-    the result is then empty by that bound and the rolling statistics are not
-    computed.
+    so when that bound does not exceed the threshold no row can be a spike; a
+    warning then says so.
     """
     w = cfg.spike_window if window is None else window
     threshold = cfg.spike_z if z is None else z
     if not cfg.spike_reachable(w, threshold):
         log.warning("spike threshold z > %s is unreachable with a %s-row window; no spike can be found", threshold, w)
-        keep = list(SERIES_KEY) + ["bio_update"] + [c for c in carry if c in view.columns and c not in SERIES_KEY]
-        nothing = view.select(*keep).limit(0).withColumns(
-            {f"rolling_mean_{w}": F.lit(None).cast("double"), f"rolling_std_{w}": F.lit(None).cast("double")}
-        )
-        out = spike_columns(nothing, w, threshold, cfg.spike_lift).drop(f"rolling_mean_{w}", f"rolling_std_{w}")
-        return out.filter(F.col("is_spike"))
     return rolling_stats(view, cfg, window, z, partitions, carry).filter(F.col("is_spike"))
 
 
@@ -273,22 +266,15 @@ def window_sensitivity(
     All windows share one shuffle, one sort and one window operator; the
     counts are one aggregation over the result.
     """
-    reachable = {(w, t): (w - 1) / w ** 0.5 > t for w in windows for t in thresholds}
-    computed = sorted({w for (w, t), ok in reachable.items() if ok})
-    # Pairs whose threshold cannot be exceeded count 0 without computing.
-    rolled = rolling_bio(view, computed, partitions) if computed else view
-    x = F.col("bio_update").cast("double")
+    rolled = rolling_bio(view, sorted(set(windows)), partitions)
     aggs = []
     keys = []
     for w in windows:
         for t in thresholds:
             name = f"_c_{w}_{str(t).replace('.', '_')}"
-            if reachable[(w, t)]:
-                mean, std = F.col(f"rolling_mean_{w}"), F.col(f"rolling_std_{w}")
-                hit = (((x - mean) / std) > F.lit(float(t))) & (x > mean * F.lit(float(lift)))
-                aggs.append(F.count_if(hit).alias(name))
-            else:
-                aggs.append(F.lit(0).cast("bigint").alias(name))
+            mean, std = F.col(f"rolling_mean_{w}"), F.col(f"rolling_std_{w}")
+            hit = (((x - mean) / std) > F.lit(float(t))) & (x > mean * F.lit(float(lift)))
+            aggs.append(F.count_if(hit).alias(name))
             keys.append((w, t, name))
     counts = rolled.agg(*aggs)
     rows = F.array(

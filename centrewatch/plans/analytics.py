@@ -166,3 +166,18 @@ def pincode_spike_summary(
     view = facts_view(spark, store_dir)
     found = rolling.detect_spikes(view, settings, window, z)
     return rolling.pincode_spike_summary(view, found)
+
+
+def top_spikes_wide_window(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The most severe surges against a 14-row window, at which a surge can be found."""
+    return top_spikes(spark, store_dir, window=14)
+
+
+def spike_episodes_wide_window(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Runs of consecutive surge days against a 14-row window."""
+    return spike_episodes(spark, store_dir, window=14)
+
+
+def pincode_spike_summary_wide_window(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How often and how badly each postal code surged against a 14-row window."""
+    return pincode_spike_summary(spark, store_dir, window=14)

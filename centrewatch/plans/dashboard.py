@@ -9,7 +9,7 @@ from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
 from centrewatch.operators import rolling, scoring
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import facts_view
-from centrewatch.session import work_dir
+from centrewatch.session import materialize, work_dir
 from centrewatch.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def dashboard_refresh(
     """
     out_dir = out_dir or work_dir(spark, "dashboard")
     view = facts_view(spark, store_dir)
-    per_state = _per_state(scoring.score(view, settings), settings).persist()
+    per_state = materialize(_per_state(scoring.score(view, settings), settings), "dashboard")
     spikes = rolling.detect_spikes(view, settings, window, z)
     spikes.select("date", "pincode", "state", "bio_update", "rolling_mean").orderBy(
         F.desc("rolling_mean"), "date", "pincode"

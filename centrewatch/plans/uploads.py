@@ -135,8 +135,14 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     try:
         now = run_timestamp()
         completed = outcomes.filter(F.col("outcome") == "completed")
-        key = completed.agg(ingest.run_key(completed).alias("k")).first()[0]
-        new_facts = ingest.new_fact_rows(lines, completed, base_fact_id, now, distinct=True)
+        # Which file a batch came from, told before its facts are written.
+        completed.select("file_id", "batch_id").write.mode("append").parquet(f"{out_dir}/accepted")
+        missing = completed
+        if earlier_facts is not None:
+            # A stopped run wrote these batches' facts, but not their ledger rows.
+            missing = completed.join(earlier_facts.select(F.col("upload_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
+        key = missing.agg(ingest.run_key(missing).alias("k")).first()[0]
+        new_facts = ingest.new_fact_rows(lines, missing, base_fact_id, now, distinct=True)
         (
             new_facts.withColumn(FACT_PARTITION, F.lit(key))
             .write.mode("overwrite")
@@ -147,11 +153,18 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
         ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(
             f"{out_dir}/batch_metadata"
         )
+        # Every stored batch without an audit row gets one, also those of a stopped run.
+        unlogged = spark.read.parquet(f"{out_dir}/batch_metadata").filter("status = 'completed'")
+        if earlier_audit is not None:
+            logged = earlier_audit.select(F.regexp_extract("details", "^Batch (.*): [0-9]+ records$", 1).alias("batch_id"))
+            unlogged = unlogged.join(logged, "batch_id", "left_anti")
         ingest.audit_rows(
-            completed, base_audit_id, now, "INSERT_BATCH", "Batch %s: %d records", "records_inserted",
-            ("uploaded_at", "file_id"),
-        ).drop("last_id").write.mode("append").parquet(f"{out_dir}/audit_log")
-        rejected = outcomes.filter(F.col("outcome") != "completed")
+            unlogged, base_audit_id, now, "INSERT_BATCH", "Batch %s: %d records", "record_count",
+            ("upload_timestamp", "batch_id"),
+        ).write.mode("append").parquet(f"{out_dir}/audit_log")
+        # A file that an earlier run stored is refused now, but it is no reject.
+        accepted = spark.read.parquet(f"{out_dir}/accepted").select("file_id").distinct()
+        rejected = outcomes.filter(F.col("outcome") != "completed").join(accepted, "file_id", "left_anti")
         rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
         lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
             "append"

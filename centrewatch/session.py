@@ -63,12 +63,13 @@ def materialize(df: DataFrame, job: str = "intermediate") -> DataFrame:
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a small computed lookup table only when its row count is small.
 
-    The table is persisted and counted, so the check costs one pass over an
-    already small result and the join reuses the persisted rows. Above the
-    limit the table is returned as is and Spark plans a shuffle join (with
+    The table is written to the shared work folder and read back: the check
+    counts an already small result, Spark knows its size, and a later job
+    computes its own lookup instead of finding a stale one in the cache. Above
+    the limit the table is returned as is and Spark plans a shuffle join (with
     AQE's skew handling) instead.
     """
-    kept = df.persist()
+    kept = materialize(df, "lookup")
     if kept.count() <= limit:
         return F.broadcast(kept)
     return kept

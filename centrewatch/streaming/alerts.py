@@ -28,6 +28,7 @@ from centrewatch.streaming.common import (
     store_source,
     table_stream,
     write_batch_part,
+    write_version,
 )
 
 
@@ -47,14 +48,10 @@ def _run_keyed_alerts(
         facts = read_parts(spark, f"{out_dir}/facts").filter(F.col(VERSION_COL) <= batch_id).drop(VERSION_COL)
         touched = df.select(key).distinct()
         fresh = recompute(facts.join(touched, key, "left_semi"))
-        previous = read_parts(spark, f"{out_dir}/alerts")
+        previous = latest_version(spark, f"{out_dir}/alerts", batch_id)
         if previous is not None:
-            before = previous.filter(F.col(VERSION_COL) < batch_id)
-            newest = before.agg(F.max(VERSION_COL)).first()[0]
-            if newest is not None:
-                kept = before.filter(F.col(VERSION_COL) == newest).drop(VERSION_COL).join(touched, key, "left_anti")
-                fresh = kept.unionByName(fresh)
-        write_batch_part(fresh, f"{out_dir}/alerts", batch_id)
+            fresh = previous.join(touched, key, "left_anti").unionByName(fresh)
+        write_version(fresh, f"{out_dir}/alerts", batch_id)
 
     run_to_end(stream, on_batch, f"{out_dir}/_checkpoint")
     latest = latest_version(spark, f"{out_dir}/alerts")
@@ -126,7 +123,7 @@ def run_spike_alerts(
                     .drop("_from")
                 )
                 fresh = kept.select(*fresh.columns).unionByName(fresh)
-        write_batch_part(fresh, alerts_root, batch_id)
+        write_version(fresh, alerts_root, batch_id)
 
     run_to_end(stream, on_batch, f"{out_dir}/_checkpoint")
     latest = latest_version(spark, alerts_root)

@@ -55,6 +55,15 @@ def write_batch_part(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a whole table as a new version, then record that version as written.
+
+    The record stands beside the rows, so a version may be empty.
+    """
+    write_batch_part(df, root, batch_id)
+    write_batch_part(df.sparkSession.range(1), f"{root}_versions", batch_id)
+
+
 def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
     """All micro-batch partitions written so far, or None before the first."""
     try:
@@ -63,12 +72,14 @@ def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version of a versioned result table."""
-    parts = read_parts(spark, root)
-    if parts is None:
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table written by `write_version`, or the newest ``before`` one."""
+    parts, versions = read_parts(spark, root), read_parts(spark, f"{root}_versions")
+    if parts is None or versions is None:
         return None
-    newest = parts.agg(F.max(VERSION_COL)).first()[0]
+    if before is not None:
+        versions = versions.filter(F.col(VERSION_COL) < before)
+    newest = versions.agg(F.max(VERSION_COL)).first()[0]
     return parts.filter(F.col(VERSION_COL) == F.lit(newest)).drop(VERSION_COL)
 
 

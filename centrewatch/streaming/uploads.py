@@ -23,6 +23,7 @@ from centrewatch.streaming.common import (
     store_source,
     table_stream,
     write_batch_part,
+    write_version,
 )
 
 
@@ -95,6 +96,10 @@ def stream_file_validation(spark: SparkSession, store_dir: str, out_dir: str | N
     )
 
 
+# Added to the last micro-batch's id, this names the step that closes a run.
+CLOSING = 1_000_000_000
+
+
 class LineIngest:
     """Stores the cleaned lines of each valid file once, as lines arrive.
 
@@ -122,7 +127,7 @@ class LineIngest:
         return f"{self.out_dir}/{name}"
 
     def _max_written(self, name: str, col: str, base: int, before: int) -> int:
-        """Largest value written by micro-batches before ``before``.
+        """Largest value written by any step but ``before``.
 
         A retried micro-batch ignores its own earlier try, so it assigns the
         same ids again.
@@ -130,7 +135,7 @@ class LineIngest:
         parts = read_parts(self.spark, self._path(name))
         if parts is None:
             return base
-        earlier = parts.filter(F.col(VERSION_COL) < F.lit(before))
+        earlier = parts.filter(F.col(VERSION_COL) != F.lit(before))
         return max(base, int(earlier.agg(F.max(col)).first()[0] or 0))
 
     def close(self, batch_id: int, until=None) -> None:
@@ -144,12 +149,15 @@ class LineIngest:
         seen = read_parts(self.spark, self._path("seen"))
         if seen is None:
             return
-        first_seen = seen.groupBy("file_id").agg(F.min(VERSION_COL).alias("_first"))
+        first_seen = seen.groupBy("file_id").agg(F.min(VERSION_COL).alias("_first"), F.max(VERSION_COL).alias("_last"))
         judged = read_parts(self.spark, self._path("judged"))
         if judged is not None:
-            # Only earlier micro-batches count, so a retried one judges the same files.
-            judged = judged.filter(F.col(VERSION_COL) < F.lit(batch_id))
-            first_seen = first_seen.join(judged.select("file_id"), "file_id", "left_anti")
+            # All but this step's own earlier try count. A closing step has
+            # judged the lines of the micro-batches up to the one it follows.
+            judged = judged.filter(F.col(VERSION_COL) != F.lit(batch_id)).groupBy("file_id").agg(
+                F.max(F.col(VERSION_COL) % F.lit(CLOSING)).alias("_judged"))
+            first_seen = first_seen.join(judged, "file_id", "left").filter(
+                F.col("_judged").isNull() | (F.col("_last") > F.col("_judged")))
         candidates = self.files.join(first_seen, "file_id")
         if until is not None:
             candidates = candidates.filter(F.col("uploaded_at") <= F.lit(until))
@@ -178,6 +186,11 @@ class LineIngest:
             completed = outcomes.filter(F.col("outcome") == "completed")
             base = self._max_written("operations", "id", self.fact_base, batch_id)
             facts = ingest.new_fact_rows(lines, completed, base, now, keep_source=True)
+            stored = read_parts(self.spark, self._path("operations"))
+            if stored is not None:
+                # A file that got late lines is judged again; its other lines are stored already.
+                earlier = stored.filter(F.col(VERSION_COL) != F.lit(batch_id)).select("file_id", "line_no")
+                facts = facts.join(earlier, ["file_id", "line_no"], "left_anti").select(*facts.columns)
             write_batch_part(facts, self._path("operations"), batch_id)
             ledger_rows = ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names)
             write_batch_part(ledger_rows, self._path("batch_metadata"), batch_id)
@@ -208,10 +221,17 @@ class LineIngest:
             return
         last = int(seen.agg(F.max(VERSION_COL)).first()[0])
         # A partition id above every micro-batch id, for the closing step.
-        self.close(last + 1_000_000_000, None)
+        self.close(last + CLOSING, None)
 
     def stored(self) -> DataFrame | None:
-        return read_parts(self.spark, self._path("operations"))
+        """Stored rows of the files whose latest judgement let them in."""
+        rows = read_parts(self.spark, self._path("operations"))
+        if rows is None:
+            return None
+        # A step's order: after its micro-batch, and a closing step after that.
+        order = F.struct(F.col(VERSION_COL) % F.lit(CLOSING), F.col(VERSION_COL))
+        latest = read_parts(self.spark, self._path("judged")).groupBy("file_id").agg(F.max_by("outcome", order).alias("_outcome"))
+        return rows.join(latest.filter(F.col("_outcome") == "completed").select("file_id"), "file_id", "left_semi")
 
 
 STORED_LINE_COLUMNS = (
@@ -257,7 +277,7 @@ def run_daily_volume(spark: SparkSession, facts_source: str, out_dir: str, max_f
     )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch_part(df, f"{out_dir}/daily_volume", batch_id)
+        write_version(df, f"{out_dir}/daily_volume", batch_id)
 
     run_to_end(totals, on_batch, f"{out_dir}/_checkpoint_volume", mode="complete")
     result = latest_version(spark, f"{out_dir}/daily_volume")

@@ -107,3 +107,22 @@ def test_sensitivity_grid(skewed):
     assert got[(11, 3.0)][1] is True
     single = rolling.detect_spikes(skewed, AuditSettings(), window=11, z=1.0).count()
     assert got[(11, 1.0)][0] == single
+
+
+def test_default_surge_queries_read_the_facts(spark, sf0001):
+    from centrewatch.plans import analytics
+
+    plan = analytics.detect_spikes(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation <empty>" not in plan
+    top = analytics.top_spikes_wide_window(spark, sf0001)
+    assert [r["rank"] for r in top.collect()] == list(range(1, top.count() + 1))
+
+
+def test_lookups_follow_rows_added_from_outside(spark, scratch):
+    from centrewatch.session import sized_broadcast
+
+    spark.range(3).write.parquet(f"{scratch}/t/a.parquet")
+    total = lambda: sized_broadcast(spark.read.parquet(f"{scratch}/t/*.parquet").groupBy().count()).first()[0]
+    assert total() == 3
+    spark.range(4).write.parquet(f"{scratch}/t/b.parquet")
+    assert total() == 7

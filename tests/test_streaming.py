@@ -126,3 +126,36 @@ def test_retried_micro_batch_stores_nothing_twice(spark, sf0001, scratch):
     assert stored.select("id").distinct().count() == stored.count()
     judged = read_table(spark, out, "judged")
     assert judged.select("file_id").distinct().count() == judged.count()
+
+
+def test_lines_that_arrive_after_a_run_join_their_file(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/report_lines.parquet")
+    landing, out = os.path.join(scratch, "late"), os.path.join(scratch, "late_out")
+    # Every file is split over the two runs.
+    lines.filter("line_no % 2 = 1").coalesce(1).write.parquet(os.path.join(landing, "a"))
+    stream_uploads.run_line_ingest(spark, sf0001, os.path.join(landing, "*"), out)
+    lines.filter("line_no % 2 = 0").coalesce(1).write.parquet(os.path.join(landing, "b"))
+    got = stream_uploads.run_line_ingest(spark, sf0001, os.path.join(landing, "*"), out)
+    same(got, stream_uploads.stream_ingest_report_lines(spark, sf0001))
+
+
+@pytest.mark.parametrize("run", [alerts.run_risk_alerts, alerts.run_spike_alerts])
+def test_a_withdrawn_alert_disappears(spark, sf0001, scratch, run):
+    facts = read_table(spark, sf0001, "operations").limit(1)
+    row = lambda i, bio, day: facts.select(*[
+        {"id": F.lit(i).cast("long"), "bio_update": F.lit(bio).cast("long"), "enrol_adult": F.lit(bio).cast("long"),
+         "date": F.date_add(F.lit("2025-01-01").cast("date"), day), "pincode": F.lit("110001"), "state": F.lit("Goa"),
+         "enrol_child": F.lit(0).cast("long"), "demo_update": F.lit(0).cast("long")}.get(c, F.col(c)).alias(c) for c in facts.columns])
+    landing, out = os.path.join(scratch, "facts"), os.path.join(scratch, "alerts")
+    rows = [row(i, 900 if i == 19 else 10 + i % 2, i) for i in range(20)]
+    first = rows[0]
+    for other in rows[1:]:
+        first = first.union(other)
+    first.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    assert run(spark, os.path.join(landing, "*"), out).count() == 1
+    # Late rows make the outlier an ordinary value.
+    late = row(100, 900, 18)
+    for i in range(1, 30):
+        late = late.union(row(100 + i, 880 + i, 18))
+    late.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    assert run(spark, os.path.join(landing, "*"), out).filter("id = 19").count() == 0

@@ -128,3 +128,24 @@ def test_prefix_offsets_match_a_running_sum(spark):
     for file_id, _, size in sorted(rows, key=lambda r: (r[1], r[0])):
         assert got[file_id] == total
         total += size
+
+
+def test_ingest_continues_after_a_stop(spark, sf0001, scratch):
+    from centrewatch.plans import uploads as jobs
+
+    out = f"{scratch}/ingest"
+    first = {r["file_id"]: r["outcome"] for r in jobs.ingest_report_files(spark, sf0001, out).collect()}
+    stored = spark.read.parquet(f"{out}/operations").count()
+    quarantined = {r[0] for r in spark.read.parquet(f"{out}/quarantine/files").select("file_id").collect()}
+    # As if the run had stopped once the facts were written.
+    stopped = f"{scratch}/stopped"
+    for name in ("operations", "accepted"):
+        table = spark.read.parquet(f"{out}/{name}")
+        (table.write.partitionBy("ingest_run") if name == "operations" else table.write).parquet(f"{stopped}/{name}")
+    for folder in (stopped, out):
+        jobs.ingest_report_files(spark, sf0001, folder)
+        assert spark.read.parquet(f"{folder}/operations").count() == stored
+        for name, key in (("batch_metadata", "batch_id"), ("audit_log", "details")):
+            rows = spark.read.parquet(f"{folder}/{name}")
+            assert rows.count() == rows.select(key).distinct().count() == sum(o == "completed" for o in first.values())
+        assert {r[0] for r in spark.read.parquet(f"{folder}/quarantine/files").select("file_id").collect()} == quarantined
