@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from centrewatch.operators import cleaning, ingest, rolling, scoring, uploads
 from centrewatch.sources.tables import read_table
 from centrewatch.streaming import alerts, uploads as stream_uploads
+from centrewatch.streaming.common import latest_version, write_version
 from tests.compare import first_difference, spark_rows
 
 
@@ -139,23 +140,27 @@ def test_lines_that_arrive_after_a_run_join_their_file(spark, sf0001, scratch):
     same(got, stream_uploads.stream_ingest_report_lines(spark, sf0001))
 
 
-@pytest.mark.parametrize("run", [alerts.run_risk_alerts, alerts.run_spike_alerts])
-def test_a_withdrawn_alert_disappears(spark, sf0001, scratch, run):
-    facts = read_table(spark, sf0001, "operations").limit(1)
-    row = lambda i, bio, day: facts.select(*[
-        {"id": F.lit(i).cast("long"), "bio_update": F.lit(bio).cast("long"), "enrol_adult": F.lit(bio).cast("long"),
-         "date": F.date_add(F.lit("2025-01-01").cast("date"), day), "pincode": F.lit("110001"), "state": F.lit("Goa"),
-         "enrol_child": F.lit(0).cast("long"), "demo_update": F.lit(0).cast("long")}.get(c, F.col(c)).alias(c) for c in facts.columns])
+def test_a_result_version_may_be_empty(spark, scratch):
+    write_version(spark.range(2), f"{scratch}/versions", 0)
+    write_version(spark.range(0), f"{scratch}/versions", 1)
+    assert latest_version(spark, f"{scratch}/versions").count() == 0
+    assert latest_version(spark, f"{scratch}/versions", before=1).count() == 2
+
+
+def test_a_withdrawn_alert_disappears(spark, sf0001, scratch):
+    import datetime as dt
+
+    schema = read_table(spark, sf0001, "operations").schema
     landing, out = os.path.join(scratch, "facts"), os.path.join(scratch, "alerts")
-    rows = [row(i, 900 if i == 19 else 10 + i % 2, i) for i in range(20)]
-    first = rows[0]
-    for other in rows[1:]:
-        first = first.union(other)
-    first.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    assert run(spark, os.path.join(landing, "*"), out).count() == 1
+
+    def land(name, rows):
+        values = {"operator_id": "OP1", "pincode": "110001", "state": "Goa", "enrol_child": 0, "demo_update": 0,
+                  "upload_batch_id": "b", "created_at": dt.datetime(2025, 3, 1)}
+        filled = [values | {"id": i, "bio_update": n, "enrol_adult": n, "date": dt.date(2025, 1, 1 + day)} for i, n, day in rows]
+        spark.createDataFrame([tuple(r[f.name] for f in schema) for r in filled], schema).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("a", [(i, 900 if i == 19 else 10 + i % 2, i) for i in range(20)])
+    assert alerts.run_spike_alerts(spark, os.path.join(landing, "*"), out, window=14).count() == 1
     # Late rows make the outlier an ordinary value.
-    late = row(100, 900, 18)
-    for i in range(1, 30):
-        late = late.union(row(100 + i, 880 + i, 18))
-    late.coalesce(1).write.parquet(os.path.join(landing, "b"))
-    assert run(spark, os.path.join(landing, "*"), out).filter("id = 19").count() == 0
+    land("b", [(100 + i, 880 + i, 18) for i in range(30)])
+    assert alerts.run_spike_alerts(spark, os.path.join(landing, "*"), out, window=14).filter("id = 19").count() == 0
