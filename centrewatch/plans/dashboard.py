@@ -111,9 +111,9 @@ def daily_kpi_series(
     ).orderBy("date")
 
 
-SECTION_SUMMARY = "EXECUTIVE SUMMARY"
-SECTION_RISKS = "CRITICAL RISK CENTERS"
-SECTION_SPIKES = "TEMPORAL SPIKE ANALYSIS"
+SECTION_SUMMARY = "Overview"
+SECTION_RISKS = "Rows to audit first"
+SECTION_SPIKES = "Sharpest surges of biometric updates"
 
 
 def audit_report(
@@ -141,11 +141,11 @@ def audit_report(
     spikes = rolling.detect_spikes(view, settings, window, z)
     counts = scoring.score_counts(scored, settings).crossJoin(spikes.agg(F.count("*").alias("spike_rows")))
     summary_lines = [
-        ("Total Centers Analyzed: %d", "total_rows"),
-        ("High-Risk Centers (Score > 70): %d", "high_risk_rows"),
-        ("Medium-Risk Centers (Score 30-70): %d", "medium_risk_rows"),
-        ("Ghost Patterns Detected: %d", "ghost_rows"),
-        ("Temporal Spikes Detected: %d", "spike_rows"),
+        ("%d report rows were scored", "total_rows"),
+        ("%d rows are at high risk", "high_risk_rows"),
+        ("%d rows are at medium risk", "medium_risk_rows"),
+        ("%d rows have many biometric but no demographic updates", "ghost_rows"),
+        ("%d rows are surges against their postal code's recent level", "spike_rows"),
     ]
     summary = counts.select(
         F.explode(
@@ -164,17 +164,17 @@ def audit_report(
             F.array(
                 F.struct(
                     (F.col("rank") * 10 + 1).alias("position"),
-                    F.format_string("%d. Operator: %s | Location: %s-%d", "rank", "operator_id", "state", "pincode").alias("text"),
+                    F.format_string("#%d operator %s in %s, postal code %d", "rank", "operator_id", "state", "pincode").alias("text"),
                 ),
                 F.struct(
                     (F.col("rank") * 10 + 2).alias("position"),
                     F.format_string(
-                        "Risk Score: %.0f/100 | Deviation: %.1fσ | Ratio: %.2f", "risk_score", "deviation_score", "ratio_score"
+                        "scores %.0f of 100; %.1f deviations from its state's mean; adult to child ratio %.2f", "risk_score", "deviation_score", "ratio_score"
                     ).alias("text"),
                 ),
                 F.struct(
                     (F.col("rank") * 10 + 3).alias("position"),
-                    F.when(F.col("issues") != "", F.concat(F.lit("Issues: "), F.col("issues"))).alias("text"),
+                    F.when(F.col("issues") != "", F.concat(F.lit("because of: "), F.col("issues"))).alias("text"),
                 ),
             )
         ).alias("l")
@@ -187,7 +187,7 @@ def audit_report(
             F.lit(SECTION_RISKS).alias("section"),
             F.lit(2).alias("_s"),
             F.lit(1).alias("position"),
-            F.lit("No critical risk centers detected.").alias("text"),
+            F.lit("No row is at high risk.").alias("text"),
         )
     )
     top = rolling.top_spikes(spikes, k)
@@ -197,13 +197,13 @@ def audit_report(
                 F.struct(
                     (F.col("rank") * 10 + 1).alias("position"),
                     F.format_string(
-                        "%d. Date: %s | Pincode: %d | State: %s", "rank", F.date_format("date", "yyyy-MM-dd"), "pincode", "state"
+                        "#%d on %s, postal code %d in %s", "rank", F.date_format("date", "yyyy-MM-dd"), "pincode", "state"
                     ).alias("text"),
                 ),
                 F.struct(
                     (F.col("rank") * 10 + 2).alias("position"),
                     F.format_string(
-                        "Bio Updates: %d | Rolling Avg: %.1f | Severity: %.1f%%", "bio_update", "rolling_mean", "spike_severity"
+                        "%d updates against a trailing mean of %.1f, a severity of %.1f%%", "bio_update", "rolling_mean", "spike_severity"
                     ).alias("text"),
                 ),
             )

@@ -110,12 +110,12 @@ def test_audit_report_lines(spark, sf001):
     lines = dashboard.audit_report(spark, sf001, window=14).collect()
     summary = dashboard.audit_summary(spark, sf001, window=14).first()
     sections = [r.section for r in lines]
-    assert sections == sorted(sections, key=["EXECUTIVE SUMMARY", "CRITICAL RISK CENTERS", "TEMPORAL SPIKE ANALYSIS"].index)
+    assert sections == sorted(sections, key=[dashboard.SECTION_SUMMARY, dashboard.SECTION_RISKS, dashboard.SECTION_SPIKES].index)
     texts = [r.text for r in lines]
-    assert texts[0] == f"Total Centers Analyzed: {summary.total_rows}"
-    assert texts[4] == f"Temporal Spikes Detected: {summary.spike_rows}"
+    assert texts[0] == f"{summary.total_rows} report rows were scored"
+    assert texts[4].startswith(f"{summary.spike_rows} rows are surges")
     top = analytics.top_risks(spark, sf001).orderBy("rank").first()
-    assert texts[5].startswith(f"1. Operator: {top.operator_id} | Location: {top.state}-{top.pincode}")
-    assert sum(1 for r in lines if r.section == "TEMPORAL SPIKE ANALYSIS") == 20
+    assert texts[5].startswith(f"#1 operator {top.operator_id} in {top.state}, postal code {top.pincode}")
+    assert sum(1 for r in lines if r.section == dashboard.SECTION_SPIKES) == 20
     quiet = dashboard.audit_report(spark, sf001).collect()
-    assert not any(r.section == "TEMPORAL SPIKE ANALYSIS" for r in quiet)
+    assert not any(r.section == dashboard.SECTION_SPIKES for r in quiet)

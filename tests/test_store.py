@@ -155,3 +155,12 @@ def test_ingest_report_files_steps_and_rerun(spark, sf0001, scratch):
     assert all(again[f].outcome == "refused" and again[f].message == "Batch id already completed" for f in done)
     assert spark.read.parquet(os.path.join(out, "operations")).count() == facts.count()
     assert spark.read.parquet(os.path.join(out, "batch_metadata")).count() == len(done)
+
+
+def test_cached_scores_come_highest_first(spark):
+    facts = spark.createDataFrame([(i, f"OP{i}") for i in range(1, 6)], "id long, operator_id string")
+    cache = spark.createDataFrame(
+        [(1, 70.0), (2, 95.0), (3, 69.9), (4, 95.0), (9, 99.0), (5, None)], "operation_id long, risk_score double"
+    ).selectExpr("*", "'High' risk_level", "1D deviation_score", "false is_ghost_pattern", "current_timestamp() calculated_at")
+    found = store_ops.cached_anomalies(facts, cache).collect()
+    assert [(r["id"], r["operator_id"], r["risk_score"]) for r in found] == [(2, "OP2", 95.0), (4, "OP4", 95.0), (1, "OP1", 70.0)]
