@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import base64
-import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,6 +18,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _CACHED = 1 << 20  # pre-tokens remembered per Python worker, then it starts afresh
 _SHORT = 64  # longest pre-token worth remembering, in characters
+_GROUP = 1 << 20  # characters of text whose new pre-tokens are looked for together
+_PORTION = 1 << 18  # bytes of new pre-tokens merged together
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -27,7 +28,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting to be merged, lowest rank first, leftmost first within a rank.
+    """Positions waiting to be merged, taken rank by rank, the lowest first.
 
     One bucket per rank. A bit tells which buckets have entries; over each
     256 of these bits stands one bit of the upper level, so the next rank is
@@ -39,33 +40,28 @@ class RankQueue:
         self.upper = 0
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Make ``positions`` the bucket of a rank that has none."""
+        self.buckets[rank] = positions
         high = rank >> 8
         self.lower[high] |= 1 << (rank & 255)
         self.upper |= 1 << high
 
-    def pop(self) -> tuple[int, int]:
-        """The next rank and position; (-1, -1) when nothing waits."""
+    def take(self) -> tuple[int, list[int]]:
+        """The lowest rank and its positions from left to right; (-1, []) when nothing waits."""
         upper = self.upper
         if not upper:
-            return -1, -1
+            return -1, []
         high = (upper & -upper).bit_length() - 1
         word = self.lower[high]
         lowest = word & -word
-        rank = high << 8 | lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heapq.heappop(bucket)
-        del self.buckets[rank]
         self.lower[high] = word = word ^ lowest
         if not word:
             self.upper = upper ^ (1 << high)
-        return rank, bucket[0]
+        rank = high << 8 | lowest.bit_length() - 1
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return rank, positions
 
 
 class Encoder:
@@ -76,65 +72,124 @@ class Encoder:
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        # Ranks of all single bytes and of all pairs of bytes; -1: no such token.
+        self.bytes = np.array([ranks[bytes([a])] for a in range(256)])
+        self.pairs = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
         self.queue = RankQueue(len(self.tokens))
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ranks of one pre-token's tokens: merge the lowest-ranked neighbours until none is left."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        rank_of, push, pop, n = self.ranks.get, self.queue.push, self.queue.pop, len(piece)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token: merge the lowest-ranked neighbours until none is left.
+
+        All pre-tokens share one queue, but no merge crosses from one to the
+        next, so each sees its own merges in its own order.
+        """
+        text = b"".join(pieces)
+        n, ends = len(text), np.cumsum([len(piece) for piece in pieces])
+        codes = np.frombuffer(text, np.uint8).astype(np.int64)
         # Token i reaches from i to after[i]; waiting[i] is the rank of merging it with the next.
-        after, before = list(range(1, n + 1)), list(range(-1, n))
-        waiting = [rank_of(piece[i:i + 2], -1) for i in range(n - 1)]
-        waiting.append(-1)
-        for i, rank in enumerate(waiting):
+        first = np.full(n, -1)
+        first[:-1] = self.pairs[codes[:-1] << 8 | codes[1:]]
+        first[ends - 1] = -1
+        links = np.arange(-1, n)
+        links[ends] = links[0] = -1  # nothing stands before a pre-token's first byte
+        tokens, waiting, before, after = self.bytes[codes].tolist(), first.tolist(), links.tolist(), list(range(1, n + 1))
+        queue, buckets, rank_of = self.queue, self.queue.buckets, self.ranks.get
+        order = np.argsort(first, kind="stable")
+        found, starts = np.unique(first[order], return_index=True)
+        for rank, positions in zip(found.tolist(), np.split(order, starts[1:])):
             if rank >= 0:
-                push(rank, i)
+                queue.open(rank, positions.tolist())
         while True:
-            rank, i = pop()
+            rank, positions = queue.take()
             if rank < 0:
                 break
-            if waiting[i] != rank:
-                continue  # one of the two tokens has merged since
-            middle = after[i]
-            after[i] = end = after[middle]
-            waiting[middle] = -1
-            if end < n:
-                before[end] = i
-                waiting[i] = rank = rank_of(piece[i:after[end]], -1)
-                if rank >= 0:
-                    push(rank, i)
-            else:
-                waiting[i] = -1
-            left = before[i]
-            if left >= 0:
-                waiting[left] = rank = rank_of(piece[left:end], -1)
-                if rank >= 0:
-                    push(rank, left)
-        out, i = [], 0
-        while i < n:
-            out.append(self.ranks[piece[i:after[i]]])
-            i = after[i]
-        return out
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        known, out = self.known, []
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self.merge(piece.encode("utf-8")), "<u4").tobytes()
-                if len(piece) <= _SHORT:
-                    if len(known) >= _CACHED:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+            for at, i in enumerate(positions):
+                if waiting[i] != rank:
+                    continue  # one of the two tokens has merged since
+                middle = after[i]
+                after[i] = end = after[middle]
+                tokens[i], tokens[middle] = rank, -1
+                waiting[middle] = right = left = -1
+                if before[end] >= 0:
+                    before[end] = i
+                    right = rank_of(text[i:after[end]], -1)
+                    if right in buckets:
+                        buckets[right].append(i)
+                    elif right >= 0:
+                        queue.open(right, [i])
+                waiting[i] = right
+                previous = before[i]
+                if previous >= 0:
+                    waiting[previous] = left = rank_of(text[previous:end], -1)
+                    if left in buckets:
+                        buckets[left].append(previous)
+                    elif left >= 0:
+                        queue.open(left, [previous])
+                if 0 <= right < rank or 0 <= left < rank:
+                    # A lower rank has turned up and goes before the rest of this bucket.
+                    if at + 1 < len(positions):
+                        queue.open(rank, positions[at + 1:])
+                    break
+        merged = np.array(tokens)
+        alive = merged >= 0
+        packed, cuts = merged[alive].astype("<u4").tobytes(), [0, *(np.cumsum(alive)[ends - 1] * 4).tolist()]
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pre-tokens, in portions of bounded size unless one alone is longer."""
+        known, names, portion, size = self.known, [], [], 0
+        for piece in pieces:
+            data = piece.encode("utf-8")
+            rank = self.ranks.get(data)
+            if rank is not None:
+                known[piece] = rank.to_bytes(4, "little")
+                continue
+            names.append(piece)
+            portion.append(data)
+            size += len(data)
+            if size >= _PORTION:
+                known.update(zip(names, self.merge(portion)))
+                names, portion, size = [], [], 0
+        if portion:
+            known.update(zip(names, self.merge(portion)))
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        known, pieces = self.known, list(map(self.split, texts))
+        if len(known) >= _CACHED:
+            known.clear()
+        new = set().union(*pieces).difference(known)
+        self._learn(new)
+        ids = [b"".join(map(known.__getitem__, row)) for row in pieces]
+        for piece in new:
+            if len(piece) > _SHORT:
+                del known[piece]
+        return ids
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes | None]:
+        """Each text's token ids as little-endian unsigned 32-bit integers; None stays None.
+
+        Texts are taken in groups of about a million characters, whose new
+        pre-tokens are merged together.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= _GROUP:
+                yield from self._encode_nullable(group)
+                group, size = [], 0
+        yield from self._encode_nullable(group)
+
+    def _encode_nullable(self, group: list[str | None]) -> Iterator[bytes | None]:
+        ids = iter(self._encode_group([text for text in group if text is not None]))
+        return (None if text is None else next(ids) for text in group)
+
+    def decode(self, rows: Iterable[bytes | None]) -> Iterator[bytes | None]:
+        """The bytes that each row of packed token ids stands for."""
+        token = self.tokens.__getitem__
+        return (None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in rows)
 
 
 @lru_cache(maxsize=2)
@@ -152,7 +207,7 @@ def _mapped(rows: DataFrame, column: str, into: str, vocabulary: str, method: st
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = getattr(_encoder(lines.value), method)
         for batch in batches:
-            values = pa.array([work(x.as_py()) if x.is_valid else None for x in batch.column(place)], pa.binary())
+            values = pa.array(work(x.as_py() for x in batch.column(place)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, into])
 
     return rows.mapInArrow(apply, StructType([*rows.schema.fields, StructField(into, BinaryType())]))
