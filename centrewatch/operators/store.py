@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -206,19 +208,19 @@ CONTENT_COLUMNS = (
 def duplicate_fact_rows(ops: DataFrame) -> DataFrame:
     """Fact contents stored more than once, with copy count, batches and ids.
 
-    Contents are compared null-safely by grouping. The id list is built after
-    the copy count is known to be above one, from one shuffle keyed on the
-    content.
+    Copies are counted first, with map-side combining; batches and ids are
+    gathered only for contents stored more than once. Nulls equal each other.
     """
+    repeated = ops.groupBy(*CONTENT_COLUMNS).agg(F.count("*").alias("copies")).filter("copies > 1").alias("r")
+    same = reduce(and_, [F.col(f"o.{c}").eqNullSafe(F.col(f"r.{c}")) for c in CONTENT_COLUMNS])
     return (
-        ops.groupBy(*CONTENT_COLUMNS)
+        ops.alias("o").join(repeated, same).select("o.*", "copies")
+        .groupBy(*CONTENT_COLUMNS, "copies")
         .agg(
-            F.count("*").alias("copies"),
             F.count_distinct("upload_batch_id").alias("batches"),
             F.min("id").alias("first_id"),
             F.sort_array(F.collect_list("id")).alias("ids"),
         )
-        .filter(F.col("copies") > 1)
     )
 
 

@@ -7,17 +7,19 @@ each changed table to a fresh folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.operators import ingest, scoring
+from centrewatch.operators import ingest, scoring, uploads
 from centrewatch.operators.cleaning import ingest_clean
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import score_operations
-from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, OPERATIONS_SCHEMA, STORE_TABLES
+from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, OPERATIONS_SCHEMA, REPORT_HEADERS, STORE_TABLES
 from centrewatch.session import materialize, run_timestamp, work_dir
+from centrewatch.sources.reports import read_report_csv
 from centrewatch.sources.tables import read_table
 
 
@@ -146,8 +148,8 @@ def ingest_batch(
     Refuses a batch id the ledger already lists as completed, an empty
     report, and a report with no row left after cleaning. Rows whose date is
     in no accepted format are dropped. New facts get ids after the largest
-    stored id. By default the rows are appended to the store folder itself
-    (its tables must then be folder datasets); a write failure leaves a
+    stored id. By default the rows are appended to the store folder itself,
+    where readers of the store find them; a write failure leaves a
     'failed' ledger row with the error and is raised again.
     """
     out_dir = out_dir or store_dir
@@ -192,6 +194,29 @@ def ingest_batch(
     return change
 
 
+def ingest_csv_report(
+    spark: SparkSession,
+    store_dir: str,
+    path: str,
+    batch_id: str,
+    null_tokens: Iterable[str] = (),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Check an uploaded CSV report and append it to the store as a batch.
+
+    A report that fails the upload check is not stored; the error tells the
+    first reason. Otherwise as `ingest_batch`.
+    """
+    report = read_report_csv(spark, [path], null_tokens)
+    header = F.lit(",".join(c for c in report.columns if c != "source_file"))
+    padded = report.select("*", *[F.lit(None).cast("string").alias(h) for h in REPORT_HEADERS if h not in report.columns])
+    flags = padded.agg(*[F.max(flag).alias(name) for name, flag in uploads.line_flags().items()])
+    message = flags.select(uploads.verdict_message(header, {name: F.col(name) for name in flags.columns})).first()[0]
+    if message != uploads.MSG_VALID:
+        raise ValueError(message)
+    return ingest_batch(spark, store_dir, report, batch_id, path.rsplit("/", 1)[-1], out_dir)
+
+
 def upsert_scores(
     spark: SparkSession,
     store_dir: str,
@@ -221,14 +246,14 @@ def refresh_score_cache(
     out_dir: str | None = None,
     settings: AuditSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Merge fresh scores of every fact into the score cache; returns the new cache.
+    """Score every fact anew and write the scores as the new cache, which is returned.
 
-    The merged cache is written to a new folder (``out_dir/anomaly_cache``),
-    never over the cache being read.
+    Every fact gets a fresh score and ids without a fact have no place in the
+    cache, so nothing of the old cache is read. The new one is written to
+    its own folder (``out_dir/anomaly_cache``), never over the old.
     """
     out_dir = out_dir or work_dir(spark, "score_cache")
-    facts = _t(spark, store_dir, "operations")
-    cache = _t(spark, store_dir, "anomaly_cache")
+    facts = _t(spark, store_dir, "operations").where("id is not null")
     now = run_timestamp()
     fresh = scoring.score_operations(facts, settings).select(
         F.col("id").alias("operation_id"),
@@ -238,8 +263,7 @@ def refresh_score_cache(
         "is_ghost_pattern",
         now.alias("calculated_at"),
     )
-    merged = ops_store.merge_scores(cache, fresh, facts)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
+    fresh.write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
@@ -266,8 +290,8 @@ def delete_batch(
     gone = facts.filter(F.col("upload_batch_id") == F.lit(batch_id))
     deleted = gone.count()
     kept = facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id)))
-    if FACT_PARTITION not in kept.columns:
-        kept = kept.withColumn(FACT_PARTITION, F.lit("initial"))
+    run = F.coalesce(FACT_PARTITION, F.lit("initial")) if FACT_PARTITION in kept.columns else F.lit("initial")
+    kept = kept.withColumn(FACT_PARTITION, run)
     kept.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(f"{out_dir}/operations")
     ledger.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").parquet(
         f"{out_dir}/batch_metadata"
@@ -290,11 +314,6 @@ def delete_batch(
     )
 
 
-def delete_newest_batch(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Undo the most recent upload."""
-    return delete_batch(spark, store_dir)
-
-
 def snapshot_store(spark: SparkSession, store_dir: str, dest: str | None = None) -> DataFrame:
     """Copy the four store tables to a dated folder and report the copied rows.
 
@@ -329,8 +348,9 @@ def export_scored_operations(
     out_dir = out_dir or work_dir(spark, "export")
     scored = scoring.issue_tags(score_operations(spark, store_dir, settings), settings)
     path = f"{out_dir}/scored_operations"
+    # Rows of a date come together, so it gets few files; a large date is split over tasks.
     scored.select(
         "id", "state", "date", "pincode", "risk_score", "risk_level", "is_ghost_pattern", "issues"
-    ).write.mode("overwrite").partitionBy("date").parquet(path)
+    ).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     back = spark.read.parquet(path)
     return back.select("id", "state", "date", "pincode", "risk_score", "risk_level", "is_ghost_pattern", "issues")

@@ -8,9 +8,11 @@ delivered more than once; copies share ``(file_id, line_no)``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from centrewatch.schema import HEADER_TO_COLUMN, REPORT_HEADERS
 
@@ -51,32 +53,34 @@ def read_report_csv(
     """Read headed CSV reports with every cell kept as text.
 
     Columns are matched by header name, so files may order their columns
-    differently: each file is read with its own header and the results are
-    unioned by name, with absent columns null. Tokens listed in
-    ``null_tokens`` read as null. An empty file is an error, as an upload with
-    nothing in it cannot be a report.
+    differently: files with the same header are read together, and the groups
+    are unioned by name, with absent columns null. Quoted cells may hold line
+    breaks and doubled quotes. Tokens listed in ``null_tokens`` read as null.
+    ``source_file`` is the URI of the file a row came from. An empty file is
+    an error, as an upload with nothing in it cannot be a report.
     """
-    frames = []
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE")
+    )
+    by_header: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-        if not df.columns:
+        columns = tuple(reader.csv(path).columns)
+        if not columns:
             raise ValueError(f"The uploaded file is empty: {path}")
-        tokens = list(null_tokens)
-        if tokens:
-            df = df.select(
-                *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
-            )
-        frames.append(df.withColumn("source_file", F.lit(path)))
-    if not frames:
+        by_header.setdefault(columns, []).append(path)
+    if not by_header:
         raise ValueError("no report files given")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    tokens = list(null_tokens)
+    frames = []
+    for columns, same in by_header.items():
+        cells = [F.col(f"`{c}`") for c in columns]
+        if tokens:
+            cells = [F.when(~cell.isin(tokens), cell).alias(c) for cell, c in zip(cells, columns)]
+        schema = StructType([StructField(c, StringType()) for c in columns])
+        frames.append(reader.schema(schema).csv(same).select(*cells, F.col("_metadata.file_path").alias("source_file")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,8 +1,8 @@
 """Reading the audit store's tables.
 
-A store is a folder holding one Parquet dataset per table, either as
-``<name>.parquet`` or as a ``<name>/`` folder (for example partitioned by
-batch). Readers never infer types: the Parquet schema is the contract.
+A store is a folder holding each table as ``<name>.parquet``, as a ``<name>/``
+folder (for example partitioned by batch), or as both: jobs that append to a
+store write to ``<name>/``, and readers see the rows of both. Readers never infer types: the Parquet schema is the contract.
 """
 
 from __future__ import annotations
@@ -17,25 +17,26 @@ def table_path(store_dir: str, name: str) -> str:
     return f"{store_dir.rstrip('/')}/{name}.parquet"
 
 
+def _dataset(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # no such path, or no file in it yet
+        return None
+
+
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """One table of a store folder, as ``name.parquet`` or a ``name/`` dataset.
+    """One table of a store folder: ``name.parquet`` and what was appended in ``name/``.
 
     A known table whose folder exists but holds no rows yet (a new store)
     reads as empty with its declared schema.
     """
-    try:
-        return spark.read.parquet(table_path(store_dir, name))
-    except AnalysisException as first_error:
-        folder = f"{store_dir.rstrip('/')}/{name}"
-        try:
-            return spark.read.parquet(folder)
-        except AnalysisException:
-            if name in TABLE_SCHEMAS:
-                try:
-                    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder)
-                except AnalysisException:
-                    pass
-            raise first_error from None
+    folder = f"{store_dir.rstrip('/')}/{name}"
+    base, appended = _dataset(spark, table_path(store_dir, name)), _dataset(spark, folder)
+    if base is not None and appended is not None:
+        return base.unionByName(appended, allowMissingColumns=True)
+    if base is not None or appended is not None:
+        return base if appended is None else appended
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder) if name in TABLE_SCHEMAS else spark.read.parquet(folder)
 
 
 def store_tables(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:

@@ -37,6 +37,15 @@ def test_csv_columns_are_matched_by_name(spark, scratch):
     assert stored["OP001"].pincode == "007"
 
 
+def test_csv_cells_may_hold_line_breaks_and_quotes(spark, scratch):
+    # Made up for the test: a quoted cell with a line break, a comma and doubled quotes.
+    header = "OperatorID,Date,State,Pincode,Adult_Enrolment,Child_Enrolment,Bio_Update,Demo_Update,Remarks\n"
+    a = write(os.path.join(scratch, "a.csv"), header + 'OP1,2024-01-15,Goa,1,1,1,1,1,"late,\nsaid ""ok"""\nOP2,2024-01-15,Goa,1,1,1,1,1,\n')
+    b = write(os.path.join(scratch, "b.csv"), header + "OP3,2024-01-15,Goa,1,1,1,1,1,x\n")
+    rows = {r.OperatorID: (r.Remarks, r.source_file.rsplit("/", 1)[-1]) for r in read_report_csv(spark, [a, b]).collect()}
+    assert rows == {"OP1": ('late,\nsaid "ok"', "a.csv"), "OP2": (None, "a.csv"), "OP3": ("x", "b.csv")}
+
+
 def test_empty_csv_is_an_error(spark, scratch):
     empty = write(os.path.join(scratch, "empty.csv"), "")
     with pytest.raises(ValueError, match="empty"):

@@ -105,6 +105,31 @@ def test_lifecycle(spark, scratch, monkeypatch):
     assert counts(spark, snap) == (4, 3, 5, 3)
 
 
+def test_csv_reports_enter_a_store_of_single_files(spark, sf0001, scratch):
+    s = os.path.join(scratch, "store")
+    for name in ("operations", "batch_metadata", "audit_log", "anomaly_cache"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(s, f"{name}.parquet"))
+    before = counts(spark, s)
+    # Made-up reports for the test; columns in another order, a line break in a cell, then a missing operator.
+    good, bad, short = (os.path.join(scratch, f"{name}.csv") for name in ("good", "bad", "short"))
+    header = "Date,OperatorID,State,Pincode,Adult_Enrolment,Child_Enrolment,Bio_Update,Demo_Update,Remarks\n"
+    for path, text in ((good, header + '2024-03-01,OPX,Goa,403001,5,4,3,2,"a\nb"\n2024-03-02,OPY,Goa,403001,1,1,1,1,\n'),
+                       (bad, header + "2024-03-01,,Goa,403001,5,4,3,2,\n"), (short, "Date,State\n2024-03-01,Goa\n")):
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(text)
+    assert store.ingest_csv_report(spark, s, good, "csv1").first().records_inserted == 2
+    assert counts(spark, s) == (before[0] + 2, before[1] + 1, before[2] + 1, before[3])
+    found = store.fetch_operations(spark, s, operator_id="OPX").collect()
+    assert [(r.enrol_adult, r.enrol_child, r.bio_update, r.demo_update) for r in found] == [(5, 4, 3, 2)]
+    for path, reason in ((bad, "OperatorID"), (short, "OperatorID")):
+        with pytest.raises(ValueError, match=reason):
+            store.ingest_csv_report(spark, s, path, "csv2")
+    v2 = os.path.join(scratch, "v2")
+    assert store.delete_batch(spark, s, "csv1", v2).first().deleted_records == 2
+    assert store.fetch_operations(spark, v2, operator_id="OPX").isEmpty()
+    assert read_table(spark, v2, "operations").count() == before[0]
+
+
 def test_reconciliations_on_small_store(spark):
     import datetime as dt
 
