@@ -164,8 +164,10 @@ def test_bpe_agrees_with_tiktoken_and_decodes(docs, vocabulary):
     ranks = bpe.read_ranks(vocabulary)
     theirs = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     ours = bpe.Encoder(ranks)
-    for text in [*filter(None, _texts()), "it's 12 \n\n  x ", "ab" * 5000, "<|endoftext|>"]:
-        ids = ours.encode(text)
+    rng = random.Random(6)
+    mixed = ["".join(rng.choice("etaoinshr") for _ in range(rng.randrange(900))) for _ in range(200)]
+    texts = [*filter(None, _texts()), "", "it's 12 \n\n  x ", "ab" * 5000, "<|endoftext|>", *mixed]
+    for text, ids in zip(texts, ours.encode(texts), strict=True):
         assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == theirs.encode_ordinary(text)
     rows = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
     assert all(r["decoded"] == (None if r["text"] is None else r["text"].encode()) for r in rows)
