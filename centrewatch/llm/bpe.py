@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 # The split pattern that goes with the vocabulary files; white space is Unicode's.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-_CACHED = 1 << 20  # pre-tokens remembered per Python worker, then it starts afresh
+_CACHED = 1 << 18  # pre-tokens remembered per Python worker, then it starts afresh
 _SHORT = 64  # longest pre-token worth remembering, in characters
 _GROUP = 1 << 20  # characters of text whose new pre-tokens are looked for together
 _PORTION = 1 << 18  # bytes of new pre-tokens merged together
