@@ -20,6 +20,7 @@ _CACHED = 1 << 18  # pre-tokens remembered per Python worker, then it starts afr
 _SHORT = 64  # longest pre-token worth remembering, in characters
 _GROUP = 1 << 20  # characters of text whose new pre-tokens are looked for together
 _PORTION = 1 << 18  # bytes of new pre-tokens merged together
+_ROWS = 1024  # rows handed back to Spark together
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -198,19 +199,25 @@ def _encoder(lines: bytes) -> Encoder:
 
 
 def _mapped(rows: DataFrame, column: str, into: str, vocabulary: str, method: str) -> DataFrame:
-    """Add binary column ``into``: an `Encoder` method applied to ``column``."""
+    """Add binary column ``into``: an `Encoder` method applied to ``column``, which it may replace."""
     # Under a megabyte for 50,000 tokens; executors need not reach the file.
     lines = rows.sparkSession.sparkContext.broadcast(Path(vocabulary).read_bytes())
-    rows = rows.drop(into)
+    if into != column:
+        rows = rows.drop(into)
     place = rows.columns.index(column)
+    kept = [i for i in range(len(rows.columns)) if i != place or into != column]
+    fields = [rows.schema.fields[i] for i in kept]
+    names = [*[field.name for field in fields], into]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = getattr(_encoder(lines.value), method)
         for batch in batches:
-            values = pa.array(work(x.as_py() for x in batch.column(place)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, into])
+            for first in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(first, _ROWS)
+                values = pa.array(work(x.as_py() for x in part.column(place)), pa.binary())
+                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in kept], values], names)
 
-    return rows.mapInArrow(apply, StructType([*rows.schema.fields, StructField(into, BinaryType())]))
+    return rows.mapInArrow(apply, StructType([*fields, StructField(into, BinaryType())]))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -218,7 +225,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
 
     ``vocabulary`` is the path of a rank file that the driver can read. A null
     text gives null ids, an empty one no ids. An existing column ``into`` is
-    replaced; all others are kept.
+    replaced, the text itself too if it has that name; all others are kept.
     """
     return _mapped(docs, text, into, vocabulary, "encode")
 

@@ -93,9 +93,11 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     """Token counts and digests of every text's token ids and of what they decode to."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     texts = read_corpus(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_ids(encode_texts(texts, vocabulary).drop("text"), vocabulary)
-    return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = encode_texts(texts, vocabulary, into="text").withColumnRenamed("text", "token_ids").select(
+        "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return decode_ids(ids, vocabulary, into="token_ids").select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("token_ids", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
