@@ -16,7 +16,8 @@ def suffix_array(text: bytes) -> list[int]:
     """
     n = len(text)
     order = sorted(range(n), key=text.__getitem__)
-    place, group, size, previous = [0] * n, [0] * n, [0] * (n + 1), [-1] * n
+    # Position -1 stands before the text: it is in the lowest group and needs no place.
+    place, group, size, previous = [0] * n, [0] * n + [-1], [0] * (n + 1), [-1] * n
     start = 0
     for at, i in enumerate(order):
         if text[i] != text[order[start]]:
@@ -30,14 +31,18 @@ def suffix_array(text: bytes) -> list[int]:
         pointed: dict[int, int] = {}
         for i in sorted(order[start:end]) if end - start > 1 else (order[start],):
             j = i - 1
-            while j >= 0 and group[j] >= start:
+            while group[j] >= start:
                 j = previous[j]
             previous[i] = j
-            if j >= 0:
-                pointed[j] = pointed.get(j, 0) + 1
+            pointed[j] = pointed[j] + 1 if j in pointed else 1
+        pointed.pop(-1, None)
         moves: dict[tuple[int, int], list[int]] = {}
         for j, times in pointed.items():
-            moves.setdefault((group[j], times), []).append(j)
+            key = group[j], times
+            if key in moves:
+                moves[key].append(j)
+            else:
+                moves[key] = [j]
         for old, times in sorted(moves, reverse=True) if len(moves) > 1 else moves:
             moved = moves[old, times]
             tail = old + size[old]
@@ -53,10 +58,10 @@ def suffix_array(text: bytes) -> list[int]:
                 group[j] = first
         end = start
 
-    result, free, placed = [n] + [0] * n, list(range(1, n + 1)), bytearray(n)
+    result, free, placed = [n] + [0] * n, list(range(1, n + 1)), bytearray(n) + b"\1"
     for at in range(n + 1):
         j = result[at] - 1
-        while j >= 0 and not placed[j]:
+        while not placed[j]:
             own = group[j]
             result[free[own]] = j
             free[own] += 1

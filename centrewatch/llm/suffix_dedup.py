@@ -16,10 +16,12 @@ from centrewatch.session import materialize
 MATCH = 50  # bytes of a string that counts as repeated
 GRAM = 8  # bytes of an anchor
 _SPAN = MATCH - GRAM + 1  # anchors within one string
-_FLANK = MATCH // 2 - GRAM // 2  # at least so many shared bytes lie left or right of the anchor
+_PIECE = 8  # strings whose anchors lie so close together are compared at once
+_SHARED = MATCH + 1 - _PIECE  # bytes around the anchor that all such strings have in common if they're equal
 BIN_BYTES = 4 << 20  # text per bin, on average
 _BLOCK = 1 << 20  # bytes searched at a time
 _FLUSH = 16 << 20  # bytes of text per set of packed bins
+_PORTION = 1 << 16  # bytes per suffix array, unless runs that have to be compared are longer
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -129,28 +131,31 @@ def _unpacked(blob: bytes) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return values, np.frombuffer(raw, np.uint8, offset=at)
 
 
-def _first_holders(strings: list[bytes], counts: list[int], docs: list[int]) -> list[np.ndarray]:
-    """For each string's first ``count`` starts, the smallest document holding the `MATCH` bytes from there."""
-    text = b"".join(strings)
-    owner = [-1] * len(text)
-    at = 0
-    for k, (string, count) in enumerate(zip(strings, counts)):
-        owner[at:at + count] = [k] * count
-        at += len(string)
-    holder, run, lowest, last = np.full(len(text), -1), [], -1, None
-    for i in suffix_array(text):
-        k = owner[i]
-        if k < 0:
-            continue
-        here = text[i:i + MATCH]
-        if here != last:
-            holder[run] = lowest
-            run, lowest, last = [], docs[k], here
-        run.append(i)
-        lowest = min(lowest, docs[k])
-    holder[run] = lowest
-    starts = np.cumsum([0, *map(len, strings)])
-    return [holder[s:s + c] for s, c in zip(starts, counts)]
+def _slices(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each slice, one slice after the other."""
+    return np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+
+
+def _first_holders(text: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each of ``starts``, the smallest document that holds the `MATCH` bytes of ``text`` from there.
+
+    ``docs`` tells the document of each start. The suffix array brings equal
+    strings side by side.
+    """
+    which = np.full(len(text), -1)
+    which[starts] = np.arange(len(starts))
+    order = which[np.array(suffix_array(text.tobytes()))]
+    order = order[order >= 0]
+    words, at = _words(text), starts[order]
+    new = np.ones(len(order), bool)
+    new[1:] = False
+    for i in (*range(0, MATCH - 8, 8), MATCH - 8):
+        here = words[at + i]
+        new[1:] |= here[1:] != here[:-1]
+    first = np.flatnonzero(new)
+    holders = np.empty_like(docs)
+    holders[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))
+    return holders
 
 
 def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -160,22 +165,23 @@ def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[
     doc, at, count, offset = (values[name][~local] for name, _ in _FIELDS)
     length = count + MATCH - 1
     start = np.cumsum(length) - length
-    words, blob = _words(data), data.tobytes()
+    words = _words(data)
     if not len(doc):
         return
-    # A repeated string has _FLANK more bytes in common on one side of its
-    # anchor: on the right if it starts less than that before the anchor.
-    split = np.maximum(offset - _FLANK + 1, 0)
-    for shift, skip, some in ((0, split, count - split), (-_FLANK, np.zeros_like(split), np.minimum(split, count))):
+    # Strings with their anchor at offset near to near + _PIECE - 1 all hold the
+    # _SHARED bytes from near before the anchor on; only runs that agree there
+    # can have such a string in common.
+    for near in range(0, _SPAN, _PIECE):
+        skip = np.maximum(offset - min(near + _PIECE, _SPAN) + 1, 0)
+        some = np.minimum(offset - near + 1, count) - skip
         rows = np.flatnonzero(some > 0)
         if not len(rows):
             continue
-        # From here on only this side's strings.
         own, place, starts, size = start + skip, at + skip, some, some + MATCH - 1
         same = np.zeros(len(doc), np.uint64)
         same[rows] = _string_hashes(words, own[rows], size[rows])
-        base = (start + offset)[rows] + shift
-        key = _mixed(*[words[base + i] for i in (*range(0, _FLANK, 8), _FLANK)])
+        base = (start + offset)[rows] - near
+        key = _mixed(*[words[base + i] for i in (*range(0, _SHARED - 8, 8), _SHARED - 8)])
         order = np.lexsort((doc[rows], key))
         rows, key = rows[order], key[order]
         edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
@@ -185,23 +191,38 @@ def _covered(values: dict[str, np.ndarray], data: np.ndarray) -> Iterator[tuple[
         whole = np.repeat(alike, stop - edge) & (doc[rows] > np.repeat(low, stop - edge))
         found = rows[whole]
         yield doc[found], place[found], place[found] + size[found]
-        out = []
-        for g in np.flatnonzero(~alike & (low < high)):
-            members = rows[edge[g]:stop[g]]
-            distinct: dict[int, int] = {}
-            for m, h in zip(members.tolist(), same[members].tolist()):
-                distinct.setdefault(h, m)  # members come by document, so this is the string's first
-            firsts = list(distinct.values())
-            holders = dict(zip(distinct, _first_holders(
-                [blob[own[m]:own[m] + size[m]] for m in firsts], starts[firsts].tolist(), doc[firsts].tolist())))
-            for m, h in zip(members.tolist(), same[members].tolist()):
-                hit = np.flatnonzero(holders[h] < doc[m])
-                if len(hit):
-                    cuts = np.flatnonzero(np.diff(hit) > 1)
-                    for a, b in zip(hit[np.append(0, cuts + 1)].tolist(), hit[np.append(cuts, len(hit) - 1)].tolist()):
-                        out.append((doc[m], place[m] + a, place[m] + b + MATCH))
-        if out:
-            yield tuple(np.array(out, np.int64).T)
+        # The other groups' strings go through suffix arrays, whole groups together.
+        group = np.repeat(np.arange(len(edge)), stop - edge)
+        some_left = np.repeat(~alike & (low < high), stop - edge)
+        members, group = rows[some_left], group[some_left]
+        order = np.lexsort((doc[members], same[members], group))
+        members, group = members[order], group[order]
+        new = np.ones(len(members), bool)
+        new[1:] = (group[1:] != group[:-1]) | (same[members][1:] != same[members][:-1])
+        filled = np.cumsum(np.bincount(group, new * size[members])) if len(members) else np.zeros(0)
+        portion = (filled // _PORTION)[group]
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(members)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield _repeats(data, members[a:b], new[a:b], doc, own, place, starts)
+
+
+def _repeats(data: np.ndarray, members: np.ndarray, new: np.ndarray, doc: np.ndarray, own: np.ndarray,
+             place: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_covered` for some runs, sorted so that equal ones follow a ``new`` one, that of their first document."""
+    firsts = members[new]
+    size = starts[firsts] + MATCH - 1
+    begin = np.cumsum(size) - size
+    at = _slices(begin, starts[firsts])
+    text = data[_slices(own[firsts], size)]
+    holders = np.empty(len(text), np.int64)
+    holders[at] = _first_holders(text, at, np.repeat(doc[firsts], starts[firsts]))
+    number = starts[members]
+    hit = holders[_slices(begin[np.cumsum(new) - 1], number)] < np.repeat(doc[members], number)
+    member, start = np.repeat(members, number)[hit], _slices(place[members], number)[hit]
+    apart = np.ones(len(start) + 1, bool)
+    apart[1:-1] = (member[1:] != member[:-1]) | (start[1:] != start[:-1] + 1)
+    return doc[member[apart[:-1]]], start[apart[:-1]], start[apart[1:]] + MATCH
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
