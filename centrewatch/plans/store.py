@@ -2,6 +2,7 @@
 
 Upkeep jobs never overwrite a table they read: they write the new version of
 each changed table to a fresh folder and return what they wrote, read back.
+With ``replace=True`` the new versions then become the store's current ones.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from centrewatch.plans.analytics import score_operations
 from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, OPERATIONS_SCHEMA, REPORT_HEADERS, STORE_TABLES
 from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources.reports import read_report_csv
-from centrewatch.sources.tables import read_table
+from centrewatch.sources.tables import make_current, new_version_dir, read_table, table_root
 
 
 def _t(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return read_table(spark, store_dir, name)
 
 
+def _version_dir(spark: SparkSession, store_dir: str, out_dir: str | None, replace: bool, job: str) -> str:
+    """Where a job writes new versions: inside the store if they are to stay."""
+    return out_dir or (new_version_dir(store_dir) if replace else work_dir(spark, job))
+
+
 def fetch_operations(
     spark: SparkSession,
     store_dir: str,
@@ -148,11 +154,12 @@ def ingest_batch(
     Refuses a batch id the ledger already lists as completed, an empty
     report, and a report with no row left after cleaning. Rows whose date is
     in no accepted format are dropped. New facts get ids after the largest
-    stored id. By default the rows are appended to the store folder itself,
-    where readers of the store find them; a write failure leaves a
+    stored id. By default the rows are appended to the store's current
+    tables, where its readers find them; a write failure leaves a
     'failed' ledger row with the error and is raised again.
     """
-    out_dir = out_dir or store_dir
+    # These three tables are only ever replaced together.
+    out_dir = out_dir or table_root(spark, store_dir, "operations")
     ledger = _t(spark, store_dir, "batch_metadata")
     done = ledger.filter((F.col("batch_id") == F.lit(batch_id)) & (F.col("status") == "completed"))
     if not done.isEmpty():
@@ -221,14 +228,16 @@ def upsert_scores(
     spark: SparkSession,
     store_dir: str,
     scores: DataFrame,
-    out_dir: str,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Insert or replace cached scores by operation id; ids with no fact are not stored.
 
     ``scores`` has operation_id, risk_score, risk_level, deviation_score and
     is_ghost_pattern; calculated_at is set to the run time. The merged cache
-    is written to ``out_dir/anomaly_cache``.
+    is written to ``out_dir/anomaly_cache``; with ``replace`` the store uses it.
     """
+    out_dir = _version_dir(spark, store_dir, out_dir, replace, "score_cache")
     facts = _t(spark, store_dir, "operations")
     cache = _t(spark, store_dir, "anomaly_cache")
     fresh = scores.select(
@@ -237,6 +246,8 @@ def upsert_scores(
     )
     merged = ops_store.merge_scores(cache, fresh, facts)
     merged.write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
+    if replace:
+        make_current(spark, store_dir, out_dir, ("anomaly_cache",))
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
@@ -245,14 +256,16 @@ def refresh_score_cache(
     store_dir: str,
     out_dir: str | None = None,
     settings: AuditSettings = DEFAULT_SETTINGS,
+    replace: bool = False,
 ) -> DataFrame:
     """Score every fact anew and write the scores as the new cache, which is returned.
 
     Every fact gets a fresh score and ids without a fact have no place in the
     cache, so nothing of the old cache is read. The new one is written to
-    its own folder (``out_dir/anomaly_cache``), never over the old.
+    its own folder (``out_dir/anomaly_cache``), never over the old; with
+    ``replace`` the store then uses it.
     """
-    out_dir = out_dir or work_dir(spark, "score_cache")
+    out_dir = _version_dir(spark, store_dir, out_dir, replace, "score_cache")
     facts = _t(spark, store_dir, "operations").where("id is not null")
     now = run_timestamp()
     fresh = scoring.score_operations(facts, settings).select(
@@ -264,6 +277,8 @@ def refresh_score_cache(
         now.alias("calculated_at"),
     )
     fresh.write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
+    if replace:
+        make_current(spark, store_dir, out_dir, ("anomaly_cache",))
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
@@ -272,15 +287,17 @@ def delete_batch(
     store_dir: str,
     batch_id: str | None = None,
     out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Remove one batch: its facts, ledger row and cached scores, logging the count.
 
     With no id given the newest ledger batch is removed (undo of the last
     upload). The new versions of the four tables are written under
-    ``out_dir``; the source tables are only read. An unknown id succeeds and
+    ``out_dir``; the source tables are only read. With ``replace`` the store
+    uses the new versions once all are written. An unknown id succeeds and
     logs 0 records.
     """
-    out_dir = out_dir or work_dir(spark, "delete_batch")
+    out_dir = _version_dir(spark, store_dir, out_dir, replace, "delete_batch")
     facts = _t(spark, store_dir, "operations")
     ledger = _t(spark, store_dir, "batch_metadata")
     cache = _t(spark, store_dir, "anomaly_cache")
@@ -307,6 +324,8 @@ def delete_batch(
         last_id=F.lit(mark),
     )
     audit.unionByName(log_row, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/audit_log")
+    if replace:
+        make_current(spark, store_dir, out_dir, STORE_TABLES)
     logged = spark.read.parquet(f"{out_dir}/audit_log").filter(F.col("id") == F.lit(base + 1))
     return logged.select(
         F.lit(batch_id).alias("batch_id"),
@@ -343,14 +362,17 @@ def export_scored_operations(
 ) -> DataFrame:
     """Write scored facts with their reasons as a table partitioned by date.
 
-    A rerun into the same folder replaces the earlier output.
+    A rerun into the same folder replaces the earlier output, but only when
+    it has succeeded: until then `read_table` finds the earlier one there.
     """
     out_dir = out_dir or work_dir(spark, "export")
     scored = scoring.issue_tags(score_operations(spark, store_dir, settings), settings)
-    path = f"{out_dir}/scored_operations"
+    version = new_version_dir(out_dir)
+    path = f"{version}/scored_operations"
     # Rows of a date come together, so it gets few files; a large date is split over tasks.
     scored.select(
         "id", "state", "date", "pincode", "risk_score", "risk_level", "is_ghost_pattern", "issues"
     ).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    make_current(spark, out_dir, version, ("scored_operations",))
     back = spark.read.parquet(path)
     return back.select("id", "state", "date", "pincode", "risk_score", "risk_level", "is_ghost_pattern", "issues")

@@ -10,7 +10,7 @@ from centrewatch.operators import cleaning, ingest, uploads
 from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION
 from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources import reports
-from centrewatch.sources.tables import read_table
+from centrewatch.sources.tables import read_table, table_root
 
 
 def _lines(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     Writes under ``out_dir`` (a new folder in the shared work area when not
     given): the new fact rows partitioned by batch, the ledger and audit rows
     of stored batches, the quarantined files with their message, and the
-    per-file outcomes, which are returned read back.
+    per-file outcomes, which are returned read back. With ``out_dir`` the store
+    itself, the batches are appended to its current tables.
 
     Facts are written first, as one partition per run whose key is derived
     from the batches the run stores, with dynamic partition overwrite: a rerun
@@ -117,6 +118,8 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     and a rerun refuses every batch the ledger already lists as completed.
     """
     out_dir = out_dir or work_dir(spark, "ingest")
+    if out_dir == store_dir:
+        out_dir = table_root(spark, store_dir, "operations")
     # Deduplicated once and written to the shared folder: validation, new rows
     # and quarantine all read these lines, and a shuffle of every line is the
     # dominant cost of the job.
@@ -131,49 +134,48 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     )
     base_audit_id = max(_max_id(audit, "id"), _max_id(earlier_audit, "id") if earlier_audit is not None else 0)
 
-    outcomes = ingest_outcomes(spark, store_dir, out_dir, lines=lines).cache()
-    try:
-        now = run_timestamp()
-        completed = outcomes.filter(F.col("outcome") == "completed")
-        # Which file a batch came from, told before its facts are written.
-        completed.select("file_id", "batch_id").write.mode("append").parquet(f"{out_dir}/accepted")
-        missing = completed
-        if earlier_facts is not None:
-            # A stopped run wrote these batches' facts, but not their ledger rows.
-            missing = completed.join(earlier_facts.select(F.col("upload_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
-        key = missing.agg(ingest.run_key(missing).alias("k")).first()[0]
-        new_facts = ingest.new_fact_rows(lines, missing, base_fact_id, now, distinct=True)
-        (
-            new_facts.withColumn(FACT_PARTITION, F.lit(key))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FACT_PARTITION)
-            .parquet(f"{out_dir}/operations")
-        )
-        ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(
-            f"{out_dir}/batch_metadata"
-        )
-        # Every stored batch without an audit row gets one, also those of a stopped run.
-        unlogged = spark.read.parquet(f"{out_dir}/batch_metadata").filter("status = 'completed'")
-        if earlier_audit is not None:
-            logged = earlier_audit.select(F.regexp_extract("details", "^Batch (.*): [0-9]+ records$", 1).alias("batch_id"))
-            unlogged = unlogged.join(logged, "batch_id", "left_anti")
-        ingest.audit_rows(
-            unlogged, base_audit_id, now, "INSERT_BATCH", "Batch %s: %d records", "record_count",
-            ("upload_timestamp", "batch_id"),
-        ).write.mode("append").parquet(f"{out_dir}/audit_log")
-        # A file that an earlier run stored is refused now, but it is no reject.
-        accepted = spark.read.parquet(f"{out_dir}/accepted").select("file_id").distinct()
-        rejected = outcomes.filter(F.col("outcome") != "completed").join(accepted, "file_id", "left_anti")
-        rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
-        lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
-            "append"
-        ).parquet(f"{out_dir}/quarantine/lines")
-        outcomes.select("file_id", "batch_id", "outcome", "message", "records_inserted").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/outcomes")
-    finally:
-        outcomes.unpersist()
+    # Written, not cached: Spark computes a cached table anew when a table it
+    # reads is appended to, here the ledger, which would then refuse every file.
+    outcomes = materialize(ingest_outcomes(spark, store_dir, out_dir, lines=lines), "ingest_outcomes")
+    now = run_timestamp()
+    completed = outcomes.filter(F.col("outcome") == "completed")
+    # Which file a batch came from, told before its facts are written.
+    completed.select("file_id", "batch_id").write.mode("append").parquet(f"{out_dir}/accepted")
+    missing = completed
+    if earlier_facts is not None:
+        # A stopped run wrote these batches' facts, but not their ledger rows.
+        missing = completed.join(earlier_facts.select(F.col("upload_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
+    key = missing.agg(ingest.run_key(missing).alias("k")).first()[0]
+    new_facts = ingest.new_fact_rows(lines, missing, base_fact_id, now, distinct=True)
+    (
+        new_facts.withColumn(FACT_PARTITION, F.lit(key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FACT_PARTITION)
+        .parquet(f"{out_dir}/operations")
+    )
+    ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names).write.mode("append").parquet(
+        f"{out_dir}/batch_metadata"
+    )
+    # Every stored batch without an audit row gets one, also those of a stopped run.
+    unlogged = spark.read.parquet(f"{out_dir}/batch_metadata").filter("status = 'completed'")
+    if earlier_audit is not None:
+        logged = earlier_audit.select(F.regexp_extract("details", "^Batch (.*): [0-9]+ records$", 1).alias("batch_id"))
+        unlogged = unlogged.join(logged, "batch_id", "left_anti")
+    ingest.audit_rows(
+        unlogged, base_audit_id, now, "INSERT_BATCH", "Batch %s: %d records", "record_count",
+        ("upload_timestamp", "batch_id"),
+    ).write.mode("append").parquet(f"{out_dir}/audit_log")
+    # A file that an earlier run stored is refused now, but it is no reject.
+    accepted = spark.read.parquet(f"{out_dir}/accepted").select("file_id").distinct()
+    rejected = outcomes.filter(F.col("outcome") != "completed").join(accepted, "file_id", "left_anti")
+    rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
+    lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
+        "append"
+    ).parquet(f"{out_dir}/quarantine/lines")
+    outcomes.select("file_id", "batch_id", "outcome", "message", "records_inserted").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/outcomes")
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 

@@ -42,8 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job, under the shared work folder."""
     base = spark.conf.get(WORK_DIR_CONF, None) or (checkpoint_root(spark) + "/centrewatch")
+    return f"{base.rstrip('/')}/{job}/{run_name()}"
+
+
+def run_name() -> str:
+    """A folder name that no other run has, in order of time."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    return f"{base.rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, job: str = "intermediate") -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centrewatch.plans import analytics, dashboard, profiles, store
+from centrewatch.sources.tables import table_root
 
 
 @pytest.fixture(scope="module")
@@ -88,8 +89,9 @@ def test_export_rerun_replaces_output(spark, sf001, scratch):
     a = store.export_scored_operations(spark, sf001, out).count()
     b = store.export_scored_operations(spark, sf001, out).count()
     assert a == b == spark.read.parquet(os.path.join(sf001, "operations.parquet")).count()
-    assert os.path.isdir(os.path.join(out, "scored_operations"))
-    assert any(name.startswith("date=") for name in os.listdir(os.path.join(out, "scored_operations")))
+    folder = os.path.join(table_root(spark, out, "scored_operations"), "scored_operations")
+    assert os.path.isdir(folder)
+    assert any(name.startswith("date=") for name in os.listdir(folder))
 
 
 def test_dashboard_tables(spark, sf001, scratch):

@@ -130,6 +130,59 @@ def test_csv_reports_enter_a_store_of_single_files(spark, sf0001, scratch):
     assert read_table(spark, v2, "operations").count() == before[0]
 
 
+def test_replaced_tables_are_read_and_appended_to(spark, sf0001, scratch):
+    s = os.path.join(scratch, "store")
+    for name in ("operations", "batch_metadata", "audit_log", "anomaly_cache"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(s, f"{name}.parquet"))
+    facts, batches, logged, _ = counts(spark, s)
+    store.ingest_batch(spark, s, report(spark, GOOD), "b1")
+    store.refresh_score_cache(spark, s, replace=True)
+    assert counts(spark, s) == (facts + 3, batches + 1, logged + 1, facts + 3)
+
+    # Without ``replace`` the store stays as it is.
+    assert store.delete_batch(spark, s, "b1").first().deleted_records == 3
+    assert counts(spark, s)[0] == facts + 3
+    assert store.delete_batch(spark, s, "b1", replace=True).first().deleted_records == 3
+    assert counts(spark, s) == (facts, batches, logged + 2, facts)
+    assert store.fetch_operations(spark, s, operator_id="OP002").where("upload_batch_id = 'b1'").isEmpty()
+
+    store.ingest_batch(spark, s, report(spark, GOOD[:1]), "b2")
+    assert counts(spark, s) == (facts + 1, batches + 1, logged + 3, facts)
+    assert read_table(spark, s, "operations").where("upload_batch_id = 'b2'").first().enrol_adult == 150
+    one = store.refresh_score_cache(spark, s).limit(1).drop("calculated_at").withColumn("risk_score", F.lit(1.5))
+    store.upsert_scores(spark, s, one, replace=True)
+    assert read_table(spark, s, "anomaly_cache").where("risk_score = 1.5").count() == 1
+
+
+def test_uploaded_files_enter_the_current_tables(spark, sf0001, scratch):
+    from centrewatch.plans import uploads as upload_jobs
+
+    s = os.path.join(scratch, "store")
+    for name in ("operations", "batch_metadata", "audit_log", "anomaly_cache", "upload_files", "report_lines"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(s, f"{name}.parquet"))
+    store.delete_batch(spark, s, replace=True)
+    before = counts(spark, s)
+    done = [r for r in upload_jobs.ingest_report_files(spark, s, s).collect() if r.outcome == "completed"]
+    after = (before[0] + sum(r.records_inserted for r in done), before[1] + len(done), before[2] + len(done), before[3])
+    assert done and counts(spark, s) == after
+    assert not any(r.outcome == "completed" for r in upload_jobs.ingest_report_files(spark, s, s).collect())
+    assert counts(spark, s) == after
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, sf0001, scratch, monkeypatch):
+    out = os.path.join(scratch, "export")
+    rows = store.export_scored_operations(spark, sf0001, out).count()
+    fail = F.raise_error(F.lit("made up for the test: an export that stops")).cast("string")
+    real = store.scoring.issue_tags
+    monkeypatch.setattr(store.scoring, "issue_tags", lambda *args: real(*args).withColumn("issues", fail))
+    with pytest.raises(Exception, match="an export that stops"):
+        store.export_scored_operations(spark, sf0001, out)
+    monkeypatch.undo()
+    assert read_table(spark, out, "scored_operations").count() == rows > 0
+    assert store.export_scored_operations(spark, sf0001, out).count() == rows
+    assert read_table(spark, out, "scored_operations").count() == rows
+
+
 def test_reconciliations_on_small_store(spark):
     import datetime as dt
 
