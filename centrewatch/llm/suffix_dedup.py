@@ -225,6 +225,20 @@ def _repeats(data: np.ndarray, members: np.ndarray, new: np.ndarray, doc: np.nda
     return doc[member[apart[:-1]]], start[apart[:-1]], start[apart[1:]] + MATCH
 
 
+def _joined(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same byte ranges with each document's overlapping and touching ones made one."""
+    if not len(doc):
+        return doc, first, end
+    order = np.lexsort((first, doc))
+    doc, first, end = doc[order], first[order], end[order]
+    # Documents are laid one after the other, so that no range reaches into the next.
+    shift = np.cumsum(np.concatenate(([False], doc[1:] != doc[:-1]))) * (end.max() + 1)
+    new = np.ones(len(doc), bool)
+    new[1:] = (first + shift)[1:] > np.maximum.accumulate(end + shift)[:-1]
+    at = np.flatnonzero(new)
+    return doc[at], first[at], np.maximum.reduceat(end, at)
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, first, end): byte ranges held by a document with a smaller key as well.
 
@@ -259,8 +273,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def resolved(table: pa.Table) -> pa.Table:
         parts = [_unpacked(blob.as_py()) for blob in table.column("runs")]
         values = {name: np.concatenate([v[name] for v, _ in parts]) for name, _ in _FIELDS}
-        found = list(_covered(values, np.concatenate([d for _, d in parts])))
-        return pa.table([pa.array(np.concatenate([f[i] for f in found]), pa.int64()) for i in range(3)], ["id", "first", "end"])
+        found = zip(*_covered(values, np.concatenate([d for _, d in parts])))
+        ranges = _joined(*map(np.concatenate, found))
+        return pa.table([pa.array(column, pa.int64()) for column in ranges], ["id", "first", "end"])
 
     return (docs.select(F.col(key).cast("long").alias("id"), F.col(text)).mapInArrow(packed, "bin int, runs binary")
             .groupBy("bin").applyInArrow(resolved, "id long, first long, end long"))
