@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,11 @@ class LicenceModel:
     def __init__(self, background: list[str], seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
         self.notices = {family: [_pairs(words_of(t)) for t in texts] for family, texts in NOTICES.items()}
+        self.holders: dict[tuple[bytes, ...], list[tuple[str, int]]] = {}  # of each word pair: family and place in its list
+        for family, known in self.notices.items():
+            for n, notice in enumerate(known):
+                for pair in notice:
+                    self.holders.setdefault(pair, []).append((family, n))
         notices = [(k, words_of(t)) for k, family in enumerate(FAMILIES) for t in NOTICES[family]]
         self.features = {g: i for i, g in enumerate(sorted(set().union(*[_grams(w) for _, w in notices])))}
         plain = [w for w in map(words_of, background) if w and self.confirm(w)[1] < 0.3] or [[b"text"]]
@@ -92,9 +98,8 @@ class LicenceModel:
         return max(((name, len(pairs & notice) / len(notice)) for name, notices in self.notices.items()
                     if family in (None, name) for notice in notices), key=lambda x: x[1])
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
+    def classify(self, words: list[bytes]) -> tuple[str, float, float] | None:
         """(family, probability, part of the notice found), or None if it is no known notice."""
-        words = words_of(paragraph)
         known = [self.features[g] for g in _grams(words) if g in self.features] if any(
             p in self.features for p in zip(words, words[1:])) else []
         if not known:
@@ -108,6 +113,68 @@ class LicenceModel:
         _, part = self.confirm(words, FAMILIES[k])
         return (FAMILIES[k], probability, part) if part >= CONFIRMED else None
 
+    def find(self, text: str) -> list[tuple[str, float, float]]:
+        """`classify`'s result for every notice in a text, however its lines are broken."""
+        found, words, ends = [], [], [0]
+        for line in [*text.split("\n"), ""]:
+            if line.strip():
+                words += words_of(line)
+                ends.append(len(words))
+            elif words:
+                found += self._find_in_paragraph(words, ends)
+                words, ends = [], [0]
+        return found
+
+    def _find_in_paragraph(self, words: list[bytes], ends: list[int]) -> list[tuple[str, float, float]]:
+        """Notices in neighbouring lines, which end at ``ends``.
+
+        Each passage that holds enough of a notice is classified, then each
+        whole line, whose notice may have many words in between.
+        """
+        places: dict[tuple[str, int], list[int]] = {}
+        for i, pair in enumerate(zip(words, words[1:])):
+            for holder in self.holders.get(pair, ()):
+                places.setdefault(holder, []).append(i)
+        passages = []
+        for (family, n), at in places.items():
+            notice = self.notices[family][n]
+            if len({(words[i], words[i + 1]) for i in at}) >= CONFIRMED * len(notice):
+                passages.append(_passages(words, at, len(notice)))
+        if not passages:
+            return []
+        found, taken = [], set()
+        longest_first = sorted((p for some in passages for p in some), key=lambda p: (p[0] - p[1], p))
+        for start, end in longest_first + list(zip(ends, ends[1:])):
+            notice = self.classify(words[start:end])
+            # A family's shorter notice may be a part of its longer one.
+            if notice and taken.isdisjoint(own := {(notice[0], i) for i in range(start, end)}):
+                taken |= own
+                found.append(notice)
+        return found
+
+
+def _passages(words: list[bytes], at: list[int], size: int) -> list[tuple[int, int]]:
+    """Where ``words`` hold enough of a notice of ``size`` word pairs, found at ``at``, within twice its length."""
+    def passage(k: int) -> tuple[int, int, int]:
+        pairs, end = set(), at[k]
+        for i in at[k:bisect_left(at, at[k] + 2 * size)]:
+            if (words[i], words[i + 1]) not in pairs:
+                pairs.add((words[i], words[i + 1]))
+                end = i + 2
+        return -len(pairs), end - at[k], at[k]
+
+    found, k = [], 0
+    while k < len(at):
+        count, length, start = passage(k)
+        if -count < CONFIRMED * size:
+            k += 1
+            continue
+        # Loose words of the notice may stand before it: the fullest, then shortest passage counts.
+        _, length, start = min(map(passage, range(k, bisect_left(at, start + length))))
+        found.append((start, start + length))
+        k = bisect_left(at, start + length)
+    return found
+
 
 def train_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = PARAGRAPHS) -> LicenceModel:
     """Train with at most ``sample`` short documents, chosen by a hash of the key, as background."""
@@ -118,7 +185,8 @@ def train_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", sam
 def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, families, notices, probability, confirmed.
 
-    Each line of the whole text is a paragraph. ``families`` lists the licence
+    Notices are found within a line and across neighbouring lines, up to a
+    blank one, so hard-wrapped text counts too. ``families`` lists the licence
     families found, in name order; the other columns tell how many notices
     there are and the weakest probability and template match among them (null
     without a notice). Null and empty texts have none; other columns are ignored.
@@ -127,11 +195,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     schema = pa.schema([("families", pa.list_(pa.string())), ("notices", pa.int64()), ("probability", pa.float64()), ("confirmed", pa.float64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classify = shared.value.classify
+        find = shared.value.find
         for batch in batches:
             rows = []
             for value in batch.column(1):
-                found = [x for x in map(classify, (value.as_py() or "").split("\n")) if x]
+                found = find(value.as_py() or "")
                 rows.append({"families": sorted({x[0] for x in found}), "notices": len(found),
                              "probability": min((x[1] for x in found), default=None), "confirmed": min((x[2] for x in found), default=None)})
             out = pa.RecordBatch.from_pylist(rows, schema)

@@ -211,6 +211,24 @@ def test_licence_notices(spark, docs):
     assert [found[i]["families"] for i in range(5)] == [[], [], ["MIT"], [], ["CC BY-NC"]]
 
 
+def test_licence_notices_in_wrapped_text(spark, docs):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+           "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License "
+           "as published by\n# the Free Software Foundation, either version 3 of the License, or")
+    texts = {f"MIT License\n\n{mit}": ["MIT"], bsd: ["BSD"], gpl.replace("\n", "\r\n"): ["GPL"], f"{mit}\n{bsd}\n{gpl}": ["BSD", "GPL", "MIT"],
+             f"{mit} {bsd}".replace("\n", " "): ["BSD", "MIT"], mit.replace(" ", "\n"): ["MIT"], f"{gpl}\n\n{gpl}": ["GPL", "GPL"],
+             "Permission is hereby granted, free of charge,\nto any person who asks.": []}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The model may have learnt from texts that hold wrapped notices themselves.
+    for background in docs, docs.select("doc_id", "text").union(rows):
+        found = _by_id(license_scan.scan_licences(rows, license_scan.train_licences(background)))
+        assert [found[i]["families"] for i in range(len(texts))] == [sorted(set(x)) for x in texts.values()]
+        assert [found[i]["notices"] for i in range(len(texts))] == [len(x) for x in texts.values()]
+
+
 def test_pipeline_stages_keep_columns(spark, sf0001):
     kept = corpus_pipeline.drop_exact_copies(spark, queries.read_corpus(spark, sf0001), sf0001)
     assert kept.select(F.sha2("text", 256)).distinct().count() == kept.count()
