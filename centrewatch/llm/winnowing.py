@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from centrewatch.llm.common import SPACE, let
 
 GRAM_WORDS = 5
-WINDOW_GRAMS = 16
+WINDOW_GRAMS = 4  # eight shared words in a row share a hash, so short texts are recognised too
 _PLACE_BITS = 28  # a place below 2**28 words, the hash's upper 36 bits above it
 
 

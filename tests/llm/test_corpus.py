@@ -154,6 +154,15 @@ def test_shared_words_share_a_fingerprint(docs):
     assert len(prints[39] & prints[42]) > 0.9 * len(prints[39])
 
 
+def test_short_texts_share_a_fingerprint_with_their_half_edited_version(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(1000)}" for _ in range(n)]
+    texts = [words(n) for n in range(20, 41) for _ in range(3)]
+    rows = spark.createDataFrame([(" ".join(t), " ".join(t[:len(t) // 2] + words(len(t) // 2))) for t in texts], "text string, edited string")
+    prints = [winnowing.gram_hashes(winnowing.winnow(F.col(name))) for name in rows.columns]
+    assert rows.where(winnowing.likeness(*prints) == 0).count() == 0
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY)
