@@ -57,18 +57,21 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
     """Choose what a training mix takes: (documents, pieces, draws).
 
     * Each source's documents, in key order, form one stream of words that is
-      cut into blocks of ``block_words``.
-    * A source is due target / block words draws. Each draw falls into one of
-      the output shards at random, which makes the source counts of the
-      shards multinomial while each source's total stays exact.
+      cut into equal blocks of at most ``block_words``.
+    * A source is due target / block words draws; the last one takes only the
+      part of its block that is still due, so small sources meet their targets
+      too. Each draw falls into one of the output shards at random, which makes
+      the source counts of the shards multinomial while each source's total
+      stays exact.
     * Draw k of a source takes the block at place k of a permutation of the
       source's blocks; after the last block a second permutation starts. So
       no block is taken more than `MOST` times.
     * Blocks and draws are joined by (source, block).
 
     documents: key, source, size, source_size, target, taken. pieces: one row
-    per document and block it lies in, with first_word, words and times.
-    draws: source, draw, shard, block. Null texts have size 0, a null source is
+    per document and draw that takes words of it, with shard, draw, cycle (the
+    permutation), first_word and words. draws: source, draw, cycle, shard,
+    block, block_taken (words). Null texts have size 0, a null source is
     a source of its own, an empty table gives empty results, other columns
     are ignored. The same rows and seed give the same mix.
     """
@@ -76,8 +79,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes)
     blocks = F.ceil(F.col("source_size") / block_words).cast("long")
-    wanted = F.coalesce(F.round(F.col("target") * blocks / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
-    targets = targets.withColumn("blocks", blocks).withColumn("draws", F.least(blocks * MOST, wanted.cast("long")))
+    due = F.coalesce(F.col("target") * blocks / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
+    targets = targets.withColumn("blocks", blocks).withColumn("due", due).withColumn(
+        "draws", F.least(blocks * MOST, F.ceil("due").cast("long")))
+    # The first ``longer`` blocks of a source have one word more than ``length``.
+    some = F.greatest("blocks", F.lit(1))
+    targets = targets.withColumn("length", F.greatest(F.floor(F.col("source_size") / some), F.lit(1))).withColumn(
+        "longer", F.col("source_size") % some)
     # Where a source's words start in the stream of all words.
     targets = materialize(running_totals(targets, [F.col("source").asc_nulls_last()], F.col("source_size"), "source_start"),
                           "source_mix")
@@ -85,7 +93,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
     placed = running_totals(sized, [F.col("source").asc_nulls_last(), F.col("_id")], F.col("size"), "start")
     placed = materialize(
         placed.join(targets, _same_source(placed, targets)).select(
-            "_id", placed["source"], "size", "source_size", "target",
+            "_id", placed["source"], "size", "source_size", "target", "length", "longer",
             (F.col("start") - F.col("source_start")).alias("start"), F.xxhash64(placed["source"]).alias("source_key")),
         "source_mix")
 
@@ -93,25 +101,36 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
     shards = max(1, -(-total // SHARD_BLOCKS))
     # A large source's draws are dealt out in chunks, so that no task makes them all.
     chunks = targets.where("draws > 0").select(
-        "source", "blocks", "draws", F.explode(F.sequence(F.lit(0), F.floor((F.col("draws") - 1) / _CHUNK))).alias("_chunk"))
+        "source", "blocks", "draws", "due", "length", "longer",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("draws") - 1) / _CHUNK))).alias("_chunk"))
     draws = chunks.repartition("source", "_chunk").select(
-        "source", "blocks", F.explode(F.sequence(
+        "source", "blocks", "due", "length", "longer", F.explode(F.sequence(
             F.col("_chunk") * _CHUNK, F.least(F.col("draws"), (F.col("_chunk") + 1) * _CHUNK) - 1)).alias("draw"))
-    source_seed = F.xxhash64("source", F.floor(F.col("draw") / F.col("blocks")), F.lit(seed))
+    draws = draws.withColumn("cycle", F.floor(F.col("draw") / F.col("blocks")))
+    source_seed = F.xxhash64("source", "cycle", F.lit(seed))
+    draws = draws.withColumn("block", permute(F.col("draw") % F.col("blocks"), F.col("blocks"), source_seed))
+    whole = F.col("length") + (F.col("block") < F.col("longer")).cast("long")
     draws = draws.select(
-        "source", F.xxhash64("source").alias("source_key"), "draw",
-        F.pmod(F.xxhash64("source", "draw", F.lit(seed + 1)), F.lit(shards)).cast("int").alias("shard"),
-        permute(F.col("draw") % F.col("blocks"), F.col("blocks"), source_seed).alias("block"))
-
-    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    pieces = (placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-              .withColumn("_from", F.greatest(F.col("start"), F.col("block") * block_words))
-              .withColumn("_to", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words))
-              .select("_id", "source_key", "block", (F.col("_from") - F.col("start")).alias("first_word"),
+        "source", F.xxhash64("source").alias("source_key"), "draw", "cycle",
+        F.pmod(F.xxhash64("source", "draw", F.lit(seed + 1)), F.lit(shards)).cast("int").alias("shard"), "block",
+        F.least(whole, F.round((F.col("due") - F.col("draw")) * whole).cast("long")).alias("block_taken")).where("block_taken > 0")
+
+    def block_at(place: Column) -> Column:
+        longer = F.col("longer") * (F.col("length") + 1)
+        return F.when(place < longer, F.floor(place / (F.col("length") + 1))).otherwise(
+            F.col("longer") + F.floor((place - longer) / F.col("length")))
+
+    block_start = F.col("block") * F.col("length") + F.least("block", "longer")
+    pieces = (placed.where("size > 0")
+              .withColumn("block", F.explode(F.sequence(block_at(F.col("start")), block_at(F.col("start") + F.col("size") - 1))))
+              .select("_id", "source_key", "block", "start", "size", block_start.alias("block_start"))
+              .join(draws.drop("source"), ["source_key", "block"])
+              .withColumn("_from", F.greatest("start", "block_start"))
+              .withColumn("_to", F.least(F.col("start") + F.col("size"), F.col("block_start") + F.col("block_taken")))
+              .where("_from < _to")
+              .select(F.col("_id").alias(key), "shard", "draw", "cycle", (F.col("_from") - F.col("start")).alias("first_word"),
                       (F.col("_to") - F.col("_from")).alias("words")))
-    times = draws.groupBy("source_key", "block").agg(F.count("*").alias("times"))
-    pieces = pieces.join(times, ["source_key", "block"]).select(F.col("_id").alias(key), "block", "first_word", "words", "times")
-    taken = pieces.groupBy(F.col(key).alias("_id")).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    taken = pieces.groupBy(F.col(key).alias("_id")).agg(F.sum("words").alias("taken"))
     documents = placed.join(taken, "_id", "left").select(
         F.col("_id").alias(key), "source", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
@@ -122,27 +141,25 @@ def mixed_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", see
                    block_words: int = 2048) -> DataFrame:
     """The mix as text: the documents' own columns, one row per passage taken.
 
-    Neighbouring blocks of a document that are taken equally often stay one
-    passage, so most documents come whole; white space inside is kept. A
-    passage taken twice gives two rows. ``n_chars``, where present, is the
+    Neighbouring blocks of a document that are taken stay one passage, so most
+    documents come whole; white space inside is kept. What is taken twice
+    gives two rows. ``n_chars``, where present, is the
     passage's. Documents of which nothing is taken are absent.
     """
     _, pieces, _ = mix_sources(docs, key, text, seed, block_words)
-    # One entry per block of the document, in order; a document is as long as its own text.
-    taken = pieces.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("_pieces"))
+    # One entry per block taken of the document, in order; a document is as long as its own text.
+    taken = pieces.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("cycle", "first_word", "words"))).alias("_pieces"))
 
     def joined(runs: Column, piece: Column) -> Column:
-        last = F.element_at(runs, -1)
-        follows = (F.size(runs) > 0) & (F.try_element_at(runs, F.lit(-1))["end"] == piece["first_word"]) & (
-            F.try_element_at(runs, F.lit(-1))["times"] == piece["times"])
+        last = F.try_element_at(runs, F.lit(-1))
+        follows = (F.size(runs) > 0) & (last["end"] == piece["first_word"]) & (last["cycle"] == piece["cycle"])
         end = piece["first_word"] + piece["words"]
-        grown = F.struct(last["start"].alias("start"), end.alias("end"), piece["times"].alias("times"))
-        new = F.struct(piece["first_word"].alias("start"), end.alias("end"), piece["times"].alias("times"))
+        grown = F.struct(last["start"].alias("start"), end.alias("end"), piece["cycle"].alias("cycle"))
+        new = F.struct(piece["first_word"].alias("start"), end.alias("end"), piece["cycle"].alias("cycle"))
         return F.when(follows, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(grown))).otherwise(F.concat(runs, F.array(new)))
 
-    runs = F.aggregate("_pieces", F.expr("cast(array() as array<struct<start:bigint,end:bigint,times:bigint>>)"), joined)
-    rows = (docs.join(taken, key).withColumn("_run", F.explode(runs)).drop("_pieces")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_run")["times"]))))
+    runs = F.aggregate("_pieces", F.expr("cast(array() as array<struct<start:bigint,end:bigint,cycle:bigint>>)"), joined)
+    rows = docs.join(taken, key).withColumn("_run", F.explode(runs)).drop("_pieces")
     words = F.regexp_extract_all(F.regexp_replace(text, f"^{SPACE}", ""), F.lit(f"{WORD}(?:{SPACE})?"), F.lit(0))
     passage = F.array_join(F.slice(words, (F.col("_run")["start"] + 1).cast("int"),
                                    (F.col("_run")["end"] - F.col("_run")["start"]).cast("int")), "")

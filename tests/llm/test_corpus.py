@@ -96,6 +96,14 @@ def test_mixed_passages_are_what_the_mix_takes(docs):
     assert words == taken
 
 
+def test_small_sources_meet_their_targets_in_the_mixed_text(docs):
+    targets = {r["source"]: r["target"] for r in source_mix.mix_sources(docs)[0].collect()}
+    words: dict[str | None, int] = {}
+    for row in source_mix.mixed_passages(docs).collect():
+        words[row["source"]] = words.get(row["source"], 0) + len(row["text"].split())
+    assert words == pytest.approx(targets, rel=0.002, abs=2)
+
+
 def test_suffix_array_matches_sorting():
     rng = random.Random(1)
     for _ in range(800):
