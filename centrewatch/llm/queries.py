@@ -41,9 +41,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix to the sources' target weights takes."""
+    """What a mix to the sources' target weights takes of each document, and for which output shards."""
     documents, _, _ = mix_sources(read_corpus(spark, folder))
-    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source", "passages")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
       no block is taken more than `MOST` times.
     * Blocks and draws are joined by (source, block).
 
-    documents: key, source, size, source_size, target, taken. pieces: one row
+    documents: key, source, size, source_size, target, taken, passages (shard,
+    draw, first_word, words of each; null if none is taken). pieces: one row
     per document and draw that takes words of it, with shard, draw, cycle (the
     permutation), first_word and words. draws: source, draw, cycle, shard,
     block, block_taken (words). Null texts have size 0, a null source is
@@ -130,10 +131,11 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
               .where("_from < _to")
               .select(F.col("_id").alias(key), "shard", "draw", "cycle", (F.col("_from") - F.col("start")).alias("first_word"),
                       (F.col("_to") - F.col("_from")).alias("words")))
-    taken = pieces.groupBy(F.col(key).alias("_id")).agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy(F.col(key).alias("_id")).agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "draw", "first_word", "words"))).alias("passages"))
     documents = placed.join(taken, "_id", "left").select(
         F.col("_id").alias(key), "source", "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "passages")
     return documents, pieces, draws.drop("source_key")
 
 

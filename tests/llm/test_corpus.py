@@ -96,6 +96,14 @@ def test_mixed_passages_are_what_the_mix_takes(docs):
     assert words == taken
 
 
+def test_mix_tells_the_output_shard_of_every_passage(spark, docs, scratch, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_BLOCKS", 20)
+    docs.write.parquet(f"{scratch}/mixed/documents.parquet")
+    rows = queries.source_mixture(spark, f"{scratch}/mixed").collect()
+    assert all(sum(p["words"] for p in r["passages"] or []) == r["taken"] for r in rows)
+    assert len({p["shard"] for r in rows for p in r["passages"] or []}) > 1
+
+
 def test_small_sources_meet_their_targets_in_the_mixed_text(docs):
     targets = {r["source"]: r["target"] for r in source_mix.mix_sources(docs)[0].collect()}
     words: dict[str | None, int] = {}
