@@ -167,12 +167,12 @@ def audit_rows(
 ) -> DataFrame:
     """Audit log rows for a small table of changes, ids continuing after ``base_id``.
 
-    ``changes`` has one row per batch (never per fact), so numbering it with a
-    global window is cheap.
+    ``changes`` has one row per batch, which may be many: `prefix_offsets`
+    numbers them without a task that sees them all.
     """
-    w = Window.orderBy(*order_cols)
-    return changes.select(
-        (F.lit(base_id).cast("bigint") + F.row_number().over(w)).alias("id"),
+    numbered = prefix_offsets(changes.withColumn("_size", F.lit(1)), order_cols, "_size")
+    return numbered.select(
+        (F.lit(base_id).cast("bigint") + F.col("_offset") + 1).alias("id"),
         F.lit(action).alias("action"),
         F.lit("operations").alias("table_name"),
         F.lit(None).cast("bigint").alias("record_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from centrewatch.operators import ingest, uploads
 
 FULL = "OperatorID,Date,State,Pincode,Adult_Enrolment,Child_Enrolment,Bio_Update,Demo_Update"
@@ -116,6 +118,15 @@ def test_ingest_outcomes(spark):
     assert got[5] == ("invalid", "Read error", 0)
 
 
+def test_audit_rows_are_numbered_without_one_task_for_all(spark):
+    changes = spark.range(300).select(F.format_string("b%03d", "id").alias("batch_id"), F.col("id").alias("n"))
+    rows = ingest.audit_rows(changes, 7, F.current_timestamp(), "INSERT_BATCH", "Batch %s: %d records", "n")
+    assert {r.id: r.details for r in rows.collect()} == {8 + i: f"Batch b{i:03d}: {i} records" for i in range(300)}
+    windows = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [" in line]
+    # Only the totals of the partitions are summed in one place.
+    assert windows and all("windowspecdefinition(_p#" in line for line in windows)
+
+
 def test_prefix_offsets_match_a_running_sum(spark):
     import datetime as dt
     import random
