@@ -69,3 +69,22 @@ def row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return (placed.join(F.broadcast(starts), "_part")
             .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND((1 << _PLACE_BITS) - 1))
             .drop("_part", "_at", "_start"))
+
+
+# A group is large when it holds more than this share of all rows, so fewer
+# than 1 / _LARGE groups are, and they can always be broadcast.
+_LARGE = 1 / 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str) -> DataFrame:
+    """Add to each of ``rows`` the columns of its group; rows without a group go.
+
+    ``groups`` holds one row per group, with the number of its rows in
+    ``size``. The few large groups are broadcast to where their rows are, and
+    only rows of the others are shuffled, so no task gets a whole large group.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > total * _LARGE
+    few = groups.where(large)
+    rest = rows.join(F.broadcast(few.select(on)), on, "left_anti").join(groups.where(~large), on)
+    return rows.join(F.broadcast(few), on).unionByName(rest)

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from centrewatch.llm.bpe import decode_ids, encode_texts
 from centrewatch.llm.common import read_corpus
 from centrewatch.llm.exact_dedup import exact_duplicates, normalised
+from centrewatch.llm.jaccard import similar_documents
 from centrewatch.llm.license_scan import scan_licences, train_licences
 from centrewatch.llm.sharding import assign_shards
 from centrewatch.llm.simhash import near_duplicates
 from centrewatch.llm.source_mix import mix_sources
+from centrewatch.llm.spelling import count_words, spelling_variants
 from centrewatch.llm.suffix_dedup import remove_repeated
 from centrewatch.llm.toxicity import REJECT, ToxicityModel, score_toxicity, train_toxicity
 from centrewatch.llm.warc import page_number, read_records, write_pages
+from centrewatch.llm.whitening import deviation, whiten, whole_vectors
 from centrewatch.session import materialize, work_dir
 
 SHARDS = 24
 SHINGLE_WORDS, MOST_BITS = 3, 2  # of the near-duplicate groups
+OVERLAP_WORDS, OVERLAP_PERCENT = 4, 85  # of documents with overlapping n-grams
+VECTOR_SCALE, COMPONENTS = 256, 4  # of whitened embeddings
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ROW_OVERHEAD = 8  # bytes a row takes besides its text
 
@@ -111,3 +116,33 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated(read_corpus(spark, folder)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of seven letters or more, with the far more frequent word it is a misspelling of, if any."""
+    vocabulary = materialize(count_words(read_corpus(spark, folder)), "spelling")
+    return spelling_variants(vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, in steps of 1/256, one row each."""
+    rows = whole_vectors(read_corpus(spark, folder, "embeddings"), "embedding", VECTOR_SCALE)
+    whitened, fit = whiten(rows, "vec_id", "embedding", COMPONENTS)
+    kept = [] if fit is None else list(fit.variances)
+    whitened = materialize(whitened, "whitening")
+    pairs = [(i, j) for i in range(len(kept)) for j in range(i + 1)]
+    error = 0.0
+    if pairs:
+        covariances = whitened.where("first").agg(*[
+            F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+        error = max(abs(c - (i == j)) for c, (i, j) in zip(covariances, pairs))
+    shares = F.array(*[F.lit(float(v / fit.total)) for v in kept]).cast("array<double>")
+    apart = deviation(F.col("embedding"), fit) if fit else F.lit(None).cast("long")
+    return whitened.select("vec_id", apart.alias("deviation"), F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("_at")).alias("explained"), F.lit(float(error)).alias("identity_error"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 85% of their four-word shingles, directly or through others."""
+    return similar_documents(read_corpus(spark, folder), OVERLAP_WORDS, OVERLAP_PERCENT)
