@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centrewatch.llm.common import join_groups
 from centrewatch.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,7 +52,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     groups = materialize(
         full.groupBy("_bytes", "_hash").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1"), "exact_dedup")
-    members = full.join(groups, ["_bytes", "_hash"]).select("_id", "keep_id", "group_size")
+    members = join_groups(full, groups, ["_bytes", "_hash"], "group_size").select("_id", "keep_id", "group_size")
     return shape.select("_id").join(members, "_id", "left").select(
         F.col("_id").alias(key),
         F.coalesce("keep_id", "_id").alias("keep_id"),

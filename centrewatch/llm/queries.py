@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.llm.bpe import decode_ids, encode_texts
-from centrewatch.llm.common import read_corpus
+from centrewatch.llm.common import join_groups, read_corpus
 from centrewatch.llm.exact_dedup import exact_duplicates, normalised
 from centrewatch.llm.jaccard import similar_documents
 from centrewatch.llm.license_scan import scan_licences, train_licences
@@ -82,10 +82,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         read_records(spark, path).select(
             page_number("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"), "payload_digest",
             "record_type", page_number("refers_to").alias("refers_to"), "error"), "warc")
-    # A revisit's payload is the one it refers to.
-    sizes = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"))
-    return records.join(sizes, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "error")
+    # A revisit's payload is the one it refers to, as many others may.
+    revisits, others = records.where("record_type = 'revisit'"), records.where("record_type != 'revisit'")
+    referred = revisits.groupBy("refers_to").agg(F.count("*").alias("revisits"))
+    sizes = others.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("size"))
+    sized = join_groups(revisits, materialize(referred.join(sizes, "refers_to", "left"), "warc"), ["refers_to"], "revisits")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"]
+    return sized.withColumn("payload_bytes", F.col("size")).select(*columns).union(others.select(*columns))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centrewatch.llm.common import join_groups
 from centrewatch.llm.components import connected_components
 from centrewatch.session import materialize
 
@@ -79,7 +80,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in shared])).alias("pair", "bucket"))
     keys = materialize(keys, "simhash")
     sizes = materialize(keys.groupBy("pair", "bucket").count().where("count > 1"), "simhash")
-    met = keys.join(sizes, ["pair", "bucket"])
+    met = join_groups(keys, sizes, ["pair", "bucket"], "count")
 
     members = met.where(F.col("count") <= PAIRWISE).groupBy("pair", "bucket").agg(F.collect_list("fingerprint").alias("f"))
     pairs = F.flatten(F.transform("f", lambda a: F.transform(
@@ -111,10 +112,11 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, key: str = "do
     are ignored and an empty table gives an empty result.
     """
     prints = materialize(simhash_fingerprints(docs, shingle, key, text), "simhash")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    nodes = materialize(prints.groupBy("fingerprint").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("size")), "simhash")
     roots = materialize(connected_components(close_pairs(nodes.select("fingerprint"), max_bits)), "simhash")
     rooted = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first_id", "size", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    named = materialize(rooted.join(smallest, "root").select("fingerprint", "size", "component_id"), "simhash")
+    return join_groups(prints, named, ["fingerprint"], "size").select(F.col("id").alias(key), "fingerprint", "component_id")

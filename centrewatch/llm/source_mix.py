@@ -41,8 +41,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, growth:
     total = ranked.agg((F.sum("source_size") * growth).alias("_total"), F.sum("_weight").alias("_weights"))
     level = (F.col("_total") - F.col("_used")) / (F.col("_weights") - F.col("_weighed"))
     # The first source that isn't filled sets the level; earlier ones are full.
+    # Of sources that are full at the same level the first one counts, as in the running totals.
+    place = F.struct("_full", F.col("source").isNull().alias("last"), "source")
     found = (ranked.crossJoin(F.broadcast(total)).withColumn("_level", level)
-             .where("_level <= _full").agg(F.min_by("_level", "_full").alias("_level")))
+             .where("_level <= _full").agg(F.min_by("_level", place).alias("_level")))
     return ranked.crossJoin(F.broadcast(found)).select(
         "source", "source_size",
         F.least(F.col("source_size") * float(MOST), F.coalesce("_level", F.lit(0.0)) * F.col("_weight")).alias("target"))
@@ -115,6 +117,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
         "source", F.xxhash64("source").alias("source_key"), "draw", "cycle",
         F.pmod(F.xxhash64("source", "draw", F.lit(seed + 1)), F.lit(shards)).cast("int").alias("shard"), "block",
         F.least(whole, F.round((F.col("due") - F.col("draw")) * whole).cast("long")).alias("block_taken")).where("block_taken > 0")
+    # Written, so that the join knows how many there are.
+    draws = materialize(draws, "source_mix")
 
     def block_at(place: Column) -> Column:
         longer = F.col("longer") * (F.col("length") + 1)

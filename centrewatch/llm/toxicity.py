@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrewatch.llm.common import WORD
+from centrewatch.session import materialize
 
 WINDOW, STRIDE = 64, 48  # words; neighbouring windows overlap by 16
 HIDDEN, EMBEDDED, ATTENTION = 8, 8, 8
@@ -58,6 +59,7 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         normal = lambda *shape, scale=0.3: rng.normal(0, scale, shape).astype(np.float32)
         both, width = 2 * EMBEDDED, 2 * HIDDEN
+        self.trained = False
         self.p = {"word": normal(ROWS, EMBEDDED, scale=0.1), "char": normal(ROWS, EMBEDDED, scale=0.1),
                   "wx": normal(both, 6 * HIDDEN), "bx": np.zeros(6 * HIDDEN, np.float32),
                   "u0": normal(HIDDEN, 3 * HIDDEN), "u1": normal(HIDDEN, 3 * HIDDEN),
@@ -153,12 +155,16 @@ class ToxicityModel:
             self.p[name][:, 0] = np.clip(odds, 0, 3)
 
     def fit(self, texts: list[str], labels: list[int], epochs: int = 3, batch: int = 64, rate: float = 0.01, seed: int = 5) -> None:
-        """Train with Adam on whole texts; batches hold texts of similar length, as many of each class."""
+        """Train with Adam on whole texts; batches hold texts of similar length, as many of each class.
+
+        Texts of one class only teach nothing: the model then scores every text 0.
+        """
         rng = np.random.default_rng(seed)
         rows = [(words_of(t), y) for t, y in zip(texts, labels)]
         classes = [sorted((r for r in rows if r[1] == y and r[0]), key=lambda r: len(r[0])) for y in (0, 1)]
         if not all(classes):
-            return  # one class only: nothing to tell apart
+            return
+        self.trained = True
         self._prime(classes)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         n, done = max(map(len, classes)), 0
@@ -184,6 +190,8 @@ class ToxicityModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The highest window score of each text, 0 for a text without words."""
         scores, at = np.zeros(len(texts)), 0
+        if not self.trained:
+            return scores
         known: dict[bytes, int] = {}
         ids: list[int] = []
         spans: list[tuple[int, int, int]] = []
@@ -222,11 +230,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", samp
 
     Chosen by a hash of the key among those of up to `SAMPLE_WORDS` words, so
     the driver receives a bounded number of bounded texts and a rerun the same.
+    Only keys and word counts are shuffled to choose them.
     """
-    size = F.regexp_count("text", F.lit(WORD))
-    rows = labels.where("toxic in (0, 1)").select(key, "toxic").join(docs.select(key, "text"), key).where(size <= SAMPLE_WORDS)
-    chosen = [row for toxic in (0, 1) for row in
-              rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64(key), key).limit(sample).select("text", "toxic").collect()]
+    sizes = docs.select(key, F.regexp_count("text", F.lit(WORD)).alias("_words")).where(F.col("_words") <= SAMPLE_WORDS)
+    rows = materialize(labels.where("toxic in (0, 1)").select(key, "toxic").join(sizes.select(key), key), "toxicity")
+    order = [F.xxhash64(key), F.col(key)]
+    clean, toxic = (rows.where(F.col("toxic") == y).orderBy(*order).limit(sample) for y in (0, 1))
+    keys = materialize(clean.union(toxic), "toxicity")
+    chosen = docs.select(key, "text").join(F.broadcast(keys), key).orderBy("toxic", *order).select("text", "toxic").collect()
     model = ToxicityModel()
     model.fit([r["text"] for r in chosen], [r["toxic"] for r in chosen])
     return model

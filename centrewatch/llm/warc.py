@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrewatch.llm.common import join_groups
 from centrewatch.session import materialize
 
 SEGMENT_BYTES = 32 * 1024  # longest block of one record; the rest goes on in continuation records
@@ -89,8 +90,8 @@ def write_pages(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = materialize(pages.select("page_id", F.unhex(F.sha1(payload)).alias("digest")), "warc")
     stored = materialize(digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"), "warc")
-    revisits = materialize(digests.join(stored, "digest").where("page_id != response").select("page_id", "response"), "warc")
+                         .where("n > 1"), "warc")
+    revisits = materialize(join_groups(digests, stored, ["digest"], "n").where("page_id != response").select("page_id", "response"), "warc")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,6 +84,30 @@ def test_source_mix_reaches_targets(docs, empty):
     assert source_mix.mix_sources(empty)[0].count() == 0
 
 
+def _filled(sizes: dict, weights=(3, 1, 2)) -> dict:
+    """Targets by filling sources up and sharing what is left until none is too large."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % 3] for i, s in enumerate(names)}
+    left, open_, target = 1.5 * sum(sizes.values()), set(names), {}
+    while open_:
+        full = [s for s in open_ if left * weight[s] / sum(weight[o] for o in open_) > 2 * sizes[s]]
+        if not full:
+            return target | {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        target |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_ -= set(full)
+    return target
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 600, "b": 200, "c": 50}, {"a": 300, "b": 100, "c": 200}, {"a": 0, "b": 10, None: 5}, {"a": 7}, {"a": 0},
+    {"a": 3000, "b": 1000, "c": 2000, "d": 3000, "e": 10, None: 40}])
+def test_source_targets_equal_filling_one_by_one(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r["source"]: r["target"] for r in source_mix.source_targets(rows).collect()}
+    assert got == pytest.approx(_filled(sizes))
+
+
 def test_mixed_passages_are_what_the_mix_takes(docs):
     taken = {r["doc_id"]: r["taken"] for r in source_mix.mix_sources(docs, block_words=16)[0].collect() if r["taken"]}
     words: dict[int, int] = {}
@@ -226,6 +250,9 @@ def test_toxicity_on_held_out_texts():
     scores = model.score([t for t, _ in rows[300:]])
     assert sum((s >= 0.7) == (y == 1) for s, (_, y) in zip(scores, rows[300:])) >= 190
     assert list(model.score([None, "", " ,. "])) == [0, 0, 0]
+    untaught = toxicity.ToxicityModel()
+    untaught.fit(["grumf blatz"], [1])
+    assert list(untaught.score(["grumf blatz", "fine"])) == [0, 0]
     assert model.score([" ".join(WORDS * 400) + " grumfer blatz grumf"])[0] > 0.7
 
 
