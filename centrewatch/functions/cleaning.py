@@ -31,7 +31,8 @@ _EDGE_WHITESPACE = rf"^{_WS}+|{_WS}+$"
 # A decimal number, optionally signed, with optional fraction and exponent.
 # Forms such as NaN, inf, 12d or 0x10 do not match and count as junk.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+# One without exponent, whose whole part can be read exactly whatever its size.
+_PLAIN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
 # Characters removed from keys at ingest: ; ' " and backslash.
 INGEST_REMOVED_CHARS = r"""[;'"\\]"""
@@ -77,8 +78,8 @@ def with_numeric_parts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add the parsed parts of text columns, each cell trimmed and parsed once.
 
     For every column ``c``: ``c__num`` is its finite double value or null,
-    ``c__isint`` whether it is written as an integer, and ``c__int`` that
-    integer when it fits a bigint. The parts are added in successive
+    ``c__isint`` whether it is written without exponent, and ``c__int`` its
+    whole part when that fits a bigint. The parts are added in successive
     projections, so the trimmed text is computed once per cell however often
     the parts are used afterwards.
     """
@@ -87,13 +88,13 @@ def with_numeric_parts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     df = df.withColumns(
         {
             **{f"{c}__raw": F.when(F.col(t[c]).rlike(_DECIMAL), F.col(t[c]).try_cast("double")) for c in cols},
-            **{f"{c}__isint": F.coalesce(F.col(t[c]).rlike(_INTEGER), F.lit(False)) for c in cols},
+            **{f"{c}__isint": F.coalesce(F.col(t[c]).rlike(_PLAIN), F.lit(False)) for c in cols},
         }
     )
     df = df.withColumns(
         {
             **{f"{c}__num": F.when(F.abs(F.col(f"{c}__raw")) < F.lit(float("inf")), F.col(f"{c}__raw")) for c in cols},
-            **{f"{c}__int": F.when(F.col(f"{c}__isint"), F.col(t[c]).try_cast("bigint")) for c in cols},
+            **{f"{c}__int": F.when(F.col(f"{c}__isint"), F.substring_index(t[c], ".", 1).try_cast("bigint")) for c in cols},
         }
     )
     return df.drop(*t.values(), *[f"{c}__raw" for c in cols])

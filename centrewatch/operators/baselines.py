@@ -28,14 +28,16 @@ def _groups(group_col) -> list[str]:
     return [group_col] if isinstance(group_col, str) else list(group_col)
 
 
-def metric_histogram(df: DataFrame, group_col, metrics: Sequence[str]) -> DataFrame:
+def metric_histogram(df: DataFrame, group_col, metrics: Sequence[str], weight: str | None = None) -> DataFrame:
     """Frequency of every (group, metric, value); null values are skipped.
 
-    ``group_col`` is one column name or a list of them.
+    ``group_col`` is one column name or a list of them. ``weight`` names a
+    column that tells how many rows each row stands for.
     """
     g = _groups(group_col)
     stacked = df.select(
         *[F.col(c) for c in g],
+        (F.col(weight) if weight else F.lit(1).cast("bigint")).alias("_weight"),
         F.explode(
             F.array(
                 *[
@@ -44,11 +46,11 @@ def metric_histogram(df: DataFrame, group_col, metrics: Sequence[str]) -> DataFr
                 ]
             )
         ).alias("_mv"),
-    ).select(*g, "_mv.metric", "_mv.value")
+    ).select(*g, "_weight", "_mv.metric", "_mv.value")
     return (
         stacked.filter(F.col("value").isNotNull())
         .groupBy(*g, "metric", "value")
-        .agg(F.count("*").alias("freq"))
+        .agg(F.sum("_weight").alias("freq"))
     )
 
 
@@ -91,14 +93,15 @@ def robust_baseline(
     group_col: str = "state",
     metrics: Sequence[str] = BASELINE_METRICS,
     fence_factor: float = 1.5,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and metric: fenced mean, sample std of all values, row counts.
 
     ``robust_avg`` is the mean of values v with lower_fence <= v <= upper_fence,
     or the plain mean when none qualifies. ``std`` is null for a single row.
-    Repeated rows count each time.
+    Repeated rows count each time, and with ``weight`` as often as it says.
     """
-    hist = metric_histogram(df, group_col, metrics)
+    hist = metric_histogram(df, group_col, metrics, weight)
     fences = _fences(hist, group_col, fence_factor)
     g = _groups(group_col)
     j = hist.join(fences, [*g, "metric"])

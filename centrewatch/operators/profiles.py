@@ -107,3 +107,20 @@ def operator_pincode_spread(view: DataFrame) -> DataFrame:
         "top_pincode",
         (F.col("_top") / F.col("rows")).alias("top_share"),
     )
+
+
+def reporting_gaps(ops: DataFrame) -> DataFrame:
+    """Longest runs of days on which an operator sent no row, up to the table's last date.
+
+    Operators compare without case and outer spaces. A gap that lasts to the
+    last date of all operators has not ``resumed``. Days are counted once
+    however many rows they have, so an operator's window holds days, not rows.
+    """
+    days = ops.select(F.lower(F.trim("operator_id")).alias("operator_id"), "date").distinct()
+    last = ops.agg(F.date_add(F.max("date"), 1).alias("_end"))
+    following = F.lead("date").over(Window.partitionBy("operator_id").orderBy("date"))
+    spans = days.withColumn("_next", following).crossJoin(F.broadcast(last))
+    start, end = F.date_add("date", 1), F.date_sub(F.coalesce("_next", "_end"), 1)
+    return spans.select(
+        "operator_id", start.alias("gap_start"), end.alias("gap_end"), (F.datediff(end, start) + 1).alias("days"),
+        F.col("_next").isNotNull().alias("resumed")).where("days > 0")

@@ -42,8 +42,8 @@ log = logging.getLogger(__name__)
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
-def _pieces(df: DataFrame, partitions: int) -> DataFrame:
-    """Rows in series order, numbered, and materialised once.
+def in_series_order(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows in series order, numbered (``_pos``), and materialised once.
 
     Range bounds come from a sample whose seed changes with every execution,
     so the numbered rows must be computed exactly once: they are written as
@@ -51,8 +51,9 @@ def _pieces(df: DataFrame, partitions: int) -> DataFrame:
     lineage before the window stage. Positions and pieces are stored values,
     so every later read agrees on them.
     """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        df.repartitionByRange(partitions, *SERIES_KEY)
+        df.repartitionByRange(n, *SERIES_KEY)
         .sortWithinPartitions(*SERIES_KEY)
         .withColumn("_pos", F.monotonically_increasing_id())
     )
@@ -115,10 +116,8 @@ def rolling_bio(
     if windows[0] < 1:
         raise ValueError("window sizes must be at least 1")
     halo = windows[-1] - 1
-    spark = view.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = list(SERIES_KEY) + [value_col] + [c for c in carry if c in view.columns and c not in SERIES_KEY]
-    ordered = _pieces(view.select(*keep), n)
+    ordered = in_series_order(view.select(*keep), partitions)
     if halo > 0:
         # Bounded by 2 x partitions x (W - 1) rows, whatever the data size.
         targets = _halo_positions(ordered, halo).groupBy("_pos").agg(

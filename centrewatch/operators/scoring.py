@@ -110,20 +110,21 @@ def factor_conditions(cfg: AuditSettings = DEFAULT_SETTINGS) -> dict[str, tuple[
     }
 
 
-def state_baseline_lookup(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def state_baseline_lookup(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS, weight: str | None = None) -> DataFrame:
     """One row per state with the baselines of all four scored metrics."""
-    rb = robust_baseline(with_total_activity(view), "state", BASELINE_METRICS, cfg.fence_factor)
+    rb = robust_baseline(with_total_activity(view), "state", BASELINE_METRICS, cfg.fence_factor, weight)
     return baseline_columns(rb, "state", BASELINE_METRICS)
 
 
-def score(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Score analysis-view rows; keeps every row and adds the scoring columns.
+def with_risk(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS, weight: str | None = None) -> DataFrame:
+    """Add the scoring columns to rows of state and counts.
 
     Baselines cover exactly the rows given, so filtering before scoring
-    changes them.
+    changes them. ``weight`` names a column that tells how many facts a row
+    stands for; without it each row is one.
     """
     v = with_total_activity(view)
-    lookup = state_baseline_lookup(view, cfg)
+    lookup = state_baseline_lookup(view, cfg, weight)
     j = with_baseline(v, "state", BASELINE_METRICS, cfg.fence_factor, lookup=lookup)
     j = j.withColumns(
         {
@@ -138,7 +139,12 @@ def score(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     for p in points[1:]:
         total = total + p
     j = j.withColumn("risk_score", F.least(total, F.lit(float(cfg.max_score))))
-    j = j.withColumn("risk_level", risk_level(F.col("risk_score"), cfg))
+    return j.withColumn("risk_level", risk_level(F.col("risk_score"), cfg))
+
+
+def score(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Score analysis-view rows; keeps every row and adds the scoring columns (see `with_risk`)."""
+    j = with_risk(view, cfg)
     extras = [c for c in view.columns if c not in SCORED_COLUMNS]
     return j.select(*SCORED_COLUMNS, *extras)
 

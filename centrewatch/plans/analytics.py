@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.operators import baselines, rolling, scoring
+from centrewatch.operators import baselines, exponential, rolling, scoring
 from centrewatch.schema import BASELINE_METRICS, OUTPUT_BASELINE_METRICS
+from centrewatch.session import sized_broadcast
 from centrewatch.sources.tables import read_table
 
 SPIKE_COLUMNS = (
@@ -181,3 +182,25 @@ def spike_episodes_wide_window(spark: SparkSession, store_dir: str) -> DataFrame
 def pincode_spike_summary_wide_window(spark: SparkSession, store_dir: str) -> DataFrame:
     """How often and how badly each postal code surged against a 14-row window."""
     return pincode_spike_summary(spark, store_dir, window=14)
+
+
+def exponential_surges(
+    spark: SparkSession, store_dir: str, window: int = 30, z: float = 3.0, settings: AuditSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Surges of biometric updates against an exponentially weighted mean."""
+    return exponential.exponential_surges(facts_view(spark, store_dir), window, z, settings.spike_lift)
+
+
+def audit_case_list(
+    spark: SparkSession, store_dir: str, window: int = 14, z: float | None = None, settings: AuditSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every fact that is at high risk, a surge, or both, with its reasons.
+
+    The default window is one in which a surge can be found. Surges are few,
+    so they join the scored facts by a small table.
+    """
+    scored = scored_with_issues(spark, store_dir, settings)
+    surges = sized_broadcast(spikes(spark, store_dir, window, z, settings).select("id", "spike_severity", F.lit(True).alias("_spike")))
+    cases = scored.join(surges, "id", "left").where((F.col("risk_score") > settings.alert_score) | F.col("_spike").isNotNull())
+    return cases.select(
+        "id", "operator_id", "state", "pincode", "date", "risk_score", "issues", F.col("_spike").isNotNull().alias("is_spike"), "spike_severity")

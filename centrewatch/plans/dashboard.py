@@ -9,8 +9,17 @@ from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
 from centrewatch.operators import rolling, scoring
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import facts_view
+from centrewatch.schema import COUNT_COLUMNS
 from centrewatch.session import materialize, work_dir
-from centrewatch.sources.tables import read_table
+
+
+def _analysed(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The facts as analysis reads them, with the columns that scores and surges need.
+
+    Written once, since baselines, scores, surges and totals each read them.
+    """
+    return materialize(facts_view(spark, store_dir).select(
+        "id", "operator_id", "pincode", "state", "date", *COUNT_COLUMNS), "dashboard")
 
 
 def _per_state(scored: DataFrame, cfg: AuditSettings) -> DataFrame:
@@ -50,13 +59,13 @@ def dashboard_refresh(
     risk level distribution.
     """
     out_dir = out_dir or work_dir(spark, "dashboard")
-    view = facts_view(spark, store_dir)
+    view = _analysed(spark, store_dir)
     per_state = materialize(_per_state(scoring.score(view, settings), settings), "dashboard")
     spikes = rolling.detect_spikes(view, settings, window, z)
     spikes.select("date", "pincode", "state", "bio_update", "rolling_mean").orderBy(
         F.desc("rolling_mean"), "date", "pincode"
     ).write.mode("overwrite").parquet(f"{out_dir}/spikes")
-    ops_store.daily_volume(read_table(spark, store_dir, "operations")).write.mode("overwrite").parquet(
+    ops_store.daily_volume(view).write.mode("overwrite").parquet(
         f"{out_dir}/daily_volume"
     )
     per_state.select("state", (F.col("dev_sum") / F.col("rows")).alias("avg_deviation")).orderBy(
@@ -111,9 +120,9 @@ def daily_kpi_series(
     ).orderBy("date")
 
 
-SECTION_SUMMARY = "Overview"
-SECTION_RISKS = "Rows to audit first"
-SECTION_SPIKES = "Sharpest surges of biometric updates"
+SECTION_SCOPE = "Scope"
+SECTION_FACTS = "Facts to audit"
+SECTION_SURGES = "Surges to explain"
 
 
 def audit_report(
@@ -124,90 +133,41 @@ def audit_report(
     k: int = 10,
     settings: AuditSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The audit report's findings as ordered text lines (section, position, text).
+    """The audit report's findings as text (section, position, text), one row per finding.
 
-    Summary counts first; then the k riskiest facts with their reasons, or a
-    line saying none is critical; then the k most severe spikes when there
-    are any. Scores print with no decimals, deviations with one, ratios with
-    two, rolling means and severities with one.
+    The scope tells what was looked at and how much was found. Then come the k
+    riskiest facts, if any is at high risk, and the k most severe surges. Each
+    finding starts with what is wrong and names the fact by id and date, so
+    that an auditor can look it up. Facts are scored and surges sought once.
     """
-    view = facts_view(spark, store_dir)
-    scored = (
-        scoring.score(view, settings).select(
-            "id", "operator_id", "state", "pincode", "date", "risk_score", "deviation_score",
-            "ratio_score", "is_ghost_pattern", "bio_update", "activity_z_score", "enrol_adult", "enrol_child",
-        )
-    )
-    spikes = rolling.detect_spikes(view, settings, window, z)
-    counts = scoring.score_counts(scored, settings).crossJoin(spikes.agg(F.count("*").alias("spike_rows")))
-    summary_lines = [
-        ("%d report rows were scored", "total_rows"),
-        ("%d rows are at high risk", "high_risk_rows"),
-        ("%d rows are at medium risk", "medium_risk_rows"),
-        ("%d rows have many biometric but no demographic updates", "ghost_rows"),
-        ("%d rows are surges against their postal code's recent level", "spike_rows"),
+    view = _analysed(spark, store_dir)
+    scored = materialize(scoring.score(view, settings).select(
+        "id", "operator_id", "state", "pincode", "date", "risk_score", "deviation_score", "ratio_score", "is_ghost_pattern", "bio_update"), "audit_report")
+    surges = materialize(rolling.detect_spikes(view, settings, window, z), "audit_report")
+
+    found = scoring.score_counts(scored, settings).crossJoin(scored.agg(F.min("date").alias("first"), F.max("date").alias("last"))).crossJoin(
+        surges.agg(F.count("*").alias("spike_rows")))
+    share = 100 * F.col("high_risk_rows") / F.greatest("total_rows", F.lit(1))
+    scope = [
+        F.format_string("%d facts dated %s to %s", "total_rows", F.coalesce(F.col("first").cast("string"), F.lit("-")), F.coalesce(F.col("last").cast("string"), F.lit("-"))),
+        F.format_string("High risk: %d (%.2f%%). Medium risk: %d", "high_risk_rows", share, "medium_risk_rows"),
+        F.format_string("Ghost patterns: %d. Surges: %d", "ghost_rows", "spike_rows"),
     ]
-    summary = counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("position"), F.format_string(fmt, F.col(c)).alias("text"))
-                    for i, (fmt, c) in enumerate(summary_lines)
-                ]
-            )
-        ).alias("l")
-    ).select(F.lit(SECTION_SUMMARY).alias("section"), F.lit(1).alias("_s"), "l.position", "l.text")
+    scope_rows = found.select(F.lit(SECTION_SCOPE).alias("section"), F.posexplode(F.array(*scope)).alias("position", "text")).withColumn(
+        "position", F.col("position") + 1)
 
+    reasons = F.when(F.col("issues") == "", F.lit("Unusual activity")).otherwise(F.col("issues"))
+    dated = scored.select("id", "date")
     risks = scoring.top_risks(scored, k, settings)
-    risk_lines = risks.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    (F.col("rank") * 10 + 1).alias("position"),
-                    F.format_string("#%d operator %s in %s, postal code %d", "rank", "operator_id", "state", "pincode").alias("text"),
-                ),
-                F.struct(
-                    (F.col("rank") * 10 + 2).alias("position"),
-                    F.format_string(
-                        "scores %.0f of 100; %.1f deviations from its state's mean; adult to child ratio %.2f", "risk_score", "deviation_score", "ratio_score"
-                    ).alias("text"),
-                ),
-                F.struct(
-                    (F.col("rank") * 10 + 3).alias("position"),
-                    F.when(F.col("issues") != "", F.concat(F.lit("because of: "), F.col("issues"))).alias("text"),
-                ),
-            )
-        ).alias("l")
-    ).select(F.lit(SECTION_RISKS).alias("section"), F.lit(2).alias("_s"), "l.position", "l.text").filter(
-        F.col("text").isNotNull()
-    )
-    none_found = (
-        counts.filter(F.col("high_risk_rows") == 0)
-        .select(
-            F.lit(SECTION_RISKS).alias("section"),
-            F.lit(2).alias("_s"),
-            F.lit(1).alias("position"),
-            F.lit("No row is at high risk.").alias("text"),
-        )
-    )
-    top = rolling.top_spikes(spikes, k)
-    spike_lines = top.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    (F.col("rank") * 10 + 1).alias("position"),
-                    F.format_string(
-                        "#%d on %s, postal code %d in %s", "rank", F.date_format("date", "yyyy-MM-dd"), "pincode", "state"
-                    ).alias("text"),
-                ),
-                F.struct(
-                    (F.col("rank") * 10 + 2).alias("position"),
-                    F.format_string(
-                        "%d updates against a trailing mean of %.1f, a severity of %.1f%%", "bio_update", "rolling_mean", "spike_severity"
-                    ).alias("text"),
-                ),
-            )
-        ).alias("l")
-    ).select(F.lit(SECTION_SPIKES).alias("section"), F.lit(3).alias("_s"), "l.position", "l.text")
-    report = summary.unionByName(risk_lines).unionByName(none_found).unionByName(spike_lines)
-    return report.orderBy("_s", "position").select("section", F.col("position").cast("int").alias("position"), "text")
+    # The few top facts are found again by id for their dates.
+    fact_rows = dated.join(F.broadcast(risks), "id").select(
+        F.lit(SECTION_FACTS).alias("section"), F.col("rank").alias("position"),
+        F.format_string("%s (score %.0f): fact %d of %s, sent by %s for postal code %d, %s",
+                        reasons, "risk_score", "id", F.col("date").cast("string"), "operator_id", "pincode", "state").alias("text"))
+    times = F.try_divide(F.col("bio_update"), F.col("rolling_mean"))
+    surge_rows = rolling.top_spikes(surges, k).select(
+        F.lit(SECTION_SURGES).alias("section"), F.col("rank").alias("position"),
+        F.format_string("%.1f times the usual biometric updates (%d): fact %d of %s, postal code %d, %s",
+                        times, "bio_update", "id", F.col("date").cast("string"), "pincode", "state").alias("text"))
+    order = F.array_position(F.array(*[F.lit(s) for s in (SECTION_SCOPE, SECTION_FACTS, SECTION_SURGES)]), F.col("section"))
+    return scope_rows.union(fact_rows).union(surge_rows).orderBy(order, "position")

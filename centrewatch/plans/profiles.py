@@ -66,3 +66,8 @@ def approx_risk_score_percentiles(spark: SparkSession, store_dir: str, settings:
 def operator_pincode_spread(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per operator: postal codes and states reported under, and the main code's share."""
     return profiles.operator_pincode_spread(facts_view(spark, store_dir))
+
+
+def operator_reporting_gaps(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Periods in which an operator sent no daily report, also those that last to the end."""
+    return profiles.reporting_gaps(read_table(spark, store_dir, "operations"))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.operators import ingest, scoring, uploads
+from centrewatch.operators import ingest, repeats, scoring, uploads
 from centrewatch.operators.cleaning import ingest_clean
 from centrewatch.operators import store as ops_store
 from centrewatch.plans.analytics import score_operations
-from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, OPERATIONS_SCHEMA, REPORT_HEADERS, STORE_TABLES
-from centrewatch.session import materialize, run_timestamp, work_dir
+from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, INITIAL_PARTITION, OPERATIONS_SCHEMA, REPORT_HEADERS, STORE_TABLES
+from centrewatch.session import materialize, run_timestamp, sized_broadcast, work_dir
 from centrewatch.sources.reports import read_report_csv
-from centrewatch.sources.tables import make_current, new_version_dir, read_table, table_root
+from centrewatch.sources.tables import make_current, new_version_dir, read_table, table_path, table_root
 
 
 def _t(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -282,6 +282,34 @@ def refresh_score_cache(
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
+def _remove_batches(spark: SparkSession, store_dir: str, removed: DataFrame, out_dir: str, replace: bool) -> DataFrame:
+    """Write new versions of the store's tables without some batches; returns the audit rows this adds.
+
+    ``removed`` has batch_id and the number of its facts, deleted_records.
+    """
+    facts = _t(spark, store_dir, "operations")
+    ledger = _t(spark, store_dir, "batch_metadata")
+    cache = _t(spark, store_dir, "anomaly_cache")
+    audit = _t(spark, store_dir, "audit_log")
+    ids = sized_broadcast(removed.select("batch_id"))
+    by_batch = F.col("upload_batch_id") == F.col("batch_id")
+    run = F.coalesce(FACT_PARTITION, F.lit(INITIAL_PARTITION)) if FACT_PARTITION in facts.columns else F.lit(INITIAL_PARTITION)
+    facts.join(ids, by_batch, "left_anti").withColumn(FACT_PARTITION, run).write.mode("overwrite").partitionBy(
+        FACT_PARTITION).parquet(f"{out_dir}/operations")
+    ledger.join(ids, "batch_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/batch_metadata")
+    gone = facts.join(ids, by_batch, "left_semi").select(F.col("id").alias("operation_id"))
+    cache.join(gone, "operation_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/anomaly_cache")
+    base = audit.agg(F.max("id")).first()[0] or 0
+    log_rows = ingest.audit_rows(
+        removed, base, run_timestamp(), "DELETE_BATCH", "Deleted batch %s: %d records", "deleted_records",
+        last_id=F.lit(ingest.id_high_water(facts, audit)),
+    )
+    audit.unionByName(log_rows, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/audit_log")
+    if replace:
+        make_current(spark, store_dir, out_dir, STORE_TABLES)
+    return spark.read.parquet(f"{out_dir}/audit_log").filter(F.col("id") > F.lit(base))
+
+
 def delete_batch(
     spark: SparkSession,
     store_dir: str,
@@ -298,41 +326,46 @@ def delete_batch(
     logs 0 records.
     """
     out_dir = _version_dir(spark, store_dir, out_dir, replace, "delete_batch")
-    facts = _t(spark, store_dir, "operations")
-    ledger = _t(spark, store_dir, "batch_metadata")
-    cache = _t(spark, store_dir, "anomaly_cache")
-    audit = _t(spark, store_dir, "audit_log")
     if batch_id is None:
-        batch_id = ops_store.newest_batch_id(ledger).first()[0]
-    gone = facts.filter(F.col("upload_batch_id") == F.lit(batch_id))
-    deleted = gone.count()
-    kept = facts.filter(~F.col("upload_batch_id").eqNullSafe(F.lit(batch_id)))
-    run = F.coalesce(FACT_PARTITION, F.lit("initial")) if FACT_PARTITION in kept.columns else F.lit("initial")
-    kept = kept.withColumn(FACT_PARTITION, run)
-    kept.write.mode("overwrite").partitionBy(FACT_PARTITION).parquet(f"{out_dir}/operations")
-    ledger.filter(~F.col("batch_id").eqNullSafe(F.lit(batch_id))).write.mode("overwrite").parquet(
-        f"{out_dir}/batch_metadata"
-    )
-    cache.join(gone.select(F.col("id").alias("operation_id")), "operation_id", "left_anti").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/anomaly_cache")
-    base = audit.agg(F.max("id")).first()[0] or 0
-    mark = ingest.id_high_water(facts, audit)
+        batch_id = ops_store.newest_batch_id(_t(spark, store_dir, "batch_metadata")).first()[0]
+    deleted = _t(spark, store_dir, "operations").filter(F.col("upload_batch_id") == F.lit(batch_id)).count()
     change = spark.createDataFrame([(batch_id, deleted)], "batch_id string, deleted_records bigint")
-    log_row = ingest.audit_rows(
-        change, base, run_timestamp(), "DELETE_BATCH", "Deleted batch %s: %d records", "deleted_records",
-        last_id=F.lit(mark),
-    )
-    audit.unionByName(log_row, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/audit_log")
-    if replace:
-        make_current(spark, store_dir, out_dir, STORE_TABLES)
-    logged = spark.read.parquet(f"{out_dir}/audit_log").filter(F.col("id") == F.lit(base + 1))
-    return logged.select(
+    return _remove_batches(spark, store_dir, change, out_dir, replace).select(
         F.lit(batch_id).alias("batch_id"),
         F.regexp_extract("details", r": ([0-9]+) records$", 1).cast("bigint").alias("deleted_records"),
     )
 
 
+def purge_repeated_batches(
+    spark: SparkSession,
+    store_dir: str,
+    percent: int = 90,
+    out_dir: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Remove batches that merely repeat an earlier one, as left by uploading a report twice.
+
+    Which batches go is told by `operators.repeats.repeated_batches`; they are
+    removed as by `delete_batch`, all at once. Their facts are kept under
+    ``out_dir/removed_operations``, written before any table changes.
+    """
+    out_dir = _version_dir(spark, store_dir, out_dir, replace, "purge")
+    facts = _t(spark, store_dir, "operations")
+    found = repeats.repeated_batches(facts, percent)
+    found.write.parquet(f"{out_dir}/removed_batches")
+    found = spark.read.parquet(f"{out_dir}/removed_batches")
+    ids = sized_broadcast(found.select("batch_id"))
+    facts.join(ids, F.col("upload_batch_id") == F.col("batch_id"), "left_semi").write.parquet(f"{out_dir}/removed_operations")
+    _remove_batches(spark, store_dir, found.select("batch_id", F.col("rows").alias("deleted_records")), out_dir, replace)
+    return found
+
+
+def copy_store(spark: SparkSession, store_dir: str, dest: str) -> None:
+    """Make ``dest`` a store of its own with the same tables, which jobs may change."""
+    for name in STORE_TABLES:
+        _t(spark, store_dir, name).write.mode("errorifexists").parquet(table_path(dest, name))
+
+
 def snapshot_store(spark: SparkSession, store_dir: str, dest: str | None = None) -> DataFrame:
     """Copy the four store tables to a dated folder and report the copied rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.operators import cleaning, ingest, uploads
-from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION
+from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, INITIAL_PARTITION
 from centrewatch.session import materialize, run_timestamp, work_dir
 from centrewatch.sources import reports
 from centrewatch.sources.tables import read_table, table_root
@@ -69,22 +69,25 @@ def repeated_report_files(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def ingest_outcomes(
-    spark: SparkSession, store_dir: str, out_dir: str | None = None, lines: DataFrame | None = None
+    spark: SparkSession,
+    store_dir: str,
+    files: DataFrame,
+    lines: DataFrame,
+    out_dir: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     ledger = read_table(spark, store_dir, "batch_metadata")
     if out_dir is not None:
         earlier = _optional(spark, f"{out_dir}/batch_metadata")
         if earlier is not None:
             ledger = ledger.unionByName(earlier.select(*ledger.columns))
-    if lines is None:
-        return ingest.ingest_outcomes(_files(spark, store_dir), _lines(spark, store_dir), ledger)
-    return ingest.ingest_outcomes(_files(spark, store_dir), lines, ledger, distinct=True)
+    return ingest.ingest_outcomes(files, lines, ledger, distinct)
 
 
 def rejected_report_files(spark: SparkSession, store_dir: str) -> DataFrame:
     """Uploads that must not be ingested, with the reason, for quarantine."""
     return (
-        ingest_outcomes(spark, store_dir)
+        ingest_outcomes(spark, store_dir, _files(spark, store_dir), _lines(spark, store_dir))
         .filter(F.col("outcome").isin("invalid", "refused"))
         .select("file_id", "batch_id", "outcome", "message", "lines")
     )
@@ -102,14 +105,12 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(value or 0)
 
 
-def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every uploaded file and append the good ones to the store as batches.
+def store_files(spark: SparkSession, store_dir: str, files: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Check uploaded files and append the good ones to ``out_dir`` as batches; returns the outcome of each.
 
-    Writes under ``out_dir`` (a new folder in the shared work area when not
-    given): the new fact rows partitioned by batch, the ledger and audit rows
-    of stored batches, the quarantined files with their message, and the
-    per-file outcomes, which are returned read back. With ``out_dir`` the store
-    itself, the batches are appended to its current tables.
+    ``files`` and ``lines`` are as in the upload tables, with one row per
+    line. Written are the new fact rows, the ledger and audit rows of stored
+    batches, and the quarantined files with their message.
 
     Facts are written first, as one partition per run whose key is derived
     from the batches the run stores, with dynamic partition overwrite: a rerun
@@ -117,13 +118,6 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     instead of adding copies. The ledger rows are written after the facts,
     and a rerun refuses every batch the ledger already lists as completed.
     """
-    out_dir = out_dir or work_dir(spark, "ingest")
-    if out_dir == store_dir:
-        out_dir = table_root(spark, store_dir, "operations")
-    # Deduplicated once and written to the shared folder: validation, new rows
-    # and quarantine all read these lines, and a shuffle of every line is the
-    # dominant cost of the job.
-    lines = materialize(reports.distinct_lines(_lines(spark, store_dir)), "ingest_lines")
     facts = read_table(spark, store_dir, "operations")
     audit = read_table(spark, store_dir, "audit_log")
     earlier_facts = _optional(spark, f"{out_dir}/operations")
@@ -136,7 +130,7 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
 
     # Written, not cached: Spark computes a cached table anew when a table it
     # reads is appended to, here the ledger, which would then refuse every file.
-    outcomes = materialize(ingest_outcomes(spark, store_dir, out_dir, lines=lines), "ingest_outcomes")
+    outcomes = materialize(ingest_outcomes(spark, store_dir, files, lines, out_dir, distinct=True), "ingest_outcomes")
     now = run_timestamp()
     completed = outcomes.filter(F.col("outcome") == "completed")
     # Which file a batch came from, told before its facts are written.
@@ -144,7 +138,8 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     missing = completed
     if earlier_facts is not None:
         # A stopped run wrote these batches' facts, but not their ledger rows.
-        missing = completed.join(earlier_facts.select(F.col("upload_batch_id").alias("batch_id")).distinct(), "batch_id", "left_anti")
+        written = written_by_ingest(earlier_facts).select(F.col("upload_batch_id").alias("batch_id")).distinct()
+        missing = completed.join(written, "batch_id", "left_anti")
     key = missing.agg(ingest.run_key(missing).alias("k")).first()[0]
     new_facts = ingest.new_fact_rows(lines, missing, base_fact_id, now, distinct=True)
     (
@@ -173,12 +168,60 @@ def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None
     lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
         "append"
     ).parquet(f"{out_dir}/quarantine/lines")
+    return outcomes
+
+
+def written_by_ingest(facts: DataFrame) -> DataFrame:
+    """Stored facts that an ingest run wrote; a store may hold older ones."""
+    return facts.where(F.col(FACT_PARTITION) != INITIAL_PARTITION) if FACT_PARTITION in facts.columns else facts.limit(0)
+
+
+def _distinct_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The uploaded lines without redelivered copies.
+
+    Written once to the shared folder: validation, new rows and quarantine all
+    read these lines, and a shuffle of every line is the dominant cost of an
+    ingest.
+    """
+    return materialize(reports.distinct_lines(_lines(spark, store_dir)), "ingest_lines")
+
+
+def ingest_report_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every uploaded file and append the good ones to the store as batches, as `store_files` does.
+
+    Writes under ``out_dir`` (a new folder in the shared work area when not
+    given), also the outcome per file, which is returned read back. With
+    ``out_dir`` the store itself, the batches are appended to its current
+    tables.
+    """
+    out_dir = out_dir or work_dir(spark, "ingest")
+    if out_dir == store_dir:
+        out_dir = table_root(spark, store_dir, "operations")
+    outcomes = store_files(spark, store_dir, _files(spark, store_dir), _distinct_lines(spark, store_dir), out_dir)
     outcomes.select("file_id", "batch_id", "outcome", "message", "records_inserted").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/outcomes")
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 
+def ingest_csv_reports(spark: SparkSession, store_dir: str, folder: str, uploads: DataFrame) -> DataFrame:
+    """Take uploaded CSV files to stored facts; returns the facts this run added to the store.
+
+    ``uploads`` has one row per file below ``folder``: file_id, path (as in
+    Spark's ``_metadata.file_path``), batch_id, file_name and uploaded_at.
+    Each file that passes the upload check and whose batch id is new becomes a
+    batch of the store, with ledger and audit row; the others go to quarantine
+    with their message (see `store_files`, also for a rerun after a stop).
+    """
+    files, lines = reports.read_csv_uploads(spark, folder, uploads)
+    out_dir = table_root(spark, store_dir, "operations")
+    outcomes = store_files(spark, store_dir, files, lines, out_dir)
+    added = outcomes.filter(F.col("outcome") == "completed").select(F.col("batch_id").alias("upload_batch_id"))
+    facts = written_by_ingest(read_table(spark, store_dir, "operations"))
+    return facts.join(added, "upload_batch_id", "left_semi").select(
+        "upload_batch_id", "operator_id", "pincode", "state", "date", "enrol_adult", "enrol_child", "bio_update", "demo_update")
+
+
 def upload_quality_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per upload day: files, files passing the check, lines and cells needing repair."""
     tz = spark.conf.get("spark.sql.session.timeZone")

@@ -49,6 +49,8 @@ STORE_TABLES = ("operations", "batch_metadata", "audit_log", "anomaly_cache")
 # per run, however many batches the run stored. A run's key is derived from
 # the batches it stores, so rerunning it after a stop rewrites its own folder.
 FACT_PARTITION = "ingest_run"
+# The partition of facts that a store held before any run was told apart.
+INITIAL_PARTITION = "initial"
 
 OPERATIONS_SCHEMA = T.StructType(
     [

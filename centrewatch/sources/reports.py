@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from centrewatch.schema import HEADER_TO_COLUMN, REPORT_HEADERS
+from centrewatch.session import materialize, sized_broadcast
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -84,3 +85,40 @@ def read_report_csv(
         schema = StructType([StructField(c, StringType()) for c in columns])
         frames.append(reader.schema(schema).csv(same).select(*cells, F.col("_metadata.file_path").alias("source_file")))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, header) of every file below ``folder`` that has a line, its quotes removed."""
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"))
+    # A large file is read in several blocks; the first line is in the first.
+    first = lines.where("_start = 0").groupBy("path").agg(F.min_by("value", "_at").alias("header"))
+    return first.withColumn("header", F.regexp_replace("header", "[\"\\r\ufeff]", ""))
+
+
+def read_csv_uploads(spark: SparkSession, folder: str, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """CSV files below ``folder`` as (files, lines), in the form of the upload tables.
+
+    ``uploads`` names the files by ``path``; its columns and ``header`` (null
+    for a file without a byte) make up files. All files are read in one job,
+    however their columns are ordered: cells are first taken by position, then
+    picked by the file's own header. Every cell is text as written, an empty
+    one null. Quoted cells may hold commas, doubled quotes and line breaks.
+    Files that ``uploads`` does not name are ignored.
+    """
+    files = materialize(uploads.join(_first_lines(spark, folder), "path", "left"), "csv_files")
+    names = F.split("header", ",", -1)
+    width = files.agg(F.max(F.size(names))).first()[0] or 1
+    reader = spark.read.option("recursiveFileLookup", True).option("header", True).option("multiLine", True)
+    rows = reader.option("escape", '"').option("lineSep", "\n").schema(", ".join(f"c{i} string" for i in range(max(width, 1)))).csv(folder)
+    # Written once, since the numbers depend on how files are dealt to tasks.
+    # A file is read by one task, so its rows have consecutive numbers.
+    rows = materialize(rows.select(
+        F.col("_metadata.file_path").alias("path"), F.array(*rows.columns).alias("_cells"),
+        F.monotonically_increasing_id().alias("_at")), "csv_rows")
+    firsts = rows.groupBy("path").agg(F.min("_at").alias("_first"))
+    known = sized_broadcast(files.join(firsts, "path").select("path", "file_id", names.alias("_names"), "_first"))
+    lines = rows.join(known, "path").select("file_id", (F.col("_at") - F.col("_first") + 1).alias("line_no"), *[
+        F.nullif(F.get("_cells", F.array_position("_names", h).cast("int") - 1), F.lit("")).alias(h) for h in REPORT_HEADERS])
+    return files, materialize(lines, "csv_lines")

@@ -70,6 +70,47 @@ def _series_key() -> F.Column:
     return F.struct("date", "state", "id")
 
 
+def update_spike_alerts(
+    df: DataFrame, batch_id: int, out_dir: str, window: int, z: float | None, settings: AuditSettings
+) -> None:
+    """Store a micro-batch's facts and write the surge alerts that hold with them.
+
+    A new row, late or not, changes the frames of its own series only from
+    its position on. Each micro-batch therefore recomputes, per touched postal
+    code, the rows from its earliest new row onwards, with the W-1 rows before
+    that as context; alerts before that point are kept. Picking the W-1
+    context rows is a top-(W-1) per postal code, which Spark limits within
+    each task before shuffling, so a large series costs W-1 rows per task.
+    """
+    spark = df.sparkSession
+    facts_root, alerts_root = f"{out_dir}/facts", f"{out_dir}/alerts"
+    write_batch_part(df, facts_root, batch_id)
+    facts = read_parts(spark, facts_root).filter(F.col(VERSION_COL) <= batch_id).drop(VERSION_COL)
+    starts = sized_broadcast(df.groupBy("pincode").agg(F.min(_series_key()).alias("_from")))
+    touched = facts.join(starts, "pincode")
+    later = touched.filter(_series_key() >= F.col("_from")).withColumn("_new", F.lit(True))
+    newest_first = Window.partitionBy("pincode").orderBy(F.desc("date"), F.desc("state"), F.desc("id"))
+    context = (
+        touched.filter(_series_key() < F.col("_from"))
+        .withColumn("_r", F.row_number().over(newest_first))
+        .filter(F.col("_r") < window)
+        .drop("_r")
+        .withColumn("_new", F.lit(False))
+    )
+    rows = later.unionByName(context).drop("_from")
+    fresh = rolling.detect_spikes(rows, settings, window, z, carry=("operator_id", "_new")).filter(F.col("_new"))
+    fresh = fresh.select(*SPIKE_ALERT_COLUMNS, "state")
+    previous = latest_version(spark, alerts_root, batch_id)
+    if previous is not None:
+        kept = (
+            previous.join(starts, "pincode", "left")
+            .filter(F.col("_from").isNull() | (_series_key() < F.col("_from")))
+            .drop("_from")
+        )
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
+    write_version(fresh, alerts_root, batch_id)
+
+
 def run_spike_alerts(
     spark: SparkSession,
     facts_source: str,
@@ -79,54 +120,11 @@ def run_spike_alerts(
     settings: AuditSettings = DEFAULT_SETTINGS,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Surge alerts kept equal to a batch detection as facts arrive.
-
-    A new row, late or not, changes the frames of its own series only from
-    its position on. Each micro-batch therefore recomputes, per touched postal
-    code, the rows from its earliest new row onwards, with the W-1 rows before
-    that as context; alerts before that point are kept. Picking the W-1
-    context rows is a top-(W-1) per postal code, which Spark limits within
-    each task before shuffling, so a large series costs W-1 rows per task.
-    """
+    """Surge alerts kept equal to a batch detection as facts arrive."""
     size = settings.spike_window if window is None else window
-    facts_root = f"{out_dir}/facts"
-    alerts_root = f"{out_dir}/alerts"
     stream = scoring.analysis_view(table_stream(spark, facts_source, max_files))
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch_part(df, facts_root, batch_id)
-        facts = read_parts(spark, facts_root).filter(F.col(VERSION_COL) <= batch_id).drop(VERSION_COL)
-        starts = sized_broadcast(df.groupBy("pincode").agg(F.min(_series_key()).alias("_from")))
-        touched = facts.join(starts, "pincode")
-        later = touched.filter(_series_key() >= F.col("_from")).withColumn("_new", F.lit(True))
-        newest_first = Window.partitionBy("pincode").orderBy(F.desc("date"), F.desc("state"), F.desc("id"))
-        context = (
-            touched.filter(_series_key() < F.col("_from"))
-            .withColumn("_r", F.row_number().over(newest_first))
-            .filter(F.col("_r") < size)
-            .drop("_r")
-            .withColumn("_new", F.lit(False))
-        )
-        rows = later.unionByName(context).drop("_from")
-        fresh = rolling.detect_spikes(rows, settings, size, z, carry=("operator_id", "_new")).filter(F.col("_new"))
-        fresh = fresh.select(*SPIKE_ALERT_COLUMNS, "state")
-        previous = read_parts(spark, alerts_root)
-        if previous is not None:
-            before = previous.filter(F.col(VERSION_COL) < batch_id)
-            newest = before.agg(F.max(VERSION_COL)).first()[0]
-            if newest is not None:
-                kept = (
-                    before.filter(F.col(VERSION_COL) == newest)
-                    .drop(VERSION_COL)
-                    .join(starts, "pincode", "left")
-                    .filter(F.col("_from").isNull() | (_series_key() < F.col("_from")))
-                    .drop("_from")
-                )
-                fresh = kept.select(*fresh.columns).unionByName(fresh)
-        write_version(fresh, alerts_root, batch_id)
-
-    run_to_end(stream, on_batch, f"{out_dir}/_checkpoint")
-    latest = latest_version(spark, alerts_root)
+    run_to_end(stream, lambda df, batch_id: update_spike_alerts(df, batch_id, out_dir, size, z, settings), f"{out_dir}/_checkpoint")
+    latest = latest_version(spark, f"{out_dir}/alerts")
     if latest is None:
         # No alert was ever raised: an empty result with the alert columns.
         empty = rolling.detect_spikes(stream.sparkSession.read.parquet(facts_source).transform(scoring.analysis_view).limit(0), settings, size, z)

@@ -16,14 +16,12 @@ from centrewatch.sources.reports import distinct_lines
 from centrewatch.sources.tables import read_table
 from centrewatch.streaming.common import (
     VERSION_COL,
-    latest_version,
     newest_per_key,
     read_parts,
     run_to_end,
     store_source,
     table_stream,
     write_batch_part,
-    write_version,
 )
 
 
@@ -192,6 +190,10 @@ class LineIngest:
                 earlier = stored.filter(F.col(VERSION_COL) != F.lit(batch_id)).select("file_id", "line_no")
                 facts = facts.join(earlier, ["file_id", "line_no"], "left_anti").select(*facts.columns)
             write_batch_part(facts, self._path("operations"), batch_id)
+            written = read_parts(self.spark, self._path("operations")).filter(F.col(VERSION_COL) == F.lit(batch_id))
+            totals = written.groupBy("file_id", "date").agg(
+                F.sum("bio_update").alias("bio_update"), F.sum("enrol_adult").alias("enrol_adult"))
+            write_batch_part(totals, self._path("daily_volume"), batch_id)
             ledger_rows = ingest.ledger_rows(completed, now).select(*BATCH_METADATA_SCHEMA.names)
             write_batch_part(ledger_rows, self._path("batch_metadata"), batch_id)
             audit_base = self._max_written("audit_log", "id", self.audit_base, batch_id)
@@ -221,11 +223,15 @@ class LineIngest:
             return
         last = int(seen.agg(F.max(VERSION_COL)).first()[0])
         # A partition id above every micro-batch id, for the closing step.
-        self.close(last + CLOSING, None)
+        closing = last + CLOSING
+        judged = read_parts(self.spark, self._path("judged"))
+        # Judgements are what a step writes last: with these, nothing arrived since it ended.
+        if judged is None or judged.filter(F.col(VERSION_COL) == F.lit(closing)).isEmpty():
+            self.close(closing, None)
 
-    def stored(self) -> DataFrame | None:
-        """Stored rows of the files whose latest judgement let them in."""
-        rows = read_parts(self.spark, self._path("operations"))
+    def stored(self, table: str = "operations") -> DataFrame | None:
+        """Rows of a table (stored facts or their daily totals) of the files whose latest judgement let them in."""
+        rows = read_parts(self.spark, self._path(table))
         if rows is None:
             return None
         # A step's order: after its micro-batch, and a closing step after that.
@@ -240,6 +246,15 @@ STORED_LINE_COLUMNS = (
 )
 
 
+def _ingest(
+    spark: SparkSession, store_dir: str, lines_source: str, out_dir: str, settle: _dt.timedelta, max_files: int | None
+) -> LineIngest:
+    job = LineIngest(spark, store_dir, out_dir, settle)
+    run_to_end(table_stream(spark, lines_source, max_files), job.on_batch, f"{out_dir}/_checkpoint")
+    job.finish()
+    return job
+
+
 def run_line_ingest(
     spark: SparkSession,
     store_dir: str,
@@ -249,10 +264,7 @@ def run_line_ingest(
     max_files: int | None = None,
 ) -> DataFrame:
     """Ingest report lines continuously; returns the stored rows with their source line."""
-    job = LineIngest(spark, store_dir, out_dir, settle)
-    run_to_end(table_stream(spark, lines_source, max_files), job.on_batch, f"{out_dir}/_checkpoint")
-    job.finish()
-    stored = job.stored()
+    stored = _ingest(spark, store_dir, lines_source, out_dir, settle, max_files).stored()
     if stored is None:
         empty = ingest_clean_lines(read_table(spark, store_dir, "report_lines")).limit(0)
         return empty.withColumn("upload_batch_id", F.lit(None).cast("string")).select(*STORED_LINE_COLUMNS)
@@ -265,29 +277,29 @@ def stream_ingest_report_lines(spark: SparkSession, store_dir: str, out_dir: str
     return run_line_ingest(spark, store_dir, store_source(store_dir, "report_lines"), out_dir)
 
 
-def run_daily_volume(spark: SparkSession, facts_source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Daily totals maintained by a streaming aggregation over stored facts.
+def run_daily_volume(
+    spark: SparkSession,
+    store_dir: str,
+    lines_source: str,
+    out_dir: str,
+    settle: _dt.timedelta = _dt.timedelta(days=1),
+    max_files: int | None = None,
+) -> DataFrame:
+    """Daily totals of the rows the line ingest stores, kept up to date as it runs.
 
-    Totals per activity date live in the state store; late rows add to their
-    own date whenever they arrive, and nothing is dropped.
+    Each step of the ingest adds the totals of what it stores, per file and
+    date, as its own partition, so a retried step counts once and a rerun
+    adds nothing. Late rows count for their own date, and the totals of a file
+    that late lines make invalid leave with it.
     """
-    facts = table_stream(spark, facts_source, max_files)
-    totals = facts.groupBy("date").agg(
-        F.sum("bio_update").alias("bio_update"), F.sum("enrol_adult").alias("enrol_adult")
-    )
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_version(df, f"{out_dir}/daily_volume", batch_id)
-
-    run_to_end(totals, on_batch, f"{out_dir}/_checkpoint_volume", mode="complete")
-    result = latest_version(spark, f"{out_dir}/daily_volume")
-    return result.select(
-        "date", F.col("bio_update").cast("bigint"), F.col("enrol_adult").cast("bigint")
-    ).orderBy("date")
+    totals = _ingest(spark, store_dir, lines_source, out_dir, settle, max_files).stored("daily_volume")
+    if totals is None:
+        return spark.createDataFrame([], "date date, bio_update bigint, enrol_adult bigint")
+    return totals.groupBy("date").agg(
+        F.sum("bio_update").alias("bio_update"), F.sum("enrol_adult").alias("enrol_adult")).orderBy("date")
 
 
 def stream_daily_volume(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily volume of the lines the streaming ingest stores, kept up to date."""
     out_dir = out_dir or work_dir(spark, "stream_daily_volume")
-    run_line_ingest(spark, store_dir, store_source(store_dir, "report_lines"), out_dir)
-    return run_daily_volume(spark, f"{out_dir}/operations", out_dir)
+    return run_daily_volume(spark, store_dir, store_source(store_dir, "report_lines"), out_dir)

@@ -15,11 +15,11 @@ JOBS = {
         "score_operations", "iqr_fences", "robust_baseline", "with_state_baseline", "risk_distribution", "issue_tags",
         "top_risks", "state_deviation_index", "risk_factor_counts", "rolling_bio_stats", "detect_spikes",
         "detect_spikes_wide_window", "top_spikes", "spike_episodes", "pincode_spike_summary",
-        "spike_window_sensitivity")},
+        "spike_window_sensitivity", "audit_case_list")},
     **{n: getattr(dashboard, n) for n in ("audit_summary", "dashboard_refresh", "daily_kpi_series")},
     **{n: getattr(profiles, n) for n in (
         "operator_risk_profile", "pincode_risk_profile", "state_daily_risk_trend", "repeat_high_risk_operators",
-        "ghost_pattern_hotspots", "monthly_state_baseline", "operator_pincode_spread")},
+        "ghost_pattern_hotspots", "monthly_state_baseline", "operator_pincode_spread", "operator_reporting_gaps")},
     **{n: getattr(store, n) for n in (
         "fetch_operations", "batch_info", "list_batches", "table_stats", "daily_volume", "cached_anomalies",
         "batch_reconciliation", "audit_log_reconciliation", "cache_orphans", "cache_staleness", "duplicate_fact_rows",

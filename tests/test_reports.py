@@ -55,7 +55,7 @@ def test_heavy_pincodes_cover_every_heavy_code(spark, sf001):
     grand = totals.sum()
     heavy = set(totals[totals > 0.01 * grand].index)
     assert heavy <= set(out)
-    assert set(totals.sort_values(ascending=False).index[:20]) <= set(out) or len(out) >= 20
+    assert len(out) >= 20 and totals[list(out)].min() >= totals.drop(list(out)).max()
     for code, value in out.items():
         assert abs(value - totals[code]) <= 0.001 * grand
 
@@ -108,16 +108,16 @@ def test_dashboard_tables(spark, sf001, scratch):
     assert spark.read.parquet(os.path.join(out, "daily_volume")).count() == store.daily_volume(spark, sf001).count()
 
 
-def test_audit_report_lines(spark, sf001):
-    lines = dashboard.audit_report(spark, sf001, window=14).collect()
+def test_audit_report_findings(spark, sf001):
+    rows = dashboard.audit_report(spark, sf001, window=14).collect()
     summary = dashboard.audit_summary(spark, sf001, window=14).first()
-    sections = [r.section for r in lines]
-    assert sections == sorted(sections, key=[dashboard.SECTION_SUMMARY, dashboard.SECTION_RISKS, dashboard.SECTION_SPIKES].index)
-    texts = [r.text for r in lines]
-    assert texts[0] == f"{summary.total_rows} report rows were scored"
-    assert texts[4].startswith(f"{summary.spike_rows} rows are surges")
-    top = analytics.top_risks(spark, sf001).orderBy("rank").first()
-    assert texts[5].startswith(f"#1 operator {top.operator_id} in {top.state}, postal code {top.pincode}")
-    assert sum(1 for r in lines if r.section == dashboard.SECTION_SPIKES) == 20
+    found = {s: [r.text for r in rows if r.section == s] for s in (dashboard.SECTION_SCOPE, dashboard.SECTION_FACTS, dashboard.SECTION_SURGES)}
+    assert [r.text for r in rows] == sum(found.values(), [])
+    scope, facts, surges = found.values()
+    assert scope[0].startswith(f"{summary.total_rows} facts") and scope[1].startswith(f"High risk: {summary.high_risk_rows} (")
+    assert scope[2] == f"Ghost patterns: {summary.ghost_rows}. Surges: {summary.spike_rows}"
+    for texts, top in ((facts, analytics.top_risks(spark, sf001)), (surges, analytics.top_spikes(spark, sf001, window=14))):
+        ids = [r.id for r in top.orderBy("rank").collect()]
+        assert len(ids) == 10 and all(f": fact {i} of 2025-" in text for i, text in zip(ids, texts, strict=True))
     quiet = dashboard.audit_report(spark, sf001).collect()
-    assert not any(r.section == dashboard.SECTION_SPIKES for r in quiet)
+    assert not any(r.section == dashboard.SECTION_SURGES for r in quiet)

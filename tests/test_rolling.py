@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from centrewatch.config import AuditSettings
-from centrewatch.operators import rolling
+from centrewatch.operators import exponential, rolling
 
 VIEW_COLS = "id bigint, pincode bigint, date date, state string, operator_id string, bio_update bigint"
 
@@ -126,3 +126,26 @@ def test_lookups_follow_rows_added_from_outside(spark, scratch):
     assert total() == 3
     spark.range(4).write.parquet(f"{scratch}/t/b.parquet")
     assert total() == 7
+
+
+@pytest.mark.parametrize("window, partitions", [(30, 5), (30, 1), (2, 3), (8, 2)])
+def test_exponential_mean_equals_a_loop(spark, window, partitions):
+    rng = random.Random(window)
+    long = [rng.choice([0, 3, 10, 11, 900]) if i % 50 else 4000 for i in range(2100)]
+    wanted = {}
+    for pincode, values in ((1, long), (2, [7] * 900 + [70]), (3, [5])):
+        a, mean, variance = 2 / (window + 1), values[0], 0.0
+        for i, x in enumerate(values):
+            if i:
+                d = x - mean
+                mean, variance = mean + a * d, (1 - a) * (variance + a * d * d)
+            wanted[pincode, i + 1] = (mean, math.sqrt(variance) or 1.0)
+    view = series(spark, long).union(series(spark, [7] * 900 + [70], 2)).union(series(spark, [5], 3))
+    got = {(r.pincode, r.id): (r.exp_mean, r.exp_std) for r in exponential.exponential_stats(view, window, partitions).collect()}
+    assert got.keys() == wanted.keys()
+    for key, (mean, std) in wanted.items():
+        assert got[key] == pytest.approx((mean, std), rel=1e-9), key
+    surges = exponential.exponential_surges(view, window, 3.0, partitions=partitions)
+    expected = {(p, i) for (p, i), (m, s) in wanted.items() for x in [long[i - 1] if p == 1 else 70 if i == 901 else 7 if p == 2 else 5]
+                if (x - m) / s > 3 and x > 1.5 * m}
+    assert {(r.pincode, r.id) for r in surges.collect()} == expected and bool(expected) == (window == 30)

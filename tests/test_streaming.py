@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from centrewatch.operators import cleaning, ingest, rolling, scoring, uploads
 from centrewatch.sources.tables import read_table
-from centrewatch.streaming import alerts, uploads as stream_uploads
+from centrewatch.plans import dashboard
+from centrewatch.streaming import alerts, dashboard as stream_dashboard, uploads as stream_uploads
 from centrewatch.streaming.common import latest_version, write_version
 from tests.compare import first_difference, spark_rows
 
@@ -81,11 +82,27 @@ def test_line_ingest_survives_a_restart(spark, sf0001, scratch):
     ids = read_table(spark, out, "operations").select("id")
     assert ids.distinct().count() == ids.count()
 
-    volume = stream_uploads.run_daily_volume(spark, os.path.join(out, "operations"), out, max_files=1)
+    volume = stream_uploads.run_daily_volume(spark, sf0001, os.path.join(landing, "*"), out)
     expected = want.groupBy("date").agg(
         F.sum("bio_update").cast("bigint").alias("bio_update"), F.sum("enrol_adult").cast("bigint").alias("enrol_adult")
     )
     same(volume, expected)
+    # Running again without new lines counts nothing twice.
+    same(stream_uploads.run_daily_volume(spark, sf0001, os.path.join(landing, "*"), out), expected)
+
+
+def test_daily_volume_loses_files_that_late_lines_make_invalid(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/report_lines.parquet")
+    landing, out = os.path.join(scratch, "volume"), os.path.join(scratch, "volume_out")
+    lines.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    before = stream_uploads.run_daily_volume(spark, sf0001, os.path.join(landing, "*"), out).agg(F.sum("enrol_adult")).first()[0]
+    stored = read_table(spark, out, "operations").groupBy("file_id").agg(F.sum("enrol_adult").alias("n"))
+    file_id, n = stored.orderBy(F.desc("n")).first()
+    # Made up for the test: a line without a state makes its file invalid.
+    bad = lines.filter(F.col("file_id") == file_id).limit(1).withColumns({"line_no": F.lit(10**6).cast("bigint"), "State": F.lit(None).cast("string")})
+    bad.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    after = stream_uploads.run_daily_volume(spark, sf0001, os.path.join(landing, "*"), out).agg(F.sum("enrol_adult")).first()[0]
+    assert n > 0 and after == before - n
 
 
 @pytest.fixture(scope="module")
@@ -153,8 +170,8 @@ def test_a_withdrawn_alert_disappears(spark, sf0001, scratch):
     schema = read_table(spark, sf0001, "operations").schema
     landing, out = os.path.join(scratch, "facts"), os.path.join(scratch, "alerts")
 
-    def land(name, rows):
-        values = {"operator_id": "OP1", "pincode": "110001", "state": "Goa", "enrol_child": 0, "demo_update": 0,
+    def land(name, rows, pincode="110001"):
+        values = {"operator_id": "OP1", "pincode": pincode, "state": "Goa", "enrol_child": 0, "demo_update": 0,
                   "upload_batch_id": "b", "created_at": dt.datetime(2025, 3, 1)}
         filled = [values | {"id": i, "bio_update": n, "enrol_adult": n, "date": dt.date(2025, 1, 1 + day)} for i, n, day in rows]
         spark.createDataFrame([tuple(r[f.name] for f in schema) for r in filled], schema).coalesce(1).write.parquet(os.path.join(landing, name))
@@ -164,3 +181,30 @@ def test_a_withdrawn_alert_disappears(spark, sf0001, scratch):
     # Late rows make the outlier an ordinary value.
     land("b", [(100 + i, 880 + i, 18) for i in range(30)])
     assert alerts.run_spike_alerts(spark, os.path.join(landing, "*"), out, window=14).filter("id = 19").count() == 0
+    # And stays away when rows of another postal code follow.
+    values = [(900 + i, 10 + i % 2, i) for i in range(5)]
+    land("c", values, pincode="560001")
+    assert alerts.run_spike_alerts(spark, os.path.join(landing, "*"), out, window=14).filter("id = 19").count() == 0
+
+
+def test_headlines_follow_facts_in_any_order(spark, sf001, fact_chunks, scratch):
+    out = os.path.join(scratch, "headlines")
+    landing = os.path.join(scratch, "arriving")
+    chunks = sorted(os.listdir(fact_chunks[:-1]))
+    os.makedirs(landing)
+    # The newest facts come first, and one chunk is delivered again after a restart.
+    for i, chunk in enumerate([chunks[3], chunks[0]]):
+        os.symlink(os.path.join(fact_chunks[:-1], chunk), os.path.join(landing, str(i)))
+    first = stream_dashboard.run_dashboard(spark, os.path.join(landing, "*"), out, window=14, max_files=1).first()
+    read_table(spark, fact_chunks[:-2], chunks[0]).write.parquet(os.path.join(landing, "2"))
+    for i, chunk in enumerate([chunks[2], chunks[1]]):
+        os.symlink(os.path.join(fact_chunks[:-1], chunk), os.path.join(landing, str(3 + i)))
+    got = stream_dashboard.run_dashboard(spark, os.path.join(landing, "*"), out, window=14)
+    want = dashboard.dashboard_refresh(spark, sf001, window=14)
+    assert want.first()["spike_rows"] > 0 and 0 < first["total_rows"] < want.first()["total_rows"]
+    same(got, want)
+
+
+def test_headlines_of_no_facts_are_zero(spark, sf0001, scratch):
+    read_table(spark, sf0001, "operations").limit(0).write.parquet(f"{scratch}/none/a")
+    assert tuple(stream_dashboard.run_dashboard(spark, f"{scratch}/none/*", f"{scratch}/out").first()) == (0, 0, 0, 0)
