@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrewatch.llm.common import join_groups, running_totals
-from centrewatch.llm.components import connected_components
+from centrewatch.operators.components import connected_components
 from centrewatch.session import materialize, sized_broadcast
 
 # A block of the matrix holds documents up to this weight: their n-grams, and

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrewatch.llm.common import join_groups
-from centrewatch.llm.components import connected_components
+from centrewatch.operators.components import connected_components
 from centrewatch.session import materialize
 
 SEED = 42
