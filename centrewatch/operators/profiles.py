@@ -124,3 +124,20 @@ def reporting_gaps(ops: DataFrame) -> DataFrame:
     return spans.select(
         "operator_id", start.alias("gap_start"), end.alias("gap_end"), (F.datediff(end, start) + 1).alias("days"),
         F.col("_next").isNotNull().alias("resumed")).where("days > 0")
+
+
+def daily_volume_outliers(view: DataFrame, window: int = 14, z: float = 3.0, lift: float = 1.5) -> DataFrame:
+    """Days on which an operator's activity is far above its own mean over the last ``window`` reported days.
+
+    Activity is summed per operator and date first, so a window holds at most
+    one row per day.
+    """
+    activity = F.sum(F.col("enrol_adult") + F.col("enrol_child") + F.col("bio_update"))
+    days = view.groupBy("operator_id", "date").agg(activity.alias("activity"))
+    trailing = Window.partitionBy("operator_id").orderBy("date").rowsBetween(1 - window, 0)
+    std = F.stddev_samp("activity").over(trailing)
+    days = days.withColumns({
+        "trailing_mean": F.avg("activity").over(trailing),
+        "trailing_std": F.coalesce(F.nullif(std, F.lit(0.0)), F.lit(1.0))})
+    days = days.withColumn("z_score", (F.col("activity") - F.col("trailing_mean")) / F.col("trailing_std"))
+    return days.where((F.col("z_score") > z) & (F.col("activity") > lift * F.col("trailing_mean")))

@@ -17,7 +17,7 @@ from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
 from centrewatch.operators import ingest, repeats, scoring, uploads
 from centrewatch.operators.cleaning import ingest_clean
 from centrewatch.operators import store as ops_store
-from centrewatch.plans.analytics import score_operations
+from centrewatch.plans.analytics import facts_view, score_operations
 from centrewatch.schema import BATCH_METADATA_SCHEMA, FACT_PARTITION, INITIAL_PARTITION, OPERATIONS_SCHEMA, REPORT_HEADERS, STORE_TABLES
 from centrewatch.session import materialize, run_timestamp, sized_broadcast, work_dir
 from centrewatch.sources.reports import read_report_csv
@@ -282,6 +282,31 @@ def refresh_score_cache(
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
+def rescore_changed_states(
+    spark: SparkSession,
+    store_dir: str,
+    out_dir: str | None = None,
+    settings: AuditSettings = DEFAULT_SETTINGS,
+    replace: bool = False,
+) -> DataFrame:
+    """Bring the score cache up to date by scoring only states that have facts without a cached score.
+
+    A state's baseline depends on its own facts alone, so all other entries
+    hold and are kept as they are. Returns the facts that are new or whose
+    risk_score changed: id, state, old_score, risk_score, risk_level. The
+    updated cache is written as by `upsert_scores`; a run that stops before
+    that leaves the old one, from which the next run starts again.
+    """
+    view = facts_view(spark, store_dir)
+    cached = _t(spark, store_dir, "anomaly_cache").select(F.col("operation_id").alias("id"), F.col("risk_score").alias("old_score"))
+    touched = view.select("id", "state").join(cached, "id", "left_anti").select("state").distinct()
+    scored = scoring.score(view.join(sized_broadcast(touched), "state", "left_semi"), settings)
+    fresh = materialize(scored.select("id", "state", "risk_score", "risk_level", "deviation_score", "is_ghost_pattern"), "rescored")
+    upsert_scores(spark, store_dir, fresh.withColumnRenamed("id", "operation_id"), out_dir, replace)
+    changed = ~F.col("old_score").eqNullSafe(F.col("risk_score"))
+    return fresh.join(cached, "id", "left").where(changed).select("id", "state", "old_score", "risk_score", "risk_level")
+
+
 def _remove_batches(spark: SparkSession, store_dir: str, removed: DataFrame, out_dir: str, replace: bool) -> DataFrame:
     """Write new versions of the store's tables without some batches; returns the audit rows this adds.
 

@@ -19,7 +19,8 @@ JOBS = {
     **{n: getattr(dashboard, n) for n in ("audit_summary", "dashboard_refresh", "daily_kpi_series")},
     **{n: getattr(profiles, n) for n in (
         "operator_risk_profile", "pincode_risk_profile", "state_daily_risk_trend", "repeat_high_risk_operators",
-        "ghost_pattern_hotspots", "monthly_state_baseline", "operator_pincode_spread", "operator_reporting_gaps")},
+        "ghost_pattern_hotspots", "monthly_state_baseline", "operator_pincode_spread", "operator_reporting_gaps",
+        "operator_daily_volume_outliers")},
     **{n: getattr(store, n) for n in (
         "fetch_operations", "batch_info", "list_batches", "table_stats", "daily_volume", "cached_anomalies",
         "batch_reconciliation", "audit_log_reconciliation", "cache_orphans", "cache_staleness", "duplicate_fact_rows",

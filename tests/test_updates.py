@@ -183,3 +183,26 @@ def test_purge_removes_repeated_batches_once(spark, repeated_store, scratch):
         f"Deleted batch {b}: {n} records" for b, n in removed.items())
     assert store.purge_repeated_batches(spark, folder, replace=True).count() == 0
     assert list(CONTENT_COLUMNS) == list(STORED_COLUMNS)
+
+
+def test_new_facts_change_scores_of_their_states_only(spark, sf0001, scratch):
+    from centrewatch.operators import scoring
+
+    ops = read_table(spark, sf0001, "operations")
+    states = [r[0] for r in scoring.analysis_view(ops).groupBy("state").count().orderBy(F.desc("count")).limit(2).collect()]
+    new = (F.col("id") % 3 == 0) & F.col("state").isin(states)
+    folder = f"{scratch}/scored"
+    ops.write.parquet(f"{folder}/operations.parquet")
+    before = scoring.score_operations(ops.where(~new)).select(
+        F.col("id").alias("operation_id"), "risk_score", "risk_level", "deviation_score", "is_ghost_pattern",
+        F.lit(dt.datetime(2020, 1, 1)).alias("calculated_at"))
+    before.write.parquet(f"{folder}/anomaly_cache.parquet")
+    old = {r.operation_id: r.risk_score for r in before.collect()}
+    want = {r.id: (r.state, r.risk_score) for r in scoring.score_operations(ops).collect()}
+
+    got = {r.id: (r.state, r.old_score, r.risk_score) for r in store.rescore_changed_states(spark, folder, replace=True).collect()}
+    assert got == {i: (state, old.get(i), score) for i, (state, score) in want.items() if old.get(i) != score}
+    cache = {r.operation_id: r for r in read_table(spark, folder, "anomaly_cache").collect()}
+    assert {i: r.risk_score for i, r in cache.items()} == {i: score for i, (_, score) in want.items()}
+    assert all((r.calculated_at.year == 2020) == (want[i][0] not in states) for i, r in cache.items())
+    assert store.rescore_changed_states(spark, folder, replace=True).count() == 0
