@@ -13,19 +13,39 @@ from pyspark.sql import functions as F
 from centrewatch.llm.toxicity import words_of
 from centrewatch.session import materialize
 
-# Notices as the licences' own texts recommend them, by family.
+# Notices as the licences' own texts recommend them, by family. Braces mark the
+# words that name the licence: related licences differ in these alone.
 NOTICES = {
-    "Apache": ["Licensed under the Apache License, Version 2.0.",
-               "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
-    "MIT": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
-    "BSD": ["Released under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "Apache": ["Licensed under the {Apache License}, Version 2.0.",
+               "Licensed under the {Apache License}, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+               "SPDX-License-{Identifier: Apache}"],
+    "MIT": ["Released under the {MIT License}.", "This project is licensed under the terms of the {MIT license}.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+            "SPDX-License-{Identifier: MIT}"],
+    "BSD": ["Released under the {BSD 3-Clause} License.", "Released under the {BSD 2-Clause} License.",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+            "SPDX-License-{Identifier: BSD}"],
+    "ISC": ["Released under the {ISC License}.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+            "SPDX-License-{Identifier: ISC}"],
+    "GPL": ["This work is licensed under the {GNU General Public License}, version 3.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License}.",
+            "SPDX-License-{Identifier: GPL}"],
+    "LGPL": ["This work is licensed under the {GNU Lesser General Public License}, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the {GNU Lesser General Public License}.",
+             "SPDX-License-{Identifier: LGPL}"],
+    "AGPL": ["This work is licensed under the {GNU Affero General Public License}, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU Affero General Public License}.",
+             "SPDX-License-{Identifier: AGPL}"],
+    "MPL": ["This Source Code Form is subject to the terms of the {Mozilla Public License}, v. 2.0.", "SPDX-License-{Identifier: MPL}"],
+    "CC BY": ["Licensed under {CC BY 4}.0.", "This work is licensed under a Creative Commons {Attribution 4}.0 International License.",
+              "SPDX-License-{Identifier: CC-BY-4}.0"],
+    "CC BY-NC": ["Licensed under {CC BY-NC 4}.0.", "This work is licensed under a Creative Commons {Attribution-NonCommercial 4}.0 International License.",
+                 "SPDX-License-{Identifier: CC-BY-NC-4}.0"],
+    "CC BY-SA": ["Licensed under {CC BY-SA 4}.0.", "This work is licensed under a Creative Commons {Attribution-ShareAlike 4}.0 International License.",
+                 "SPDX-License-{Identifier: CC-BY-SA-4}.0"],
+    "CC BY-ND": ["Licensed under {CC BY-ND 4}.0.", "This work is licensed under a Creative Commons {Attribution-NoDerivatives 4}.0 International License.",
+                 "SPDX-License-{Identifier: CC-BY-ND-4}.0"],
 }
 FAMILIES = sorted(NOTICES)
 GRAM = 3  # longest word n-gram used as a feature
@@ -42,6 +62,11 @@ def _pairs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(words, words[1:]))
 
 
+def _name(notice: str) -> list[bytes]:
+    """The words between a notice's braces."""
+    return words_of(notice[notice.find("{"):notice.find("}")]) if "{" in notice else []
+
+
 class LicenceModel:
     """Multinomial logistic regression over the word n-grams of known notices.
 
@@ -52,19 +77,20 @@ class LicenceModel:
     def __init__(self, background: list[str], seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
         self.notices = {family: [_pairs(words_of(t)) for t in texts] for family, texts in NOTICES.items()}
+        self.names = {family: [_pairs(_name(t)) for t in texts] for family, texts in NOTICES.items()}
         self.holders: dict[tuple[bytes, ...], list[tuple[str, int]]] = {}  # of each word pair: family and place in its list
         for family, known in self.notices.items():
             for n, notice in enumerate(known):
                 for pair in notice:
                     self.holders.setdefault(pair, []).append((family, n))
-        notices = [(k, words_of(t)) for k, family in enumerate(FAMILIES) for t in NOTICES[family]]
-        self.features = {g: i for i, g in enumerate(sorted(set().union(*[_grams(w) for _, w in notices])))}
-        plain = [w for w in map(words_of, background) if w and self.confirm(w)[1] < 0.3] or [[b"text"]]
+        notices = [(k, words_of(t), set(_name(t))) for k, family in enumerate(FAMILIES) for t in NOTICES[family]]
+        self.features = {g: i for i, g in enumerate(sorted(set().union(*[_grams(w) for _, w, _ in notices])))}
+        plain = [w for w in map(words_of, background) if w and self.confirm(w) < 0.3] or [[b"text"]]
         rows, classes = [], []
-        for k, words in notices:
+        for k, words, name in notices:
             for _ in range(_VARIANTS):
-                # A notice as found in texts: a few words lost, other words before and after.
-                kept = [w for w in words if rng.random() > 0.08]
+                # A notice as found in texts: a few words lost, but not its name, other words before and after.
+                kept = [w for w in words if w in name or rng.random() > 0.08]
                 around = plain[rng.integers(len(plain))][:rng.integers(0, 12)]
                 rows.append(around + kept + around[::-1])
                 classes.append(k)
@@ -93,11 +119,11 @@ class LicenceModel:
         e = np.exp(logits - logits.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
-    def confirm(self, words: list[bytes], family: str | None = None) -> tuple[str | None, float]:
-        """The family whose notice has the largest part of its word pairs among ``words``."""
+    def confirm(self, words: list[bytes], family: str | None = None) -> float:
+        """The largest part of a notice's word pairs among ``words``; a ``family``'s notice must be there with its name."""
         pairs = _pairs(words)
-        return max(((name, len(pairs & notice) / len(notice)) for name, notices in self.notices.items()
-                    if family in (None, name) for notice in notices), key=lambda x: x[1])
+        return max((len(pairs & notice) / len(notice) for name, notices in self.notices.items() if family in (None, name)
+                    for notice, named in zip(notices, self.names[name]) if family is None or named <= pairs), default=0.0)
 
     def classify(self, words: list[bytes]) -> tuple[str, float, float] | None:
         """(family, probability, part of the notice found), or None if it is no known notice."""
@@ -111,7 +137,7 @@ class LicenceModel:
         probability = float(e[k] / e.sum())
         if k == len(FAMILIES) or probability < self.threshold:
             return None
-        _, part = self.confirm(words, FAMILIES[k])
+        part = self.confirm(words, FAMILIES[k])
         return (FAMILIES[k], probability, part) if part >= CONFIRMED else None
 
     def find(self, text: str) -> list[tuple[str, float, float]]:

@@ -76,7 +76,9 @@ class _Bins:
     """Runs waiting to be sent to their bins."""
 
     def __init__(self, n_bins: int) -> None:
-        self.n_bins, self.size, self.blocks = n_bins, 0, []
+        self.n_bins, self.size = n_bins, 0
+        # Only bins that have runs, so the work doesn't grow with the number of bins.
+        self.parts: dict[int, list[tuple[dict[str, np.ndarray], np.ndarray]]] = {}
 
     def add(self, texts: list[tuple[int, int, bytes]]) -> None:
         data = np.frombuffer(b"".join(t for _, _, t in texts), np.uint8)
@@ -103,21 +105,21 @@ class _Bins:
         gathered = data[np.arange(length.sum()) + np.repeat(start - before, length)]
         values = {"doc": doc[order], "start": at[order], "count": count[order],
                   "offset": np.where(covered[order], 255, anchor[order] - start)}
-        edges = np.searchsorted(bins[order], np.arange(self.n_bins + 1))
-        self.blocks.append((values, gathered, edges, np.append(before, length.sum())))
+        names, first = np.unique(bins[order], return_index=True)
+        byte = np.append(before, length.sum())
+        for name, i, j in zip(names.tolist(), first, np.append(first[1:], len(bins))):
+            self.parts.setdefault(name, []).append(({k: v[i:j] for k, v in values.items()}, gathered[byte[i]:byte[j]]))
         self.size += len(data)
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         names, packed = [], []
-        for b in range(self.n_bins):
-            parts = [(v, g[byte[e[b]]:byte[e[b + 1]]], slice(e[b], e[b + 1])) for v, g, e, byte in self.blocks if e[b] < e[b + 1]]
-            if parts:
-                n = int(sum(s.stop - s.start for _, _, s in parts))
-                columns = [np.concatenate([v[name][s] for v, _, s in parts]).astype(kind).tobytes() for name, kind in _FIELDS]
-                names.append(b)
-                packed.append(pack(b"".join([n.to_bytes(8, "little"), *columns, *[g.tobytes() for _, g, _ in parts]])))
-        self.size, self.blocks = 0, []
+        for name, parts in sorted(self.parts.items()):
+            n = sum(len(values["doc"]) for values, _ in parts)
+            columns = [np.concatenate([values[field] for values, _ in parts]).astype(kind).tobytes() for field, kind in _FIELDS]
+            names.append(name)
+            packed.append(pack(b"".join([n.to_bytes(8, "little"), *columns, *[text.tobytes() for _, text in parts]])))
+        self.size, self.parts = 0, {}
         if names:
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(packed, pa.binary())], ["bin", "runs"])
 

@@ -281,6 +281,20 @@ def test_licence_notices_in_wrapped_text(spark, docs):
         assert [found[i]["notices"] for i in range(len(texts))] == [len(x) for x in texts.values()]
 
 
+def test_related_licences_are_told_apart(spark, docs):
+    gnu = "This {} is free software; you can redistribute it and/or modify it\nunder the terms of the GNU {} as published by"
+    texts = {gnu.format("library", "Lesser General Public License"): "LGPL", gnu.format("program", "Affero General Public License"): "AGPL",
+             gnu.format("program", "General Public License"): "GPL", "This work is licensed under the GNU Free Documentation License, version 3.": None,
+             "Licensed under CC BY-SA 4.0.": "CC BY-SA", "Licensed under CC BY-ND 4.0.": "CC BY-ND", "Licensed under CC BY 4.0.": "CC BY",
+             "Licensed under CC BY-XY 4.0.": None, "Released under the BSD 2-Clause License.": "BSD", "Released under the ISC License.": "ISC",
+             "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": "CC BY-SA",
+             "# SPDX-License-Identifier: Apache-2.0": "Apache", "// SPDX-License-Identifier: LGPL-3.0-only": "LGPL",
+             "SPDX-License-Identifier: CC-BY-SA-4.0": "CC BY-SA", "SPDX-License-Identifier: Unlicense": None}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _by_id(license_scan.scan_licences(rows, license_scan.train_licences(docs)))
+    assert {t: found[i]["families"] for i, t in enumerate(texts)} == {t: [x] if x else [] for t, x in texts.items()}
+
+
 def test_pipeline_stages_keep_columns(spark, sf0001):
     kept = corpus_pipeline.drop_exact_copies(spark, queries.read_corpus(spark, sf0001), sf0001)
     assert kept.select(F.sha2("text", 256)).distinct().count() == kept.count()
