@@ -5,12 +5,14 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -186,6 +188,29 @@ def test_near_duplicates_match_brute_force(spark, docs, empty, monkeypatch, pair
     assert simhash.near_duplicates(empty, 3, 2).count() == 0
 
 
+def test_simhash_fingerprint_is_the_majority_of_each_bit():
+    for text in filter(None, _texts()[:20]):
+        words = text.lower().split()
+        runs = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+        hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) == want
+
+
+def test_fingerprints_select_the_rightmost_minimum_of_every_window(docs):
+    rows = docs.select("text", winnowing.winnow(F.col("text")).alias("selected"), F.transform(
+        F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words")).collect()
+    for row in rows:
+        place = lambda x: (1 << 28) - 1 - (x & (1 << 28) - 1)
+        chosen = {place(x): x >> 28 for x in row["selected"]}
+        grams = max(len(row["words"]) - 4, min(len(row["words"]), 1))
+        # Every window of four grams holds a chosen one, and equal grams have equal hashes.
+        assert all(any(i + j in chosen for j in range(4)) for i in range(grams - 3)) and (not grams or chosen)
+        known: dict[tuple, int] = {}
+        for i, h in chosen.items():
+            assert known.setdefault(tuple(row["words"][i:i + 5]), h) == h
+
+
 def test_shared_words_share_a_fingerprint(docs):
     rows = docs.withColumn("f", winnowing.gram_hashes(winnowing.winnow(F.col("text"))))
     prints = {r["doc_id"]: set(r["f"]) for r in rows.collect()}
@@ -236,6 +261,30 @@ def test_archives_give_pages_back(spark, scratch):
         warc.unchunked(b"5\r\nab")
 
 
+def test_archived_pages_equal_a_plain_count(spark, scratch):
+    htmls = [None, "", "a", "b", "a", "a", "é" * 40000, "b", "c"]
+    spark.createDataFrame([(i, "u", h) for i, h in enumerate(htmls)], "page_id long, url string, html string").write.parquet(f"{scratch}/p/pages.parquet")
+    want = {}
+    for i, html in enumerate(htmls):
+        payload = (html or "").encode()
+        last = max(j for j, other in enumerate(htmls) if (other or "") == (html or ""))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want[i] = (len(payload), digest, "response" if i == last else "revisit", None if i == last else last)
+    rows = queries.archived_pages(spark, f"{scratch}/p").collect()
+    assert {r["page_id"]: (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in rows} == want
+
+
+def test_empty_tables_give_empty_results(spark, docs, empty, vocabulary, scratch):
+    assert toxicity.score_toxicity(empty, toxicity.train_toxicity(empty, empty.selectExpr("doc_id", "1 AS toxic"))).count() == 0
+    assert license_scan.scan_licences(empty, license_scan.train_licences(empty)).count() == 0
+    assert bpe.decode_ids(bpe.encode_texts(empty, vocabulary), vocabulary).count() == 0
+    assert empty.select(winnowing.winnow(F.col("text"))).count() == 0
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/none/pages.parquet")
+    assert queries.archived_pages(spark, f"{scratch}/none").count() == 0
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_to_weights, corpus_pipeline.tokenize):
+        assert stage(spark, empty, scratch).count() == 0
+
+
 def test_toxicity_on_held_out_texts():
     # "grumf" and "blatz" stand for insults; endings vary, as in real texts.
     rng = random.Random(2)
