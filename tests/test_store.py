@@ -242,3 +242,17 @@ def test_cached_scores_come_highest_first(spark):
     ).selectExpr("*", "'High' risk_level", "1D deviation_score", "false is_ghost_pattern", "current_timestamp() calculated_at")
     found = store_ops.cached_anomalies(facts, cache).collect()
     assert [(r["id"], r["operator_id"], r["risk_score"]) for r in found] == [(2, "OP2", 95.0), (4, "OP4", 95.0), (1, "OP1", 70.0)]
+
+
+def test_listings_are_in_order(spark, sf0001):
+    facts = read_table(spark, sf0001, "operations").toPandas()
+    order = lambda rows: sorted(rows, key=lambda r: (r.date, r.state.encode(), r.id))
+    everything = order(facts.itertuples())
+    middle = everything[len(everything) // 2]
+    got = store.fetch_operations(spark, sf0001, limit=25).collect()
+    assert [r.id for r in got] == [r.id for r in everything[:25]]
+    bounded = store.fetch_operations(spark, sf0001, str(middle.date), middle.date, state=middle.state, operator_id="").collect()
+    assert [r.id for r in bounded] == [r.id for r in everything if r.date == middle.date and r.state == middle.state]
+    uploads = [r.upload_timestamp for r in store.list_batches(spark, sf0001).collect()]
+    dated = [t for t in uploads if t is not None]
+    assert dated == sorted(dated, reverse=True) and uploads[:len(dated)] == dated
