@@ -73,6 +73,32 @@ def cached_anomalies(spark: SparkSession, store_dir: str, min_risk_score: float
     )
 
 
+def write_by_id(df: DataFrame, key: str, name: str, path: str, buckets: int) -> DataFrame:
+    """Write rows as a table of ``buckets`` files by ``key``, each sorted, and read it back.
+
+    Tables written so with equal ``buckets`` are joined on their keys without
+    moving a row. The session's catalog has to know the table under ``name``.
+    """
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def bucketed_score_join(
+    spark: SparkSession, store_dir: str, min_risk_score: float = 70, buckets: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """As `cached_anomalies`, over facts and scores that are first stored in buckets by id.
+
+    Worth it where the same tables are joined often: the shuffle is paid once,
+    when they are written.
+    """
+    out_dir = out_dir or work_dir(spark, "by_id")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = out_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    facts = write_by_id(_t(spark, store_dir, "operations"), "id", f"facts_{run}", f"{out_dir}/facts", buckets)
+    scores = write_by_id(_t(spark, store_dir, "anomaly_cache"), "operation_id", f"scores_{run}", f"{out_dir}/scores", buckets)
+    return ops_store.cached_anomalies(facts, scores.hint("merge"), min_risk_score)
+
+
 def batch_reconciliation(spark: SparkSession, store_dir: str) -> DataFrame:
     """Recorded against stored rows per batch id."""
     return ops_store.batch_reconciliation(_t(spark, store_dir, "batch_metadata"), _t(spark, store_dir, "operations"))

@@ -59,3 +59,10 @@ def test_rolling_window_is_split_into_pieces(spark, sf0001):
 def test_quartiles_are_exact_aggregates(spark, sf0001):
     plan = plan_of(analytics.iqr_fences(spark, sf0001))
     assert "percentile(" in plan and "percentile_approx" not in plan
+
+
+def test_tables_stored_by_id_join_without_a_shuffle(spark, sf0001, scratch):
+    joined = store.bucketed_score_join(spark, sf0001, buckets=4, out_dir=f"{scratch}/by_id_test")
+    _, _, below = plan_of(joined).partition("SortMergeJoin")
+    assert "Scan parquet" in below and "Exchange" not in below
+    assert joined.collect() == store.cached_anomalies(spark, sf0001).collect()
