@@ -25,6 +25,7 @@ NOISE = 31  # every so many-th pair of document and word loses a letter
 # Letters are hashed to this many symbols. Fewer make smaller neighbourhoods,
 # more let fewer different words share a reduced word.
 SYMBOLS = 8
+FILTER_BITS = 27  # of the bitmap of reduced words, 16 MB
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CELLS = 1 << 18  # letters of reduced words handled at a time
@@ -117,13 +118,13 @@ def _add_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("shape", pa.array(shapes.view(np.int64)))
 
 
-def _near_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, symbols in _rows(batch.column("reduced")):
-            own = shape(symbols)
-            for near in neighbours(symbols):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(own, near.shape[1]).view(np.int64)), pa.array(near.ravel().view(np.int64))], ["shape", "near"])
+def _occupied(words: DataFrame) -> np.ndarray:
+    """A bitmap of the shapes that occur, by their upper `FILTER_BITS` bits; its size is the same for any vocabulary."""
+    bits = words.select(F.shiftrightunsigned("shape", 64 - FILTER_BITS).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -132,17 +133,30 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     Letters are hashed to a few symbols. An edit of a word is at most one edit
     of its reduced word, so the full one-edit neighbourhoods of the reduced
     words, joined with the reduced words themselves, bring all such pairs
-    together; the words then decide.
+    together; the words then decide. Most of a neighbourhood are no words, and a
+    bitmap keeps nearly all of these from being shuffled.
     """
     symbols = "".join(str(ord(letter) % SYMBOLS) for letter in LETTERS)
     words = vocabulary.select("word", "n", F.translate("word", LETTERS, symbols).alias("reduced"))
     words = materialize(words.mapInArrow(_add_shapes, "word string, n long, reduced string, shape long"), "spelling")
-    reduced = words.select("reduced").distinct()
-    near = reduced.mapInArrow(_near_shapes, "shape long, near long")
+    occupied = words.sparkSession.sparkContext.broadcast(_occupied(words))
+
+    def near_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = occupied.value
+        for batch in batches:
+            for _, symbols in _rows(batch.column("reduced")):
+                own = shape(symbols)
+                for near in neighbours(symbols):
+                    bit = near >> np.uint64(64 - FILTER_BITS)
+                    row, place = np.nonzero(bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own[row].view(np.int64)), pa.array(near[row, place].view(np.int64))], ["shape", "near"])
+
+    near = words.select("reduced").distinct().mapInArrow(near_shapes, "shape long, near long")
     met = near.join(words.select(F.col("shape").alias("near")).distinct(), "near", "left_semi").distinct()
     others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("shape").alias("near"))
     one_edit = (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    return met.join(words, "shape").join(others, "near").where(one_edit).select("word", "n", "other", "other_n")
+    return met.join(others, "near").join(words, "shape").where(one_edit).select("word", "n", "other", "other_n")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
