@@ -101,7 +101,11 @@ def robust_baseline(
     or the plain mean when none qualifies. ``std`` is null for a single row.
     Repeated rows count each time, and with ``weight`` as often as it says.
     """
-    hist = metric_histogram(df, group_col, metrics, weight)
+    return histogram_baseline(metric_histogram(df, group_col, metrics, weight), group_col, fence_factor)
+
+
+def histogram_baseline(hist: DataFrame, group_col, fence_factor: float = 1.5) -> DataFrame:
+    """`robust_baseline` of values given by their frequencies, as `metric_histogram` gives them."""
     fences = _fences(hist, group_col, fence_factor)
     g = _groups(group_col)
     j = hist.join(fences, [*g, "metric"])

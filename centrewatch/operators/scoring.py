@@ -116,15 +116,18 @@ def state_baseline_lookup(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS
     return baseline_columns(rb, "state", BASELINE_METRICS)
 
 
-def with_risk(view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS, weight: str | None = None) -> DataFrame:
+def with_risk(
+    view: DataFrame, cfg: AuditSettings = DEFAULT_SETTINGS, weight: str | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """Add the scoring columns to rows of state and counts.
 
     Baselines cover exactly the rows given, so filtering before scoring
     changes them. ``weight`` names a column that tells how many facts a row
-    stands for; without it each row is one.
+    stands for; without it each row is one. ``lookup`` gives other baselines.
     """
     v = with_total_activity(view)
-    lookup = state_baseline_lookup(view, cfg, weight)
+    if lookup is None:
+        lookup = state_baseline_lookup(view, cfg, weight)
     j = with_baseline(v, "state", BASELINE_METRICS, cfg.fence_factor, lookup=lookup)
     j = j.withColumns(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
-from centrewatch.operators import baselines, exponential, rolling, scoring
+from centrewatch.operators import baselines, exponential, history, rolling, scoring
 from centrewatch.schema import BASELINE_METRICS, OUTPUT_BASELINE_METRICS
 from centrewatch.session import sized_broadcast
 from centrewatch.sources.tables import read_table
@@ -204,3 +204,11 @@ def audit_case_list(
     cases = scored.join(surges, "id", "left").where((F.col("risk_score") > settings.alert_score) | F.col("_spike").isNotNull())
     return cases.select(
         "id", "operator_id", "state", "pincode", "date", "risk_score", "issues", F.col("_spike").isNotNull().alias("is_spike"), "spike_severity")
+
+
+def risk_score_at_arrival(spark: SparkSession, store_dir: str, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every fact's score as it stood on the day it was stored, beside its score today."""
+    view = facts_view(spark, store_dir)
+    at_arrival = history.score_at_arrival(view, spark.conf.get("spark.sql.session.timeZone"), settings)
+    today = scoring.score(view, settings).select("id", F.col("risk_score").alias("current_score"))
+    return at_arrival.join(today, "id")

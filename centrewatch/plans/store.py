@@ -308,6 +308,41 @@ def refresh_score_cache(
     return spark.read.parquet(f"{out_dir}/anomaly_cache")
 
 
+def repair_store(spark: SparkSession, store_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """Bring the ledger and the score cache into agreement with the stored facts.
+
+    Every batch with facts gets a 'completed' ledger row without an error and
+    with their number; a ledger row without facts keeps its status and counts
+    0. Scores of facts that are gone leave the cache. Returns the ledger rows
+    that were added or changed: batch_id, old_status, old_count, new_status,
+    new_count. With ``replace`` the store uses both repaired tables, which
+    become current together, once they are written.
+    """
+    out_dir = _version_dir(spark, store_dir, out_dir, replace, "repair")
+    facts = _t(spark, store_dir, "operations")
+    ledger = _t(spark, store_dir, "batch_metadata").withColumn("_old", F.lit(True))
+    stored = facts.groupBy(F.col("upload_batch_id").alias("batch_id")).agg(F.count("*").alias("_stored"))
+    has_facts = F.col("_stored").isNotNull()
+    judged = materialize(ledger.join(stored, "batch_id", "full").withColumns({
+        "new_status": F.when(has_facts, F.lit("completed")).otherwise(F.col("status")),
+        "new_count": F.coalesce("_stored", F.lit(0).cast("bigint")),
+        "new_error": F.when(~has_facts, F.col("error_message")),
+    }), "repair")
+    judged.select(
+        "batch_id", "upload_timestamp", F.col("new_count").alias("record_count"), "file_name",
+        F.col("new_status").alias("status"), F.col("new_error").alias("error_message"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/batch_metadata")
+    cache = _t(spark, store_dir, "anomaly_cache")
+    cache.join(facts.select(F.col("id").alias("operation_id")), "operation_id", "left_semi").write.mode("overwrite").parquet(
+        f"{out_dir}/anomaly_cache")
+    if replace:
+        make_current(spark, store_dir, out_dir, ("batch_metadata", "anomaly_cache"))
+    same = (F.col("status").eqNullSafe(F.col("new_status")) & F.col("record_count").eqNullSafe(F.col("new_count"))
+            & F.col("error_message").eqNullSafe(F.col("new_error")))
+    return judged.where(F.col("_old").isNull() | ~same).select(
+        "batch_id", F.col("status").alias("old_status"), F.col("record_count").alias("old_count"), "new_status", "new_count")
+
+
 def rescore_changed_states(
     spark: SparkSession,
     store_dir: str,

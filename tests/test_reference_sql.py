@@ -24,7 +24,8 @@ JOBS = {
     **{n: getattr(store, n) for n in (
         "fetch_operations", "batch_info", "list_batches", "table_stats", "daily_volume", "cached_anomalies",
         "batch_reconciliation", "audit_log_reconciliation", "cache_orphans", "cache_staleness", "duplicate_fact_rows",
-        "pincode_state_conflicts", "late_row_profile", "export_scored_operations", "snapshot_store", "delete_batch")},
+        "pincode_state_conflicts", "late_row_profile", "export_scored_operations", "snapshot_store", "delete_batch",
+        "repair_store")},
     **{n: getattr(uploads, n) for n in (
         "read_reports", "validate_report", "missing_headers", "ingest_clean_lines", "sanitize_report_lines",
         "quality_counts", "upload_profile", "preview_uploads", "repeated_report_files", "rejected_report_files",

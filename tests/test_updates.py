@@ -206,3 +206,31 @@ def test_new_facts_change_scores_of_their_states_only(spark, sf0001, scratch):
     assert {i: r.risk_score for i, r in cache.items()} == {i: score for i, (_, score) in want.items()}
     assert all((r.calculated_at.year == 2020) == (want[i][0] not in states) for i, r in cache.items())
     assert store.rescore_changed_states(spark, folder, replace=True).count() == 0
+
+
+def test_a_repaired_store_agrees_with_its_facts(spark, sf001, scratch):
+    folder = f"{scratch}/repair"
+    store.copy_store(spark, sf001, folder)
+    assert store.repair_store(spark, folder, replace=True).count() > 0
+    assert store.batch_reconciliation(spark, folder).where("verdict != 'ok'").count() == 0
+    assert store.cache_orphans(spark, folder).count() == 0
+    assert store.repair_store(spark, folder, replace=True).count() == 0
+    assert read_table(spark, folder, "operations").count() == read_table(spark, sf001, "operations").count()
+
+
+def test_scores_at_arrival_equal_scoring_day_by_day(spark, sf0001, scratch):
+    from centrewatch.operators import scoring
+    from centrewatch.plans import analytics
+
+    day = F.when(F.col("id") % 11 > 0, F.date_add(F.lit("2025-03-01"), (F.col("id") % 4).cast("int")).cast("timestamp"))
+    ops = read_table(spark, sf0001, "operations").withColumn("created_at", day)
+    ops.write.parquet(f"{scratch}/days/operations.parquet")
+    got = {r.id: (r.arrival_date, r.arrival_score, r.current_score) for r in analytics.risk_score_at_arrival(spark, f"{scratch}/days").collect()}
+    today = {r.id: r.risk_score for r in scoring.score_operations(ops).select("id", "risk_score").collect()}
+    want = {}
+    for last in (None, *(dt.date(2025, 3, 1 + i) for i in range(4))):
+        until = F.col("created_at").isNull() if last is None else F.col("created_at").isNull() | (F.to_date("created_at") <= F.lit(last))
+        for r in scoring.score_operations(ops.where(until)).select("id", "created_at", "risk_score").collect():
+            if (r.created_at and r.created_at.date()) == last:
+                want[r.id] = (last, r.risk_score, today[r.id])
+    assert got == want
