@@ -106,7 +106,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", seed:
     chunks = targets.where("draws > 0").select(
         "source", "blocks", "draws", "due", "length", "longer",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("draws") - 1) / _CHUNK))).alias("_chunk"))
-    draws = chunks.repartition("source", "_chunk").select(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = chunks.repartition(tasks, "source", "_chunk").select(
         "source", "blocks", "due", "length", "longer", F.explode(F.sequence(
             F.col("_chunk") * _CHUNK, F.least(F.col("draws"), (F.col("_chunk") + 1) * _CHUNK) - 1)).alias("draw"))
     draws = draws.withColumn("cycle", F.floor(F.col("draw") / F.col("blocks")))
