@@ -206,8 +206,9 @@ def _passages(words: list[bytes], at: list[int], size: int) -> list[tuple[int, i
 def train_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = PARAGRAPHS) -> LicenceModel:
     """Train with at most ``sample`` short documents, chosen by a hash of the key, as background."""
     order = [F.xxhash64(key), F.col(key)]
-    keys = materialize(docs.where(F.length(text) <= 2000).select(key).orderBy(*order).limit(sample // 2), "licences")
-    rows = docs.select(key, text).join(F.broadcast(keys), key).orderBy(*order).select(text).collect()
+    docs = docs.select(key, text).where(F.length(text) <= 2000)
+    keys = materialize(docs.select(key).orderBy(*order).limit(sample // 2), "licences")
+    rows = docs.join(F.broadcast(keys), key).orderBy(*order).select(text).collect()
     return LicenceModel([p for row in rows for p in row[0].split("\n")][:sample])
 
 
