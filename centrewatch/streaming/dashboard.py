@@ -83,9 +83,11 @@ def run_dashboard(
         if previous is not None:
             profile = previous.unionByName(profile).groupBy(*_PROFILE).agg(F.sum("rows").alias("rows"))
         write_version(profile, profile_root, batch_id)
-        surges = latest_version(spark, f"{out_dir}/alerts", batch_id + 1).agg(F.count("*").alias("spike_rows"))
-        counts = headline_counts(latest_version(spark, profile_root, batch_id + 1), settings).crossJoin(surges)
-        write_version(counts.select(*HEADLINES), headline_root, batch_id)
+        # Nothing can be read as long as no surge was ever found.
+        surges = latest_version(spark, f"{out_dir}/alerts", batch_id + 1)
+        found = surges.count() if surges is not None else 0
+        counts = headline_counts(latest_version(spark, profile_root, batch_id + 1), settings)
+        write_version(counts.withColumn("spike_rows", F.lit(found).cast("bigint")).select(*HEADLINES), headline_root, batch_id)
 
     stream = scoring.analysis_view(table_stream(spark, facts_source, max_files))
     run_to_end(stream, on_batch, f"{out_dir}/_checkpoint")

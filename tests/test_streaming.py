@@ -205,6 +205,12 @@ def test_headlines_follow_facts_in_any_order(spark, sf001, fact_chunks, scratch)
     same(got, want)
 
 
+def test_headlines_without_a_surge_equal_the_dashboard(spark, sf0001, scratch):
+    got = stream_dashboard.stream_dashboard_refresh(spark, sf0001, f"{scratch}/quiet")
+    same(got, dashboard.dashboard_refresh(spark, sf0001))
+    assert got.first()["spike_rows"] == 0
+
+
 def test_headlines_of_no_facts_are_zero(spark, sf0001, scratch):
     read_table(spark, sf0001, "operations").limit(0).write.parquet(f"{scratch}/none/a")
     assert tuple(stream_dashboard.run_dashboard(spark, f"{scratch}/none/*", f"{scratch}/out").first()) == (0, 0, 0, 0)
