@@ -111,7 +111,8 @@ def new_fact_rows(
     lines were dropped, which the store allows. ``keep_source`` adds the file id
     and line number each row came from.
     """
-    clean = ingest_clean_lines(lines, distinct)
+    # Lines of other files are left out before they are cleaned, which costs most.
+    clean = ingest_clean_lines(lines.join(completed.select("file_id"), "file_id", "left_semi"), distinct)
     spans = clean.groupBy("file_id").agg(F.max("line_no").alias("_span"))
     files = completed.select("file_id", "batch_id", "uploaded_at").join(spans, "file_id")
     offsets = prefix_offsets(files, ("uploaded_at", "file_id"), "_span")

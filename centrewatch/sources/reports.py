@@ -19,6 +19,9 @@ from centrewatch.session import materialize, sized_broadcast
 
 LINE_KEY = ("file_id", "line_no")
 
+# Files whose first row numbers are broadcast: two numbers a file.
+NUMBERS_BROADCAST_LIMIT = 1_000_000
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): redelivered copies collapse to one.
@@ -110,15 +113,15 @@ def read_csv_uploads(spark: SparkSession, folder: str, uploads: DataFrame) -> tu
     files = materialize(uploads.join(_first_lines(spark, folder), "path", "left"), "csv_files")
     names = F.split("header", ",", -1)
     width = files.agg(F.max(F.size(names))).first()[0] or 1
+    places = [F.array_position(names, h).cast("int").alias(f"_{h}") for h in REPORT_HEADERS]
+    known = sized_broadcast(files.where("header is not null").select("path", "file_id", *places))
     reader = spark.read.option("recursiveFileLookup", True).option("header", True).option("multiLine", True)
     rows = reader.option("escape", '"').option("lineSep", "\n").schema(", ".join(f"c{i} string" for i in range(max(width, 1)))).csv(folder)
+    rows = rows.select(
+        F.col("_metadata.file_path").alias("path"), F.array(*rows.columns).alias("_cells"), F.monotonically_increasing_id().alias("_at"))
     # Written once, since the numbers depend on how files are dealt to tasks.
     # A file is read by one task, so its rows have consecutive numbers.
-    rows = materialize(rows.select(
-        F.col("_metadata.file_path").alias("path"), F.array(*rows.columns).alias("_cells"),
-        F.monotonically_increasing_id().alias("_at")), "csv_rows")
-    firsts = rows.groupBy("path").agg(F.min("_at").alias("_first"))
-    known = sized_broadcast(files.join(firsts, "path").select("path", "file_id", names.alias("_names"), "_first"))
-    lines = rows.join(known, "path").select("file_id", (F.col("_at") - F.col("_first") + 1).alias("line_no"), *[
-        F.nullif(F.get("_cells", F.array_position("_names", h).cast("int") - 1), F.lit("")).alias(h) for h in REPORT_HEADERS])
-    return files, materialize(lines, "csv_lines")
+    lines = materialize(rows.join(known, "path").select("file_id", "_at", *[
+        F.nullif(F.get("_cells", F.col(f"_{h}") - 1), F.lit("")).alias(h) for h in REPORT_HEADERS]), "csv_lines")
+    firsts = sized_broadcast(lines.groupBy("file_id").agg(F.min("_at").alias("_first")), limit=NUMBERS_BROADCAST_LIMIT)
+    return files, lines.join(firsts, "file_id").select("file_id", (F.col("_at") - F.col("_first") + 1).alias("line_no"), *REPORT_HEADERS)
