@@ -125,15 +125,20 @@ def validate_files(files: DataFrame, lines: DataFrame, distinct: bool = False) -
 def upload_profile(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload, before cleaning: lines, distinct operators, date text range.
 
-    Dates compare as text in binary order, exactly as sent.
+    Dates compare as text in binary order, exactly as sent. Each figure first
+    reduces the lines by a hash aggregation of its own, so that no task sorts
+    lines: 64 neighbouring line numbers become the bits of one long, and
+    operators and dates one row per file and text.
     """
-    per_file = lines.groupBy("file_id").agg(
-        F.count_distinct("line_no").alias("rows"),
-        F.count_distinct("OperatorID").alias("operators"),
-        F.min("Date").alias("min_date"),
-        F.max("Date").alias("max_date"),
-    )
-    return files.select("file_id").join(per_file, "file_id", "left").select(
+    bit = F.expr("shiftleft(1L, cast(line_no & 63 as int))")
+    counted = lines.groupBy("file_id", F.shiftright("line_no", 6).alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+    rows = counted.groupBy("file_id").agg(F.sum(F.bit_count("_bits")).alias("rows"))
+    named = lines.where(F.col("OperatorID").isNotNull()).select("file_id", "OperatorID").distinct()
+    operators = named.groupBy("file_id").agg(F.count("*").alias("operators"))
+    dates = lines.where(F.col("Date").isNotNull()).select("file_id", "Date").distinct().groupBy("file_id").agg(
+        F.min("Date").alias("min_date"), F.max("Date").alias("max_date"))
+    found = files.select("file_id").join(rows, "file_id", "left").join(operators, "file_id", "left").join(dates, "file_id", "left")
+    return found.select(
         "file_id",
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
         F.coalesce("operators", F.lit(0).cast("bigint")).alias("operators"),

@@ -83,6 +83,15 @@ def test_profile_compares_dates_as_text(spark):
     assert (got[2].rows, got[2].operators, got[2].min_date) == (0, 0, None)
 
 
+def test_profile_counts_any_line_numbers_without_sorting_lines(spark):
+    numbers = [-65, -64, -1, 0, 1, 63, 64, 64, 2**40, 2**40 + 63]
+    lines = spark.createDataFrame([line(1, n, op=f"OP{n % 3}") for n in numbers], LINE_COLS)
+    profile = uploads.upload_profile(files_df(spark, [(1, FULL, None)]), lines)
+    assert [(r.rows, r.operators) for r in profile.collect()] == [(len(set(numbers)), 3)]
+    # Several distinct counts in one aggregation would copy every line for each and sort the copies.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_preview_takes_first_lines_once(spark):
     lines = spark.createDataFrame([line(1, n) for n in (5, 3, 1, 2, 2, 4, 9)], LINE_COLS)
     got = [r.line_no for r in uploads.preview_lines(lines, 3).orderBy("line_no").collect()]
