risk_score_at_arrival: each state's values so far are made once per day, not summed over pairs of days

Symptom: scoring facts as of their arrival spilled to disk; rebuilding each state's history took most of the memory and time.
Evidence: every day's value counts were joined to all later days of the state and summed again; a task of that stage held 336 MB on 2.5 million facts, and with a 1000 MB heap for six tasks the job spilled 460 MB.
Fix: a running total per value is carried forward to the days on which it holds, and one shuffle serves both passes of the baseline.
Effect: at 1 GB of input CPU 1221 -> 591 s, shuffle 2.55 -> 0.93 GB, spill 1.16 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 50 -> 13 s, peak JVM execution memory of a task 944 -> 303 MB; at 6 GB of input CPU 2228 -> 1852 s, shuffle 5.98 -> 3.86 GB, spill 1.25 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 65 -> 22 s, peak JVM execution memory of a task 1247 -> 537 MB; with hot keys, at 1 GB of input CPU 1119 -> 590 s, shuffle 2.53 -> 0.93 GB, spill 1.14 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 944 -> 303 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrewatch.config import DEFAULT_SETTINGS, AuditSettings
@@ -12,22 +12,39 @@ from centrewatch.schema import BASELINE_METRICS
 from centrewatch.session import materialize
 
 
+def values_so_far(daily: DataFrame) -> DataFrame:
+    """(state, _until, metric, value, freq): how often each state had each value up to the end of each of its days.
+
+    ``daily`` has the frequencies (state, _day, metric, value, freq) of single
+    days. A value's running total holds until the next day that has the value,
+    so each row of the result is made once and nothing is summed up again.
+    States that are null have no rows.
+    """
+    # One row per state, with its days in order.
+    calendar = materialize(daily.groupBy("state").agg(F.array_sort(F.collect_set("_day")).alias("_days")), "history")
+    days = Window.partitionBy("state", "metric", "value").orderBy("_day")
+    totals = daily.withColumns({"freq": F.sum("freq").over(days), "_next": F.lead("_day").over(days)})
+    start = F.array_position("_days", F.col("_day"))
+    end = F.coalesce(F.array_position("_days", F.col("_next")), F.size("_days") + 1)
+    return totals.join(calendar, "state").select(
+        "state", F.explode(F.slice("_days", start.cast("int"), (end - start).cast("int"))).alias("_until"), "metric", "value", "freq")
+
+
 def score_at_arrival(view: DataFrame, session_tz: str, cfg: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """(id, arrival_date, arrival_score): each fact judged with those stored up to the end of its day (UTC).
 
     A fact without a time counts as earlier than all others. A state's
     baseline changes only on days on which it gets facts. For each of these
-    the values seen so far are counted from daily counts, so no fact is read
-    once per later day.
+    `values_so_far` tells what the state had by then, so no fact is read once
+    per later day.
     """
     arrived = view.withColumn("arrival_date", utc_date(F.col("created_at"), session_tz)).withColumn(
         "_day", F.coalesce(F.datediff("arrival_date", F.lit("1970-01-01").cast("date")), F.lit(-(1 << 30))))
     daily = materialize(baselines.metric_histogram(scoring.with_total_activity(arrived), ["state", "_day"], BASELINE_METRICS), "history")
-    days = daily.select("state", F.col("_day").alias("_until")).distinct()
     # The state as it stood on a day is a group of its own.
     as_of = lambda day: F.struct("state", F.col(day).alias("day"))
-    so_far = (daily.join(days, "state").where("_day <= _until")
-              .groupBy(as_of("_until").alias("state"), "metric", "value").agg(F.sum("freq").alias("freq")))
+    # The baseline reads a group's values twice: this shuffle serves both.
+    so_far = values_so_far(daily).select(as_of("_until").alias("state"), "metric", "value", "freq").repartition("state", "metric")
     lookup = baselines.baseline_columns(baselines.histogram_baseline(so_far, "state", cfg.fence_factor), "state", BASELINE_METRICS)
     scored = scoring.with_risk(arrived.withColumn("state", as_of("_day")), cfg, lookup=lookup)
     return scored.select("id", "arrival_date", F.col("risk_score").alias("arrival_score"))

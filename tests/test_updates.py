@@ -234,3 +234,21 @@ def test_scores_at_arrival_equal_scoring_day_by_day(spark, sf0001, scratch):
             if (r.created_at and r.created_at.date()) == last:
                 want[r.id] = (last, r.risk_score, today[r.id])
     assert got == want
+
+
+def test_values_so_far_are_made_once_each(spark):
+    from centrewatch.operators import history
+
+    first = -(1 << 30)  # the day of facts without a time
+    daily = [("Goa", first, "m", 1.0, 2), ("Goa", 5, "m", 1.0, 3), ("Goa", 9, "m", 2.0, 1), ("Goa", 9, "n", 1.0, 4), ("Goa", 30, "m", 1.0, 1),
+             ("", 7, "m", 1.0, 1), (None, 5, "m", 1.0, 1)]
+    table = "state string, _day int, metric string, value double, freq long"
+    want = Counter()
+    for state, day, metric, value, freq in daily:
+        for until in {d for s, d, *_ in daily if s == state is not None and d >= day}:
+            want[state, until, metric, value] += freq
+    got = history.values_so_far(spark.createDataFrame(daily, table))
+    assert sorted(map(tuple, got.collect())) == sorted((*k, freq) for k, freq in want.items())
+    # Rows are not first made for each pair of days and then summed up.
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert history.values_so_far(spark.createDataFrame([], table)).count() == 0
