Overlapping documents: n-grams are counted a quarter at a time, over the documents still open

Symptom: op13_ngram_jaccard spilled to disk while it counted which n-grams only one document has.
Evidence: on 0.1 GB of documents, on one machine with a 1800 MB heap for six tasks, one count held all 23 million n-grams: its two stages spilled all of the 902 MB, and a task held up to 294 MB.
Fix: a quarter of the n-grams is counted at a time, and documents that this settles are left out of the next count.
Effect: at 0.6 GB of input CPU 1117 -> 1019 s, shuffle 3.07 -> 1.56 GB, spill 2.64 -> 0.00 GB, read 2.75 -> 3.12 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 8273 -> 5548 s, shuffle 34.06 -> 18.03 GB, spill 30.60 -> 1.11 GB, read 27.74 -> 31.59 GB, longest task 97 -> 44 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 0.6 GB of input CPU 634 -> 650 s, shuffle 0.84 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.03 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -19,6 +19,7 @@ from centrewatch.session import materialize, sized_broadcast
 BLOCK_WEIGHT = 200_000
 _DOCUMENT_WEIGHT = 256
 _COLUMNS = 2048  # n-grams multiplied at a time
+_SHARES = 4  # n-grams are counted in so many steps
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -116,15 +117,21 @@ def _candidates(docs: DataFrame, groups: DataFrame, length: int, percent: int, k
     """(id, n, shingles) of one document per set that might be similar to another one.
 
     An n-gram that no other document has can't be shared, so a document with
-    many of them is settled by counting.
+    many of them is settled by counting. The n-grams are counted a share at a
+    time, each only over the documents that the shares before left open: a
+    settled document is similar to none, so what only it shares doesn't matter.
     """
-    grams = shingle_sets(docs, length, key, text).select("id", F.explode("shingles").alias("gram"))
-    alone = (grams.groupBy("gram").agg(F.count("*").alias("documents"), F.min("id").alias("id")).where("documents = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    open_ = groups.join(alone, groups["first"] == alone["id"], "left").where(
-        100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n"))
-    texts = docs.join(sized_broadcast(open_.select(F.col("first").alias(key))), key, "left_semi")
-    return materialize(shingle_sets(texts, length, key, text).drop("digest"), "jaccard")
+    open_ = groups.select(F.col("first").alias("id"), "n", F.lit(0).cast("long").alias("alone"))
+    for share in range(_SHARES):
+        grams = shingle_sets(docs, length, key, text).select("id", F.explode("shingles").alias("gram")).where(
+            F.pmod("gram", F.lit(_SHARES)) == share)
+        found = (grams.groupBy("gram").agg(F.count("*").alias("documents"), F.min("id").alias("id")).where("documents = 1")
+                 .groupBy("id").agg(F.count("*").alias("more")))
+        open_ = open_.join(found, "id", "left").select(
+            "id", "n", (F.col("alone") + F.coalesce("more", F.lit(0))).alias("alone"))
+        open_ = materialize(open_.where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n")), "jaccard")
+        docs = materialize(docs.join(sized_broadcast(open_.select(F.col("id").alias(key))), key, "left_semi"), "jaccard")
+    return materialize(shingle_sets(docs, length, key, text).drop("digest"), "jaccard")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:

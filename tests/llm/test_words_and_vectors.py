@@ -153,3 +153,19 @@ def test_overlapping_documents_equal_brute_force(spark, monkeypatch, weight):
 def test_no_documents_overlap_in_an_empty_table(spark):
     assert jaccard.similar_documents(_documents(spark, ["x"]).where("false"), 4, 85).count() == 0
     assert jaccard.similar_documents(_documents(spark, [None, ""]), 4, 85).count() == 2
+
+
+def test_passages_of_settled_documents_do_not_keep_a_document_open(spark, monkeypatch):
+    words = iter(random.Random(5).sample(range(10**6), 4000))
+    long = [[f"w{next(words)}" for _ in range(400)] for _ in range(5)]
+    # Made up of passages of four documents that nothing else is similar to.
+    mixed = [w for text in long[:4] for w in text[:60]]
+    texts = [" ".join(t) for t in (*long, mixed, long[4][:-5])]
+    compared, clusters = [], jaccard._clusters
+    monkeypatch.setattr(jaccard, "_clusters", lambda sets, percent: compared.extend(r.id for r in sets.collect()) or clusters(sets, percent))
+    docs = _documents(spark, texts)
+    want = [1, 3, 5, 7, 9, 11, 9]
+    assert [r.component_id for r in sorted(jaccard.similar_documents(docs, 4, 85).collect())] == want
+    assert set(compared) == {9, 13}
+    # Rows that come twice are equal sets.
+    assert sorted(r.component_id for r in jaccard.similar_documents(docs.union(docs), 4, 85).collect()) == sorted(want * 2)
