@@ -21,8 +21,9 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame, disti
     when its batch id is already completed in the ledger, when an earlier
     upload (by upload time, then file id) carries the same batch id, or when
     it has no line. Every other file is stored; ``records_inserted`` counts
-    its distinct lines with a valid date. ``distinct`` says the lines are
-    already one per (file_id, line_no).
+    its distinct lines with a valid date, and ``last_dated_line`` is the
+    largest number of these. ``distinct`` says the lines are already one per
+    (file_id, line_no).
     """
     verdict = validate_files(files, lines, distinct)
     completed = ledger.filter(F.col("status") == "completed").select("batch_id").distinct().withColumn("_done", F.lit(True))
@@ -62,6 +63,7 @@ def ingest_outcomes(files: DataFrame, lines: DataFrame, ledger: DataFrame, disti
         message.alias("message"),
         F.when(outcome == "completed", inserted).otherwise(F.lit(0).cast("bigint")).alias("records_inserted"),
         F.coalesce(F.col("lines"), F.lit(0).cast("bigint")).alias("lines"),
+        "last_dated_line",
     )
 
 
@@ -103,6 +105,7 @@ def new_fact_rows(
 ) -> DataFrame:
     """Cleaned lines of completed files as store rows with new unique ids.
 
+    ``completed`` holds outcomes that `ingest_outcomes` gave for these lines.
     Ids are ``base_id + offset(file) + line_no``: the offset of a file is the
     sum of the largest line numbers of the completed files uploaded before
     it, a distributed prefix sum over the per-file table (one row per file).
@@ -113,9 +116,8 @@ def new_fact_rows(
     """
     # Lines of other files are left out before they are cleaned, which costs most.
     clean = ingest_clean_lines(lines.join(completed.select("file_id"), "file_id", "left_semi"), distinct)
-    spans = clean.groupBy("file_id").agg(F.max("line_no").alias("_span"))
-    files = completed.select("file_id", "batch_id", "uploaded_at").join(spans, "file_id")
-    offsets = prefix_offsets(files, ("uploaded_at", "file_id"), "_span")
+    files = completed.where("last_dated_line is not null").select("file_id", "batch_id", "uploaded_at", "last_dated_line")
+    offsets = prefix_offsets(files, ("uploaded_at", "file_id"), "last_dated_line")
     rows = clean.join(offsets.select("file_id", "batch_id", "_offset"), "file_id")
     return rows.select(
         (F.lit(base_id).cast("bigint") + F.col("_offset") + F.col("line_no")).alias("id"),

@@ -71,6 +71,7 @@ def file_line_checks(lines: DataFrame, distinct: bool = False) -> DataFrame:
     return per_line.groupBy("file_id").agg(
         F.count("*").alias("lines"),
         F.count_if("_dated").alias("dated_lines"),
+        F.max(F.when(F.col("_dated"), F.col("line_no"))).alias("last_dated_line"),
         *[F.max(f"_{k}").alias(f"_{k}") for k in flags],
     )
 
@@ -105,9 +106,9 @@ def validate_files(files: DataFrame, lines: DataFrame, distinct: bool = False) -
     Order of checks: no header (zero-byte file); required names absent from
     the header; a null cell in OperatorID, then Date, then State; a Date cell
     in no accepted format. Postal codes and counts are not checked. A
-    header-only file passes. Also returns the file's distinct lines and those
-    with a valid date; ``distinct`` says the lines are already one per
-    (file_id, line_no).
+    header-only file passes. Also returns the file's distinct lines, those
+    with a valid date and the largest line number of these; ``distinct`` says
+    the lines are already one per (file_id, line_no).
     """
     checks = file_line_checks(lines, distinct)
     j = files.select("file_id", "header").join(checks, "file_id", "left")
@@ -119,6 +120,7 @@ def validate_files(files: DataFrame, lines: DataFrame, distinct: bool = False) -
         message.alias("message"),
         F.coalesce(F.col("lines"), zero).alias("lines"),
         F.coalesce(F.col("dated_lines"), zero).alias("dated_lines"),
+        "last_dated_line",
     )
 
 

@@ -163,7 +163,7 @@ def store_files(spark: SparkSession, store_dir: str, files: DataFrame, lines: Da
     ).write.mode("append").parquet(f"{out_dir}/audit_log")
     # A file that an earlier run stored is refused now, but it is no reject.
     accepted = spark.read.parquet(f"{out_dir}/accepted").select("file_id").distinct()
-    rejected = outcomes.filter(F.col("outcome") != "completed").join(accepted, "file_id", "left_anti")
+    rejected = outcomes.filter(F.col("outcome") != "completed").join(accepted, "file_id", "left_anti").drop("last_dated_line")
     rejected.write.mode("append").parquet(f"{out_dir}/quarantine/files")
     lines.join(rejected.select("file_id"), "file_id", "left_semi").write.mode(
         "append"

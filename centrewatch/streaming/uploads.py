@@ -211,8 +211,13 @@ class LineIngest:
 
     def on_batch(self, df: DataFrame, batch_id: int) -> None:
         write_batch_part(df, self._path("staging"), batch_id)
-        write_batch_part(df.select("file_id").distinct(), self._path("seen"), batch_id)
-        newest = df.agg(F.max("received_at")).first()[0]
+        # One row per file, so that the lines are read once for both.
+        arrived = df.groupBy("file_id").agg(F.max("received_at").alias("newest")).persist()
+        try:
+            write_batch_part(arrived.select("file_id"), self._path("seen"), batch_id)
+            newest = arrived.agg(F.max("newest")).first()[0]
+        finally:
+            arrived.unpersist()
         if newest is not None:
             self.close(batch_id, newest - self.settle)
 

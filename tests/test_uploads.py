@@ -169,3 +169,25 @@ def test_ingest_continues_after_a_stop(spark, sf0001, scratch):
             rows = spark.read.parquet(f"{folder}/{name}")
             assert rows.count() == rows.select(key).distinct().count() == sum(o == "completed" for o in first.values())
         assert {r[0] for r in spark.read.parquet(f"{folder}/quarantine/files").select("file_id").collect()} == quarantined
+
+
+def test_fact_ids_are_told_without_reading_the_lines_again(spark, sf0001, monkeypatch):
+    from centrewatch.session import materialize, run_timestamp
+    from centrewatch.sources.tables import read_table
+
+    files, ledger = read_table(spark, sf0001, "upload_files"), read_table(spark, sf0001, "batch_metadata").limit(0)
+    lines = read_table(spark, sf0001, "report_lines")
+    completed = materialize(ingest.ingest_outcomes(files, lines, ledger).where("outcome = 'completed'"))
+    plans, offsets = [], ingest.prefix_offsets
+    monkeypatch.setattr(ingest, "prefix_offsets", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or offsets(df, *rest))
+    facts = ingest.new_fact_rows(lines.union(lines), completed, 100, run_timestamp(), keep_source=True).collect()
+
+    last = {}
+    for r in facts:
+        last[r.file_id] = max(last.get(r.file_id, 0), r.line_no)
+    want, start = {}, 100
+    for r in completed.orderBy("uploaded_at", "file_id").collect():
+        want[r.file_id] = start
+        start += last.get(r.file_id, 0)
+    assert facts and all(r.id == want[r.file_id] + r.line_no for r in facts)
+    assert len(plans) == 1 and "line_no" not in plans[0]
